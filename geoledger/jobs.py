@@ -10,7 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoledger.plans import access as A
 from geoledger.plans import cadastre as C
+from geoledger.plans import catalog as K
+from geoledger.plans import features as FI
+from geoledger.plans import products as P
+from geoledger.plans import services as S
+from geoledger.plans import viewer as V
 from geoledger.sources.tables import Tables
 
 
@@ -81,3 +87,238 @@ def parcels_at_points(spark: SparkSession, base: str, radius: float = 0.3) -> Da
 def parcels_by_id(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return C.parcels_by_id(t.request_log, t.parcels, t.municipalities, t.registry_districts)
+
+
+
+# ----------------------------------------------------------------- catalog relations
+
+
+def live_products(spark: SparkSession, base: str) -> DataFrame:
+    return K.live_products(_t(spark, base).products)
+
+
+def published_products(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return K.published_products(t.products, t.product_edges)
+
+
+def product_descriptions(spark: SparkSession, base: str) -> DataFrame:
+    return K.product_descriptions(_t(spark, base).products)
+
+
+def view_attributes(spark: SparkSession, base: str) -> DataFrame:
+    return K.view_attributes(_t(spark, base).products)
+
+
+def geo_table_views(spark: SparkSession, base: str) -> DataFrame:
+    return K.geo_table_views(_t(spark, base).products)
+
+
+def table_datasources(spark: SparkSession, base: str) -> DataFrame:
+    return K.table_datasources(_t(spark, base).products)
+
+
+def raster_datasources(spark: SparkSession, base: str, base_dir: str = "/geodata") -> DataFrame:
+    return K.raster_datasources(_t(spark, base).products, base_dir)
+
+
+def field_types(spark: SparkSession, base: str) -> DataFrame:
+    return K.field_types(_t(spark, base).products)
+
+
+def view_field_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return K.view_field_rollup(_t(spark, base).products)
+
+
+def search_term_rollup(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return K.search_term_rollup(t.products, t.product_edges)
+
+
+def style_assets(spark: SparkSession, base: str) -> DataFrame:
+    return K.style_assets(_t(spark, base).products)
+
+
+# ----------------------------------------------------------------- product catalog
+
+
+def external_layer_products(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return P.external_layer_products(t.products, t.product_edges)
+
+
+def dataset_products(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return P.dataset_products(t.products, t.product_edges)
+
+
+def facade_products(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return P.facade_products(t.products, t.product_edges)
+
+
+def list_products(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return P.list_products(t.products, t.product_edges)
+
+
+def root_product(spark: SparkSession, base: str, identifier: str = "root") -> DataFrame:
+    t = _t(spark, base)
+    return P.root_product(t.products, t.product_edges, identifier)
+
+
+def product_catalog(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return P.product_catalog(t.products, t.product_edges)
+
+
+# ----------------------------------------------------------------- feature info
+
+
+def display_dependencies(spark: SparkSession, base: str) -> DataFrame:
+    return FI.display_dependencies(_t(spark, base).dependencies)
+
+
+def unique_datasources(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return FI.unique_datasources(t.dependencies, t.products)
+
+
+def info_templates(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return FI.info_templates(t.dependencies, t.products)
+
+
+def feature_reports(spark: SparkSession, base: str) -> DataFrame:
+    return FI.feature_reports(_t(spark, base).dependencies)
+
+
+def feature_info_tree(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return FI.feature_info_tree(t.products, t.product_edges, t.dependencies)
+
+
+# ----------------------------------------------------------------- access
+
+
+def user_memberships(spark: SparkSession, base: str) -> DataFrame:
+    return A.user_memberships(_t(spark, base).principals)
+
+
+def group_roles(spark: SparkSession, base: str) -> DataFrame:
+    return A.group_roles(_t(spark, base).principals)
+
+
+def resource_roles(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return A.resource_roles(t.principals, t.products, t.product_edges, t.dependencies)
+
+
+def role_permissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return A.role_permissions(t.principals, t.products, t.product_edges, t.dependencies)
+
+
+def effective_permissions(spark: SparkSession, base: str, common_resources=()) -> DataFrame:
+    t = _t(spark, base)
+    return A.effective_permissions(t.principals, t.products, t.product_edges, t.dependencies,
+                                   common_resources)
+
+
+def authorize_requests(spark: SparkSession, base: str, common_resources=()) -> DataFrame:
+    t = _t(spark, base)
+    return A.authorize_requests(t.request_log, t.principals, t.products, t.product_edges,
+                                t.dependencies, common_resources)
+
+
+def writable_datasets(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return A.writable_datasets(t.principals, t.products)
+
+
+def permission_resources(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return A.permission_resources(t.products, t.product_edges, t.dependencies)
+
+
+# ----------------------------------------------------------------- viewer and services
+
+
+def search_facets(spark: SparkSession, base: str) -> DataFrame:
+    return V.search_facets(_t(spark, base).products)
+
+
+def report_templates(spark: SparkSession, base: str) -> DataFrame:
+    return V.report_templates(_t(spark, base).dependencies)
+
+
+def edit_form_fields(spark: SparkSession, base: str) -> DataFrame:
+    return V.edit_form_fields(_t(spark, base).products)
+
+
+def edit_config(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return V.edit_config(t.products, t.principals)
+
+
+def map_sublayers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return V.map_sublayers(t.products, t.product_edges)
+
+
+def map_themes(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return V.map_themes(t.products, t.product_edges, t.principals)
+
+
+def client_integrations(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return V.client_integrations(t.dependencies, t.products)
+
+
+def locator_filters(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return V.locator_filters(t.dependencies, t.products)
+
+
+def data_api_datasets(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.data_api_datasets(t.products, t.product_edges)
+
+
+def wfs_layers(spark: SparkSession, base: str) -> DataFrame:
+    return S.wfs_layers(_t(spark, base).products)
+
+
+def wfs_project_layers(spark: SparkSession, base: str) -> DataFrame:
+    return S.wfs_project_layers(_t(spark, base).products)
+
+
+def render_layers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.render_layers(t.products, t.product_edges)
+
+
+def print_only_layers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.print_only_layers(t.products, t.product_edges)
+
+
+def project_layers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.project_layers(t.products, t.product_edges, t.principals)
+
+
+def project_roots(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.project_roots(t.products, t.product_edges, t.principals)
+
+
+def legend_tree(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.legend_tree(t.products, t.product_edges)
+
+
+def wms_layer_tree(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return S.wms_layer_tree(t.products, t.product_edges)
