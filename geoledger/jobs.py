@@ -16,6 +16,7 @@ from geoledger.plans import catalog as K
 from geoledger.plans import features as FI
 from geoledger.plans import products as P
 from geoledger.plans import services as S
+from geoledger.plans import spatial as SPA
 from geoledger.plans import viewer as V
 from geoledger.sources.tables import Tables
 
@@ -322,3 +323,54 @@ def legend_tree(spark: SparkSession, base: str) -> DataFrame:
 def wms_layer_tree(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return S.wms_layer_tree(t.products, t.product_edges)
+
+
+# ----------------------------------------------------------------- spatial services
+
+
+def municipality_lookup(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.municipality_lookup(t.addresses, t.municipalities)
+
+
+def terrain_height_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.terrain_height_quantiles(t.terrain_cells, t.municipalities)
+
+
+def features_in_extents(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.features_in_extents(t.request_log, t.land_cover)
+
+
+def identify_features(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.identify_features(t.request_log, t.parcels, t.addresses)
+
+
+def tile_coverage(spark: SparkSession, base: str, levels=None) -> DataFrame:
+    return SPA.tile_coverage(_t(spark, base).parcels, levels)
+
+
+def reproject_features(spark: SparkSession, base: str) -> DataFrame:
+    return SPA.reproject_features(_t(spark, base).parcels)
+
+
+def simplified_export(spark: SparkSession, base: str, tolerance: float = 0.01) -> DataFrame:
+    return SPA.simplified_export(_t(spark, base).parcels, tolerance)
+
+
+def elevation_at_points(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.elevation_at_points(t.request_log, t.terrain_cells)
+
+
+def height_profiles(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.height_profiles(t.request_log, t.terrain_cells, n)
+
+
+def parcel_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.parcel_summary(t.parcels, t.municipalities, t.registry_districts, t.addresses,
+                              t.land_cover, t.place_names)
