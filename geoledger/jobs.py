@@ -16,7 +16,14 @@ from geoledger.plans import catalog as K
 from geoledger.plans import features as FI
 from geoledger.plans import products as P
 from geoledger.plans import services as S
+from geoledger.plans import edits as ED
+from geoledger.plans import quality as Q
+from geoledger.plans import search as SE
 from geoledger.plans import spatial as SPA
+from geoledger.plans import usage as U
+from geoledger.session import job_folder
+from geoledger.sources.tables import table_path
+from geoledger.streaming import request_log as ST
 from geoledger.plans import viewer as V
 from geoledger.sources.tables import Tables
 
@@ -374,3 +381,76 @@ def parcel_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return SPA.parcel_summary(t.parcels, t.municipalities, t.registry_districts, t.addresses,
                               t.land_cover, t.place_names)
+
+
+# ----------------------------------------------------------------- log analytics and search
+
+
+def user_activity_daily(spark: SparkSession, base: str) -> DataFrame:
+    return U.user_activity_daily(_t(spark, base).request_log)
+
+
+def top_layers_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return U.top_layers_daily(_t(spark, base).request_log, k)
+
+
+def distinct_users_per_layer_approx(spark: SparkSession, base: str) -> DataFrame:
+    return U.distinct_users_per_layer(_t(spark, base).request_log)
+
+
+def expand_layer_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return U.expand_layer_requests(t.request_log, t.products, t.product_edges)
+
+
+def search_index(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SE.search_index(t.products, t.parcels, t.addresses)
+
+
+def faceted_search(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SE.faceted_search(t.request_log, t.products, t.parcels, t.addresses)
+
+
+def address_edits_upsert(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ED.address_snapshot(t.addresses, t.request_log)
+
+
+# ----------------------------------------------------------------- catalog quality
+
+
+def catalog_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return Q.catalog_audit(t.products, t.product_edges, t.dependencies)
+
+
+def catalog_load_validate(spark: SparkSession, base: str) -> DataFrame:
+    return Q.catalog_load_validate(spark, base)
+
+
+def dataset_scan(spark: SparkSession, base: str) -> DataFrame:
+    return Q.scan_plans(_t(spark, base).products)
+
+
+# ----------------------------------------------------------------- streams
+
+
+def request_log_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the log into a fresh clean table and return that table."""
+    run = job_folder(spark, "request-ingest")
+    ST.run_ingest(spark, table_path(base, "request_log"), f"{run}/table", f"{run}/checkpoint")
+    return ST.read_clean_requests(spark, f"{run}/table")
+
+
+def layer_usage_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
+    run = job_folder(spark, "layer-usage")
+    ST.run_layer_usage(spark, table_path(base, "request_log"), f"{run}/table", f"{run}/checkpoint")
+    return ST.read_layer_usage(spark, f"{run}/table")
+
+
+def request_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
+    run = job_folder(spark, "request-sessions")
+    ST.run_ingest(spark, table_path(base, "request_log"), f"{run}/table", f"{run}/checkpoint")
+    return ST.sessionize(ST.read_clean_requests(spark, f"{run}/table"))
