@@ -18,10 +18,12 @@ from geoledger.plans import products as P
 from geoledger.plans import services as S
 from geoledger.plans import edits as ED
 from geoledger.plans import quality as Q
+from geoledger.plans import rollout as RO
 from geoledger.plans import search as SE
 from geoledger.plans import spatial as SPA
 from geoledger.plans import usage as U
 from geoledger.session import job_folder
+from geoledger.sources import export as X
 from geoledger.sources.tables import table_path
 from geoledger.streaming import request_log as ST
 from geoledger.plans import viewer as V
@@ -454,3 +456,49 @@ def request_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
     run = job_folder(spark, "request-sessions")
     ST.run_ingest(spark, table_path(base, "request_log"), f"{run}/table", f"{run}/checkpoint")
     return ST.sessionize(ST.read_clean_requests(spark, f"{run}/table"))
+
+
+# ----------------------------------------------------------------- exports and rollouts
+
+
+def priority_locate(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return SPA.priority_locate(t.request_log, t.dependencies, t.products, t.parcels)
+
+
+def document_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write every service section to a fresh folder and return what was written."""
+    t = _t(spark, base)
+    out = job_folder(spark, "documents")
+    X.write_sections(RO.service_sections(t.products, t.product_edges, t.dependencies, t.principals), out)
+    return X.read_sections(spark, out)
+
+
+def product_catalog_export(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    out = job_folder(spark, "product-catalog")
+    X.write_sections(RO.catalog_section(t.products, t.product_edges), out)
+    return X.read_sections(spark, out)
+
+
+def environment_variants(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return X.environment_variants(RO.service_sections(t.products, t.product_edges, t.dependencies,
+                                                      t.principals))
+
+
+def service_documents_rollout(spark: SparkSession, base: str) -> DataFrame:
+    """Generate all service documents, fill placeholders per environment, write env/service folders."""
+    t = _t(spark, base)
+    out = job_folder(spark, "rollout")
+    docs = X.environment_variants(RO.service_sections(t.products, t.product_edges, t.dependencies,
+                                                      t.principals))
+    X.write_sections(docs, out, extra_partitions=("env",))
+    return X.read_sections(spark, out)
+
+
+def map_server_project_export(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    out = job_folder(spark, "map-projects")
+    X.write_sections(RO.project_sections(t.products, t.product_edges, t.principals), out)
+    return X.read_sections(spark, out)
