@@ -9,9 +9,13 @@ batches the rows, and every row is independent.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 
+from geoledger.session import ship_with_tasks
+
 
 def _seg_dist(px, py, ax, ay, bx, by):
     dx, dy = bx - ax, by - ay
@@ -82,6 +86,7 @@ def simplify_frame(df, key: str, tolerance: float):
     Runs as ``mapInPandas``: each Arrow batch of a partition is simplified in
     one Python call, with no per-row round trip to the JVM.
     """
+    ship_with_tasks(sys.modules[__name__])
     tol = float(tolerance)
     key_type = df.schema[key].dataType.simpleString()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from geoledger.functions.text import opacity_255
 from geoledger.plans import access as A
 from geoledger.plans import catalog as K
+from geoledger.session import ship_with_tasks
 
 # The two map facets every search offers: (name, filter word, active by default).
 FIXED_FACETS = [("foreground", "Karte", True), ("background", "Hintergrundkarte", False)]
@@ -210,6 +212,7 @@ def _integrations_on_live_maps(dependencies: DataFrame, products: DataFrame) ->
 def client_integration_rows(dependencies: DataFrame, products: DataFrame,
                             server_url: str = DEFAULT_CCC_SERVER) -> DataFrame:
     """All integrations on live maps with their merged config, NULL where the stored JSON is bad."""
+    ship_with_tasks(sys.modules[__name__])
     d = _integrations_on_live_maps(dependencies, products)
     return d.select("dep_id", "notify_layers", _merge_json_object(
         F.col("notify_layers"), F.col("name"), F.col("name"), F.col("map_identifier"),

@@ -20,6 +20,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
             .getOrCreate())
 
 
+def ship_with_tasks(module) -> None:
+    """Pickle the functions of ``module`` by value when Spark sends them to Python workers.
+
+    Python code that runs inside tasks (Arrow batch functions, Pandas UDFs)
+    is otherwise pickled by reference, which needs this package installed on
+    every executor.  By value, a plain ``spark-submit`` of the driver script is
+    enough.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
