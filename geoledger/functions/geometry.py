@@ -131,6 +131,18 @@ def orient_and_measure(raw_parts: Column) -> Column:
         F.aggregate(raw_parts, F.lit(0), lambda acc, p: acc + F.size(p) - 1).alias("n_holes"))
 
 
+def measured(raw_parts: Column) -> Column:
+    """:func:`orient_and_measure` of a possibly NULL raw array, with the raw array evaluated once.
+
+    The measuring expression refers to its input many times.  Applied to a
+    lambda variable (the single element of ``array(raw)``) it refers to the
+    variable, so when the optimizer inlines the parse into later projections
+    the parse still runs once per row.
+    """
+    return F.element_at(
+        F.transform(F.array(raw_parts), lambda r: F.when(r.isNotNull(), orient_and_measure(r))), 1)
+
+
 def with_geometry(df: DataFrame, wkt: str = "geometrie_wkt", srid: str | None = None,
                   out: str = "geom", error: str = "geom_error", keep_raw: bool = False) -> DataFrame:
     """Add a typed geometry column ``out`` and an ``error`` code column.
@@ -138,10 +150,11 @@ def with_geometry(df: DataFrame, wkt: str = "geometrie_wkt", srid: str | None =
     ``error`` is NULL for usable geometry, else ``null_geometry`` (no text),
     ``malformed`` (does not parse, other type, ring not closed) or
     ``zero_area``.  Zero-area rows keep their geometry (area 0) so that
-    measuring jobs can report them; joins drop every row with an error.
-    When ``srid`` names a column, rows in the old Swiss frame are shifted into
-    the current one.  ``keep_raw`` also keeps the unoriented vertex arrays as
-    ``<out>_raw`` for jobs that must preserve the stored vertex order.
+    measuring jobs can report them; joins keep only usable rows (see
+    :func:`usable_rows`).  When ``srid`` names a column, rows in the old Swiss
+    frame are shifted into the current one.  ``keep_raw`` also keeps the
+    unoriented vertex arrays as ``<out>_raw`` for jobs that must preserve the
+    stored vertex order.
     """
     if srid is not None:
         old = F.col(srid) == LV03_SRID
@@ -150,14 +163,29 @@ def with_geometry(df: DataFrame, wkt: str = "geometrie_wkt", srid: str | None =
     else:
         dx, dy = F.lit(0.0), F.lit(0.0)
     raw = f"{out}_raw"
-    df = df.withColumn(raw, parse_polygons(F.col(wkt), dx, dy))
-    df = df.withColumn(out, F.when(F.col(raw).isNotNull(), orient_and_measure(F.col(raw))))
-    df = df.withColumn(
+    if keep_raw:
+        df = df.withColumn(raw, parse_polygons(F.col(wkt), dx, dy))
+        df = df.withColumn(out, measured(F.col(raw)))
+    else:
+        df = df.withColumn(out, measured(parse_polygons(F.col(wkt), dx, dy)))
+    return df.withColumn(
         error,
         F.when(F.col(wkt).isNull(), F.lit(NULL_GEOMETRY))
-        .when(F.col(raw).isNull(), F.lit(MALFORMED))
+        .when(F.col(out).isNull(), F.lit(MALFORMED))
         .when(~(F.col(out)["area"] > 0), F.lit(ZERO_AREA)))
-    return df if keep_raw else df.drop(raw)
+
+
+def usable_rows(df: DataFrame, out: str = "geom", error: str = "geom_error") -> DataFrame:
+    """Rows of a :func:`with_geometry` result whose geometry is usable, without the error column.
+
+    A plain ``filter`` on the error would be pushed below the projection that
+    parses the text, and the parse would then run in the filter and again in
+    the projection.  Exploding an array that holds the geometry only when it
+    is usable keeps or drops the row in the same step that computes it.
+    """
+    others = [c for c in df.columns if c not in (out, error)]
+    keep = F.filter(F.array(F.col(out)), lambda g: g["area"] > 0)
+    return df.select(*others, F.explode(keep).alias(out))
 
 
 # --------------------------------------------------------------------------- edges

@@ -41,7 +41,7 @@ def parcel_geometry(parcels: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 def current_parcels(parcels: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Latest parcel versions whose geometry is usable."""
-    return parcel_geometry(parcels, keep_raw).filter(F.col("geom_error").isNull()).drop("geom_error")
+    return G.usable_rows(parcel_geometry(parcels, keep_raw))
 
 
 def parcel_geometry_table(parcels: DataFrame) -> DataFrame:
@@ -68,12 +68,13 @@ def parcel_geometry_table(parcels: DataFrame) -> DataFrame:
 
 def layer_geometry(df: DataFrame, wkt: str = "geometrie_wkt") -> DataFrame:
     """Rows of a polygon layer with usable (parseable, positive-area) geometry."""
-    return G.with_geometry(df, wkt=wkt).filter(F.col("geom_error").isNull()).drop("geom_error", wkt)
+    return G.usable_rows(G.with_geometry(df, wkt=wkt)).drop(wkt)
 
 
 def geometry_measures(layer: DataFrame, key: str = "lc_id") -> DataFrame:
     """Area (net of holes) and envelope of every parseable polygon of a layer; zero area allowed."""
-    g = G.with_geometry(layer).filter(F.col("geom").isNotNull())
+    g = G.with_geometry(layer)
+    g = g.select(key, "art_txt", F.explode(F.filter(F.array("geom"), lambda x: x.isNotNull())).alias("geom"))
     return g.select(key, "art_txt", F.col("geom.area").alias("area"),
                     *(F.col(f"geom.{c}").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")))
 
