@@ -87,15 +87,19 @@ def read_layer_usage(spark: SparkSession, table_dir: str) -> DataFrame:
     return t.groupBy("window_start", "layer").agg(F.max_by("requests", "batch_id").alias("requests"))
 
 
-def sessionize(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessionize(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket: str = "hour") -> DataFrame:
     """Sessions of each named user: a new session starts after more than ``gap_seconds`` of silence.
 
-    The per-user ordering is split by UTC day so that a user with a large
-    share of all requests is still spread over many tasks; sessions that
-    cross midnight are stitched with a small per-(user, day) summary.
+    The per-user ordering is split into time buckets (``bucket`` is a
+    ``date_trunc`` unit, by default the hour), so that a user with a large
+    share of all requests is still spread over many tasks.  Sessions that
+    cross a bucket border are stitched with a small per-(user, bucket)
+    summary: the previous bucket's last request decides whether the first
+    request of a bucket starts a session, and the latest session start of
+    earlier buckets carries into a bucket that starts none.
     """
     r = (requests.filter(F.col("user_name").isNotNull())
-         .select("req_id", "user_name", "ts", "action").withColumn("day", F.to_date("ts")))
+         .select("req_id", "user_name", "ts", "action").withColumn("day", F.date_trunc(bucket, "ts")))
     wd = Window.partitionBy("user_name", "day").orderBy("ts", "req_id")
     r = r.withColumn("prev_ts", F.lag("ts").over(wd))
     days = r.groupBy("user_name", "day").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
