@@ -116,30 +116,28 @@ def live_products(products: DataFrame) -> DataFrame:
                     "description", term.alias("searchterm"))
 
 
-def published_products(products: DataFrame, edges: DataFrame, max_depth: int = 32) -> DataFrame:
+def published_products(products: DataFrame, edges: DataFrame, max_depth: int = 4) -> DataFrame:
     """Products published at root scope, or live descendants of them through live parents.
 
-    The containment graph is shallow (root > list > facade > dataset), so the
-    closure is computed level by level with semi-joins until a level adds
-    nothing; the depth bound only guards against cyclic input.
+    The containment graph is shallow by construction: below a root there is
+    at most a list, then a facade, then a dataset view (two edges).  The
+    closure is therefore unrolled lazily to ``max_depth`` levels, twice
+    that depth, as a chain of semi-joins on small catalog tables: building the
+    plan runs no Spark job, and every reader of this relation gets the same
+    plan.  Chains deeper than ``max_depth`` edges are not followed.
     """
     live = products.filter(F.col("pub_scope").isin("root", "child")).select(
         "dp_id", "identifier", F.coalesce("title", "identifier").alias("title_ident"),
         (F.col("pub_scope") == "root").alias("root_published"))
-    links = edges.select(F.col("parent_id"), F.col("child_id")).filter(
-        F.col("child_id").isNotNull()).distinct()
-    found = live.filter("root_published").select("dp_id")
-    frontier = found
+    live_links = (edges.select("parent_id", "child_id").filter(F.col("child_id").isNotNull())
+                  .join(live.select(F.col("dp_id").alias("child_id")), "child_id", "left_semi"))
+    frontier = live.filter("root_published").select("dp_id")
+    found = frontier
     for _ in range(max_depth):
-        step = (links.join(frontier.withColumnRenamed("dp_id", "parent_id"), "parent_id", "left_semi")
-                .select(F.col("child_id").alias("dp_id"))
-                .join(live.select("dp_id"), "dp_id", "left_semi")
-                .join(found, "dp_id", "left_anti").distinct())
-        if step.isEmpty():
-            break
-        found = found.unionByName(step)
-        frontier = step
-    return live.join(found.distinct(), "dp_id", "left_semi")
+        frontier = (live_links.join(frontier.withColumnRenamed("dp_id", "parent_id"), "parent_id", "left_semi")
+                    .select(F.col("child_id").alias("dp_id")))
+        found = found.unionByName(frontier)
+    return live.join(found, "dp_id", "left_semi")
 
 
 def product_descriptions(products: DataFrame) -> DataFrame:

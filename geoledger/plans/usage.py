@@ -56,45 +56,70 @@ def distinct_users_per_layer(request_log: DataFrame, rsd: float = 0.01) -> DataF
         F.count("*").alias("requests"))
 
 
-def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: DataFrame,
-                          max_depth: int = 32) -> DataFrame:
-    """Expand each map request's layers into the ordered leaf layers drawn, with multiplied opacity.
+_PATH_KEY = "array<struct<n:boolean,sort:int,identifier:string>>"
+
+
+def layer_leaves(products: DataFrame, edges: DataFrame, max_depth: int = 4) -> DataFrame:
+    """Every product expanded to the leaf layers it draws, one row per path from it to a leaf.
 
     Groups and maps expand through their list edges, facades through their
-    facade edges, level by level until only leaves remain.  Children are
-    ordered by their least edge sort (NULL last), then identifier.  Opacity is
-    the requested one times (100 - transparency)% of every product on the path.
+    facade edges; other products are leaves of themselves.  A parent's
+    repeated edges to one child count once, with the child's least sort.
+    ``path`` holds the (sort NULL last, sort, identifier) keys from the root
+    down, so ordering by it gives drawing order.  ``num`` / ``den`` is the
+    exact product of (100 - transparency)/100 over every product on the path.
+    This is a catalog-sized table; the containment graph is at most two edges
+    deep, and it is unrolled to ``max_depth`` levels without running a job.
     """
-    req = (request_log.filter((F.col("action") == "getmap") & F.col("layers").isNotNull())
-           .select("req_id", "layers", "opacities").dropDuplicates(["req_id"]))
-    items = req.select("req_id", "opacities", F.posexplode("layers").alias("k", "name")).select(
-        "req_id", "k", "name",
-        F.coalesce(F.try_element_at("opacities", F.col("k") + 1), F.lit(100)).cast("double").alias("req_op"))
-    p = products.select("dp_id", "dtype", "identifier", F.coalesce("transparency", F.lit(0)).alias("tr"))
-    nodes = items.join(p, items.name == p.identifier).select(
-        "req_id", "k", "dp_id", "dtype", "identifier",
-        (F.col("req_op") * (100 - F.col("tr")) / 100).alias("op"),
-        F.array().cast("array<struct<n:boolean,sort:int,identifier:string>>").alias("path"))
+    p = products.select("dp_id", "dtype", "identifier",
+                        F.coalesce("transparency", F.lit(0)).cast("long").alias("tr"))
     kids = (edges.filter(F.col("child_id").isNotNull())
             .groupBy("parent_id", "edge_kind", "child_id").agg(F.min("sort").alias("c_sort"))
             .join(p.select(F.col("dp_id").alias("child_id"), F.col("dtype").alias("c_dtype"),
                            F.col("identifier").alias("c_identifier"), F.col("tr").alias("c_tr")), "child_id"))
     expands = F.when(F.col("dtype").isin(K.LAYERGROUP, K.MAP), F.lit("list")).when(
         F.col("dtype") == K.FACADE, F.lit("facade"))
+    frontier = p.select(F.col("dp_id").alias("root_id"), "dp_id", "dtype", "identifier",
+                        (100 - F.col("tr")).alias("num"), F.lit(100).cast("long").alias("den"),
+                        F.array().cast(_PATH_KEY).alias("path"))
     leaves = None
-    frontier = nodes
-    for _ in range(max_depth):
+    for level in range(max_depth + 1):
         done = frontier.filter(expands.isNull())
         leaves = done if leaves is None else leaves.unionByName(done)
+        if level == max_depth:
+            break
         inner = frontier.filter(expands.isNotNull()).withColumn("ek", expands)
-        nxt = inner.join(kids, (F.col("dp_id") == F.col("parent_id")) & (F.col("ek") == F.col("edge_kind"))).select(
-            "req_id", "k", F.col("child_id").alias("dp_id"), F.col("c_dtype").alias("dtype"),
-            F.col("c_identifier").alias("identifier"), (F.col("op") * (100 - F.col("c_tr")) / 100).alias("op"),
+        frontier = inner.join(
+            kids, (F.col("dp_id") == F.col("parent_id")) & (F.col("ek") == F.col("edge_kind"))).select(
+            "root_id", F.col("child_id").alias("dp_id"), F.col("c_dtype").alias("dtype"),
+            F.col("c_identifier").alias("identifier"), (F.col("num") * (100 - F.col("c_tr"))).alias("num"),
+            (F.col("den") * 100).alias("den"),
             F.concat("path", F.array(F.struct(F.col("c_sort").isNull().alias("n"), F.col("c_sort").alias("sort"),
                                               F.col("c_identifier").alias("identifier")))).alias("path"))
-        if nxt.isEmpty():
-            break
-        frontier = nxt
-    w = Window.partitionBy("req_id").orderBy("k", "path", "dp_id")
-    return leaves.select("req_id", F.row_number().over(w).alias("pos"), F.col("identifier").alias("leaf"),
-                         F.bround("op", 0).cast("int").alias("opacity"))
+    return leaves.select("root_id", F.col("dp_id").alias("leaf_id"), F.col("identifier").alias("leaf"),
+                         "path", "num", "den")
+
+
+def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: DataFrame,
+                          max_depth: int = 4) -> DataFrame:
+    """Expand each map request's layers into the ordered leaf layers drawn, with multiplied opacity.
+
+    The catalog is expanded once (:func:`layer_leaves`), then the requested
+    names are joined to it, so the request log is read and shuffled once
+    whatever the depth of the layer tree.  Opacity is the requested one
+    (100 when absent) times (100 - transparency)% of every product on the
+    path, computed exactly in decimals and rounded half to even.
+    """
+    req = (request_log.filter((F.col("action") == "getmap") & F.col("layers").isNotNull())
+           .select("req_id", "layers", "opacities").dropDuplicates(["req_id"]))
+    items = req.select("req_id", "opacities", F.posexplode("layers").alias("k", "name")).select(
+        "req_id", "k", "name",
+        F.coalesce(F.try_element_at("opacities", F.col("k") + 1), F.lit(100)).cast("long").alias("req_op"))
+    named = products.select(F.col("dp_id").alias("root_id"), F.col("identifier").alias("name"))
+    leaves = layer_leaves(products, edges, max_depth)
+    hits = items.join(named, "name").join(leaves, "root_id")
+    exact = ((F.col("req_op") * F.col("num")).cast("decimal(38,0)")
+             / F.col("den").cast("decimal(38,0)"))
+    w = Window.partitionBy("req_id").orderBy("k", "path", "leaf_id")
+    return hits.select("req_id", F.row_number().over(w).alias("pos"), "leaf",
+                       F.bround(exact, 0).cast("int").alias("opacity"))
