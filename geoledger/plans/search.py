@@ -89,7 +89,9 @@ def faceted_search(request_log: DataFrame, products: DataFrame, parcels: DataFra
     hits = (need.join(index, ["facet", "token"])
             .groupBy("req_id", "facet", "doc_key", "need").agg(F.count("*").alias("have"))
             .filter(F.col("have") == F.col("need")).select("req_id", "facet", "doc_key"))
-    wf = Window.partitionBy("req_id", "facet")
+    # Counts per facet aggregate partially before their shuffle, and the rank filter sits right on
+    # row_number, so Spark limits each query's hits to ``limit`` before sorting them in one task.
+    counts = hits.groupBy("req_id", "facet").agg(F.count("*").alias("hit_count"))
     wr = Window.partitionBy("req_id").orderBy("facet", "doc_key")
-    ranked = hits.withColumn("hit_count", F.count("*").over(wf)).withColumn("rank", F.row_number().over(wr))
-    return ranked.filter(F.col("rank") <= limit).select("req_id", "rank", "facet", "doc_key", "hit_count")
+    top = hits.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= limit)
+    return top.join(counts, ["req_id", "facet"]).select("req_id", "rank", "facet", "doc_key", "hit_count")
