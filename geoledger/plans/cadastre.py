@@ -21,27 +21,35 @@ PARCEL_COLUMNS = ("egrid", "imported_at", "nummer", "art_txt", "flaechenmass", "
                   "nbident", "geometrie_wkt", "srid")
 
 
-def latest_parcel_versions(parcels: DataFrame) -> DataFrame:
+GEOMETRY_COLUMNS = ("geometrie_wkt", "srid")
+
+
+def latest_parcel_versions(parcels: DataFrame, columns=None) -> DataFrame:
     """One row per egrid: the version with the greatest ``imported_at``.
 
     Written as a grouped ``max_by`` so that Spark combines map-side before the
     shuffle; a parcel re-delivered many times never lands whole in one task.
     Rows equal in (egrid, imported_at) are copies, so the choice is exact.
+    ``columns`` names the attributes to keep (default all).  The optimizer
+    cannot prune fields out of the ``max_by`` struct, so naming only the
+    needed ones is what keeps the Parquet scan narrow.
     """
-    cols = [c for c in PARCEL_COLUMNS if c != "egrid"]
+    wanted = PARCEL_COLUMNS if columns is None else ("egrid", "imported_at", *columns)
+    cols = [c for c in PARCEL_COLUMNS if c in wanted and c != "egrid"]
     latest = parcels.groupBy("egrid").agg(
         F.max_by(F.struct(*cols), F.col("imported_at")).alias("r"))
     return latest.select("egrid", *(F.col(f"r.{c}").alias(c) for c in cols))
 
 
-def parcel_geometry(parcels: DataFrame, keep_raw: bool = False) -> DataFrame:
+def parcel_geometry(parcels: DataFrame, keep_raw: bool = False, columns=None) -> DataFrame:
     """Latest parcel versions with typed geometry (frame-shifted) and an error code."""
-    return G.with_geometry(latest_parcel_versions(parcels), srid="srid", keep_raw=keep_raw)
+    cols = None if columns is None else (*GEOMETRY_COLUMNS, *columns)
+    return G.with_geometry(latest_parcel_versions(parcels, cols), srid="srid", keep_raw=keep_raw)
 
 
-def current_parcels(parcels: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Latest parcel versions whose geometry is usable."""
-    return G.usable_rows(parcel_geometry(parcels, keep_raw))
+def current_parcels(parcels: DataFrame, keep_raw: bool = False, columns=None) -> DataFrame:
+    """Latest parcel versions whose geometry is usable, with ``columns`` (default all) kept."""
+    return G.usable_rows(parcel_geometry(parcels, keep_raw, columns))
 
 
 def parcel_geometry_table(parcels: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def cover_parcel_overlay(land_cover: DataFrame, parcels: DataFrame,
                          cell_size: float = SJ.DEFAULT_CELL) -> DataFrame:
     """Pairs of land-cover polygon and current parcel sharing more than touching, with area."""
     lc = layer_geometry(land_cover.select("lc_id", "geometrie_wkt"))
-    pc = current_parcels(parcels).select("egrid", "geom")
+    pc = current_parcels(parcels, columns=()).select("egrid", "geom")
     return SJ.overlay_pairs(lc, pc, "lc_id", "egrid", cell_size).select("lc_id", "egrid", "area")
 
 
@@ -96,7 +104,7 @@ def land_cover_fractions(land_cover: DataFrame, parcels: DataFrame,
     a cover class with a parcel kind, which never matches.
     """
     lc = layer_geometry(land_cover.select("lc_id", "art_txt", "geometrie_wkt"))
-    pc = current_parcels(parcels).select("egrid", "geom", F.col("geom.area").alias("parcel_area"))
+    pc = current_parcels(parcels, columns=()).select("egrid", "geom", F.col("geom.area").alias("parcel_area"))
     pairs = SJ.overlay_pairs(lc, pc, "lc_id", "egrid", cell_size)
     per_class = pairs.groupBy("egrid", "art_txt").agg(
         F.sum("area").alias("area"),
@@ -108,7 +116,7 @@ def land_cover_fractions(land_cover: DataFrame, parcels: DataFrame,
 
 
 def _rights_pairs(parcels: DataFrame, cell_size: float) -> DataFrame:
-    cur = current_parcels(parcels)
+    cur = current_parcels(parcels, columns=("nummer", "art_txt"))
     land = cur.filter(F.col("art_txt") == LAND_PARCEL).select(
         "egrid", "geom", F.col("nummer").alias("land_nummer"), F.col("art_txt").alias("land_art_txt"))
     rights = cur.filter(F.col("art_txt") != LAND_PARCEL).select(
@@ -141,7 +149,7 @@ def parcel_place_names(parcels: DataFrame, place_names: DataFrame,
                        cell_size: float = SJ.DEFAULT_CELL) -> DataFrame:
     """Place names overlapping each parcel, by name (NULL last) then id; duplicates kept."""
     pn = layer_geometry(place_names.select("pn_id", "flurname", "geometrie_wkt"))
-    pc = current_parcels(parcels).select("egrid", "geom")
+    pc = current_parcels(parcels, columns=()).select("egrid", "geom")
     p = SJ.overlay_pairs(pc, pn, "egrid", "pn_id", cell_size)
     w = Window.partitionBy("egrid").orderBy(F.col("flurname").asc_nulls_last(), F.col("pn_id"))
     return p.select("egrid", "pn_id", "flurname", F.row_number().over(w).alias("pos"))
@@ -158,7 +166,7 @@ def address_parcel_pairs(addresses: DataFrame, parcels: DataFrame,
                          cell_size: float = SJ.DEFAULT_CELL) -> DataFrame:
     """Pairs of address and current parcel strictly containing it; boundary points excluded."""
     pts = address_points(addresses).select("addr_id", "px", "py")
-    pc = current_parcels(parcels).select("egrid", "geom")
+    pc = current_parcels(parcels, columns=()).select("egrid", "geom")
     return SJ.contains_pairs(pc, pts, "egrid", "addr_id", cell_size).select("addr_id", "egrid")
 
 
@@ -167,7 +175,7 @@ def parcel_addresses(addresses: DataFrame, parcels: DataFrame,
     """Addresses strictly inside each parcel, ordered by street, then house number."""
     pts = address_points(addresses).select("addr_id", "px", "py", "strassenname", "hausnummer",
                                            "plz", "ortschaft")
-    pc = current_parcels(parcels).select("egrid", "geom")
+    pc = current_parcels(parcels, columns=()).select("egrid", "geom")
     p = SJ.contains_pairs(pc, pts, "egrid", "addr_id", cell_size)
     w = Window.partitionBy("egrid").orderBy(
         F.col("strassenname").asc_nulls_last(), F.col("hausnummer").asc_nulls_last(), F.col("addr_id"))
@@ -230,7 +238,7 @@ def distance_join(request_log: DataFrame, parcels: DataFrame, radius: float = 1.
                   cell_size: float = SJ.DEFAULT_CELL) -> DataFrame:
     """Identify clicks and current parcels within ``radius`` metres, with the distance."""
     pts = identify_clicks(request_log).select("req_id", "px", "py")
-    pc = current_parcels(parcels).select("egrid", "geom")
+    pc = current_parcels(parcels, columns=()).select("egrid", "geom")
     return SJ.distance_pairs(pts, pc, "req_id", "egrid", radius, cell_size).select(
         "req_id", "egrid", "distance")
 
@@ -265,5 +273,5 @@ def parcels_by_id(request_log: DataFrame, parcels: DataFrame, municipalities: Da
 
 def simplify_input(parcels: DataFrame) -> DataFrame:
     """Latest usable parcel versions with their stored vertex order, flattened for simplification."""
-    cur = current_parcels(parcels, keep_raw=True)
+    cur = current_parcels(parcels, keep_raw=True, columns=())
     return cur.select("egrid", G.flat_coordinates(F.col("geom_raw")).alias("coords"))
