@@ -63,6 +63,18 @@ def envelope_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return j.filter(meet & home).select(F.col("_lk").alias(left_key), F.col("_rk").alias(right_key))
 
 
+def _keep_where(df: DataFrame, value: Column, name: str, keep) -> DataFrame:
+    """Add ``value`` as column ``name`` and keep the rows where ``keep(value)`` holds.
+
+    A filter on a computed column is pushed below the projection (here into
+    the join condition) with the expression copied, so an expensive value
+    would be computed twice.  Exploding an array that holds the value only
+    when it is kept computes it once.
+    """
+    kept = F.filter(F.array(value), keep)
+    return df.select("*", F.explode(kept).alias(name))
+
+
 def _envelope(df: DataFrame, key: str, geom: str = "geom") -> DataFrame:
     return df.select(key, *(F.col(f"{geom}.{c}").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")))
 
@@ -81,8 +93,8 @@ def overlay_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     lg = left.withColumnRenamed("geom", "_lg")
     rg = right.withColumnRenamed("geom", "_rg")
     j = cand.join(lg, left_key).join(rg, right_key)
-    j = j.withColumn("area", G.overlay_area(F.col("_lg"), F.col("_rg")))
-    return j.filter(F.col("area") > min_area).drop("_lg", "_rg")
+    return _keep_where(j, G.overlay_area(F.col("_lg"), F.col("_rg")), "area",
+                       lambda a: a > min_area).drop("_lg", "_rg")
 
 
 def contains_pairs(polygons: DataFrame, points: DataFrame, poly_key: str, point_key: str,
@@ -115,5 +127,5 @@ def distance_pairs(points: DataFrame, polygons: DataFrame, point_key: str, poly_
     cand = envelope_pairs(env, _envelope(polygons, poly_key), point_key, poly_key, cell_size,
                           margin=F.col("_r"))
     j = cand.join(pts, point_key).join(polygons.withColumnRenamed("geom", "_pg"), poly_key)
-    j = j.withColumn("distance", G.point_distance(F.col("_pg"), F.col("px"), F.col("py")))
-    return j.filter(F.col("distance") <= F.col("_r")).drop("_pg", "_r")
+    return _keep_where(j, G.point_distance(F.col("_pg"), F.col("px"), F.col("py")), "distance",
+                       lambda d: d <= F.col("_r")).drop("_pg", "_r")
