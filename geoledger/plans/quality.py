@@ -112,7 +112,9 @@ def catalog_audit(products: DataFrame, edges: DataFrame, dependencies: DataFrame
                             F.concat(F.col("n").cast("string"), F.lit(" databases")).alias("detail")))
     tds = K.table_datasources(products).select(F.col("dp_id").alias("child_id"), F.lit(True).alias("has_src"))
     kinds = products.select(F.col("dp_id").alias("child_id"), F.col("dtype").alias("child_dtype"))
-    e = edges.filter(F.col("child_id").isNotNull()).join(kinds, "child_id", "left").join(tds, "child_id", "left")
+    # An edge without a child names no product either; its object is then NULL, as the
+    # concatenation of a NULL child gives.
+    e = edges.join(kinds, "child_id", "left").join(tds, "child_id", "left")
     bad = e.filter(F.col("child_dtype").isNull()
                    | ((F.col("child_dtype") == K.DATASETVIEW) & F.col("has_src").isNull()))
     parts.append(bad.select(
