@@ -9,7 +9,7 @@ million times still aggregates in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ADDRESS_COLUMNS = ("addr_id", "strassenname", "hausnummer", "plz", "ortschaft", "lage_x", "lage_y")
@@ -76,6 +76,21 @@ def address_snapshot(addresses: DataFrame, request_log: DataFrame) -> DataFrame:
     return j.filter(present).select("addr_id", *out)
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("addr_id"), F.lit(MERGE_BUCKETS)).alias("bucket")
+
+
+def write_address_table(addresses: DataFrame, table_dir: str) -> None:
+    """Write the address table (one row per addr_id) in hash buckets of ``addr_id``."""
+    (addresses.select(*ADDRESS_COLUMNS).dropDuplicates(["addr_id"]).select("*", _bucket())
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir))
+
+
+def read_address_table(spark, table_dir: str) -> DataFrame:
+    """The address table written by :func:`write_address_table` and :func:`merge_address_edits`."""
+    return spark.read.parquet(table_dir).select(*ADDRESS_COLUMNS)
+
+
 def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir: str) -> None:
     """Merge the log's edits into an address table stored in hash buckets of ``addr_id``.
 
@@ -85,7 +100,7 @@ def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir:
     a restart after a half-applied batch safe.  Unparseable edits are written
     to ``<table_dir>_rejects``.
     """
-    bucket = F.pmod(F.xxhash64("addr_id"), F.lit(MERGE_BUCKETS)).alias("bucket")
+    bucket = _bucket()
     touched = address_edits(request_log).select(bucket).distinct()
     snap = address_snapshot(addresses, request_log).select("*", bucket)
     changed = snap.join(touched, "bucket", "left_semi")
