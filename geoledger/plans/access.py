@@ -144,10 +144,10 @@ def effective_permissions(principals: DataFrame, products: DataFrame, edges: Dat
     eff = ur.join(rp, "role_name").groupBy("user_name", "resource").agg(
         F.bool_or("writable").alias("writable"))
     if common_resources:
-        spark = principals.sparkSession
-        common = spark.createDataFrame([(r,) for r in common_resources], "resource string")
+        # The common names are a short parameter list, expanded on each user row from literals.
         users = _kind(principals, "user").select(F.col("name").alias("user_name")).distinct()
-        base = users.crossJoin(F.broadcast(common)).withColumn("writable", F.lit(False))
+        base = users.select("user_name", F.explode(F.array(*[F.lit(str(r)) for r in common_resources]))
+                            .alias("resource"), F.lit(False).alias("writable"))
         eff = eff.unionByName(base).groupBy("user_name", "resource").agg(
             F.bool_or("writable").alias("writable"))
     return eff
