@@ -173,9 +173,9 @@ def authorize_requests(request_log: DataFrame, principals: DataFrame, products:
                          "left")
     ok = F.when(F.col("action") == "edit", F.coalesce(F.col("writable"), F.lit(False))) \
         .otherwise(F.col("writable").isNotNull())
-    verdict = checked.groupBy("req_id").agg(F.bool_and(ok).alias("all_ok"))
+    decided = checked.groupBy("req_id").agg(F.bool_and(ok).alias("all_ok"))
     known = _kind(principals, "user").select(F.col("name").alias("known_name")).distinct()
-    out = (req.join(verdict, "req_id", "left")
+    out = (req.join(decided, "req_id", "left")
            .join(known, F.col("user_name") == F.col("known_name"), "left"))
     decision = (F.when(F.col("user_name").isNotNull() & F.col("known_name").isNull(), F.lit("unknown_user"))
                 .when(F.coalesce(F.col("all_ok"), F.lit(True)), F.lit("allowed"))
