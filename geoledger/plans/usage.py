@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoledger.functions.time import utc_date
 from geoledger.plans import catalog as K
 
 
@@ -20,7 +21,7 @@ def user_activity_daily(request_log: DataFrame) -> DataFrame:
     account's rows are combined in every task before the shuffle.
     """
     r = distinct_requests(request_log.select("req_id", "ts", "user_name", "action", "status"))
-    return r.groupBy(F.to_date("ts").alias("day"), "user_name").agg(
+    return r.groupBy(utc_date("ts").alias("day"), "user_name").agg(
         F.count("*").alias("requests"),
         F.count(F.when(F.col("status") >= 400, 1)).alias("errors"),
         F.count(F.when(F.col("action") == "edit", 1)).alias("edits"),
@@ -36,7 +37,7 @@ def layer_requests(request_log: DataFrame) -> DataFrame:
 
 def top_layers_daily(request_log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most requested layers of each UTC day (ties by layer name)."""
-    counts = layer_requests(request_log).groupBy(F.to_date("ts").alias("day"), "layer").agg(
+    counts = layer_requests(request_log).groupBy(utc_date("ts").alias("day"), "layer").agg(
         F.count("*").alias("requests"))
     w = Window.partitionBy("day").orderBy(F.col("requests").desc(), F.col("layer"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoledger.functions.time import utc_date
 from geoledger.sources.tables import SCHEMAS
 
 DEDUP_DELAY = "6 hours"
@@ -55,7 +56,7 @@ def _batch_writer(path: str, partition_cols):
 
 def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
     """Stream the log into a clean request table partitioned by UTC day; resumes from the checkpoint."""
-    clean = log_stream(spark, source_dir).withColumn("day", F.to_date("ts"))
+    clean = log_stream(spark, source_dir).withColumn("day", utc_date("ts"))
     q = (clean.writeStream.foreachBatch(_batch_writer(table_dir, ["day"]))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()

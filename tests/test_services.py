@@ -154,3 +154,17 @@ def test_terrain_quantiles_within_their_rank_error(spark, sf_mid):
         for q, v in ((0.5, r["h_p50"]), (0.95, r["h_p95"])):
             ranks = [i + 1 for i, h in enumerate(hs) if h == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_days_are_utc_whatever_the_session_time_zone(spark, sf_mid):
+    def rows():
+        df = jobs.user_activity_daily(spark, sf_mid).select("day", "user_name", "requests")
+        return sorted(map(tuple, df.collect()), key=str)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == rows()
