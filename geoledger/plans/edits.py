@@ -88,14 +88,15 @@ def write_address_table(addresses: DataFrame, table_dir: str) -> None:
 
 def read_address_table(spark, table_dir: str) -> DataFrame:
     """The address table written by :func:`write_address_table` and :func:`merge_address_edits`."""
-    return spark.read.parquet(table_dir).select(*ADDRESS_COLUMNS)
+    return spark.read.parquet(table_dir).filter(F.col("addr_id").isNotNull()).select(*ADDRESS_COLUMNS)
 
 
 def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir: str) -> None:
     """Merge the log's edits into an address table stored in hash buckets of ``addr_id``.
 
     Only the buckets holding an edited address are rewritten (dynamic
-    partition overwrite), so untouched buckets stay as they are.  Running the
+    partition overwrite), so untouched buckets stay as they are.  Each
+    rewritten bucket carries one marker row with a NULL id, which readers skip.  Running the
     same batch again rewrites the same buckets with the same rows, which makes
     a restart after a half-applied batch safe.  Unparseable edits are written
     to ``<table_dir>_rejects``.
@@ -103,7 +104,11 @@ def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir:
     bucket = _bucket()
     touched = address_edits(request_log).select(bucket).distinct()
     snap = address_snapshot(addresses, request_log).select("*", bucket)
-    changed = snap.join(touched, "bucket", "left_semi")
+    # One marker row (NULL id) per touched bucket, so that a bucket whose every address was
+    # deleted is still written, and thereby emptied, by the dynamic partition overwrite.
+    markers = touched.select(*(F.lit(None).cast(snap.schema[c].dataType).alias(c) for c in ADDRESS_COLUMNS),
+                             "bucket")
+    changed = snap.join(touched, "bucket", "left_semi").unionByName(markers)
     (changed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_dir))
     edit_rejects(request_log).write.mode("overwrite").parquet(f"{table_dir}_rejects")

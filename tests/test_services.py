@@ -168,3 +168,28 @@ def test_days_are_utc_whatever_the_session_time_zone(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == rows()
+
+
+def test_address_merge_empties_a_bucket_whose_addresses_are_all_deleted(spark, tmp_path):
+    from geoledger.plans import edits as ED
+
+    # Made-up addresses and edit requests: both addresses are deleted, a third is created.
+    addresses = spark.createDataFrame(
+        [(1, "Weg", "1", 4500, "Ort", 1.0, 2.0), (2, "Weg", "2", 4500, "Ort", 3.0, 4.0)],
+        "addr_id long, strassenname string, hausnummer string, plz int, ortschaft string, "
+        "lage_x double, lage_y double")
+    log = spark.createDataFrame(
+        [(10, "2026-01-01 10:00:00", "edit", '{"op": "delete", "id": 1}', 200),
+         (11, "2026-01-01 10:01:00", "edit", '{"op": "delete", "id": 2}', 200),
+         (12, "2026-01-01 10:02:00", "edit", '{"op": "create", "id": 3, "attrs": {"strassenname": "Neu"}}', 200),
+         (13, "2026-01-01 10:03:00", "edit", '{"op": "update", "id": 3', 200)],
+        "req_id long, ts string, action string, payload string, status int").selectExpr(
+        "req_id", "cast(ts as timestamp) as ts", "action", "payload", "status")
+    table = str(tmp_path / "addresses")
+    ED.write_address_table(addresses, table)
+    ED.merge_address_edits(addresses, log, table)
+    got = [(r["addr_id"], r["strassenname"]) for r in ED.read_address_table(spark, table).collect()]
+    assert got == [(3, "Neu")]
+    ED.merge_address_edits(addresses, log, table)
+    assert [(r["addr_id"], r["strassenname"]) for r in ED.read_address_table(spark, table).collect()] == got
+    assert [r["req_id"] for r in spark.read.parquet(table + "_rejects").collect()] == [13]
