@@ -48,8 +48,13 @@ def overlay_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parcel_geometry_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Write the typed parcel table and its quarantine, and return both as written."""
     t = _t(spark, base)
-    return C.parcel_geometry_table(t.parcels).drop("geom")
+    table = f"{job_folder(spark, 'parcel-geometry')}/table"
+    C.write_parcel_geometry(C.parcel_geometry_table(t.parcels), table)
+    return spark.read.parquet(table).select(
+        "egrid", "imported_at", "nummer", "art_txt", "flaechenmass", "bfs_nr", "nbident", "geom_kind",
+        "n_parts", "n_holes", "area", "xmin", "ymin", "xmax", "ymax", "error")
 
 
 def geometry_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -282,7 +287,10 @@ def map_themes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def client_integrations(spark: SparkSession, base: str) -> DataFrame:
+    """Integration configs; those left out for bad stored JSON are written to a rejects table."""
     t = _t(spark, base)
+    rejects = f"{job_folder(spark, 'client-integrations')}/rejects"
+    V.client_integration_rejects(t.dependencies, t.products).write.mode("overwrite").parquet(rejects)
     return V.client_integrations(t.dependencies, t.products)
 
 
@@ -366,7 +374,10 @@ def reproject_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def simplified_export(spark: SparkSession, base: str, tolerance: float = 0.01) -> DataFrame:
-    return SPA.simplified_export(_t(spark, base).parcels, tolerance)
+    """Write the simplified WKT text of every current parcel and return it as written."""
+    table = f"{job_folder(spark, 'simplified')}/table"
+    SPA.simplified_export(_t(spark, base).parcels, tolerance).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).select("egrid", "wkt")
 
 
 def elevation_at_points(spark: SparkSession, base: str) -> DataFrame:
@@ -380,9 +391,13 @@ def height_profiles(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
 
 
 def parcel_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Write the parcel fact table partitioned by municipality and return it as written."""
     t = _t(spark, base)
-    return SPA.parcel_summary(t.parcels, t.municipalities, t.registry_districts, t.addresses,
-                              t.land_cover, t.place_names)
+    table = f"{job_folder(spark, 'parcel-summary')}/table"
+    SPA.write_parcel_summary(SPA.parcel_summary_facts(t.parcels, t.municipalities, t.registry_districts,
+                                                      t.addresses, t.land_cover, t.place_names), table)
+    return spark.read.parquet(table).select(
+        "egrid", "gemeinde", "grundbuch", "area", "n_addresses", "n_rights", "cover_area", "n_place_names")
 
 
 # ----------------------------------------------------------------- log analytics and search
@@ -406,8 +421,11 @@ def expand_layer_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write the postings table partitioned by facet, replacing any previous one, and return it."""
     t = _t(spark, base)
-    return SE.search_index(t.products, t.parcels, t.addresses)
+    table = f"{job_folder(spark, 'search-index')}/table"
+    SE.write_search_index(SE.search_index(t.products, t.parcels, t.addresses), table)
+    return spark.read.parquet(table).select("facet", "token", "doc_key")
 
 
 def faceted_search(spark: SparkSession, base: str) -> DataFrame:
@@ -433,7 +451,10 @@ def catalog_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_load_validate(spark: SparkSession, base: str) -> DataFrame:
-    return Q.catalog_load_validate(spark, base)
+    """Validate the catalog, write the violations and de-duplicated tables, return the violations."""
+    out = job_folder(spark, "catalog-load")
+    Q.catalog_load_validate(spark, base, out)
+    return spark.read.parquet(f"{out}/violations")
 
 
 def dataset_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoledger.plans import cadastre as C
 from geoledger.plans import catalog as K
 from geoledger.plans import viewer as V
+from geoledger.sources.sinks import write_partitioned
 
 PARCEL_FACET = "parcel"
 ADDRESS_FACET = "address"
@@ -46,7 +47,7 @@ def search_index(products: DataFrame, parcels: DataFrame, addresses: DataFrame)
 
 def write_search_index(index: DataFrame, path: str) -> None:
     """Replace the postings table at ``path`` as a whole, partitioned by facet."""
-    index.repartition("facet").write.mode("overwrite").partitionBy("facet").parquet(path)
+    write_partitioned(index, path, "facet", "token")
 
 
 def faceted_search(request_log: DataFrame, products: DataFrame, parcels: DataFrame,
