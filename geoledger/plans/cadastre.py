@@ -77,20 +77,21 @@ def parcel_geometry_table(parcels: DataFrame) -> DataFrame:
 def write_parcel_geometry(table: DataFrame, path: str, cell_size: float = 1000.0) -> None:
     """Write :func:`parcel_geometry_table` as the typed parcel table and its quarantine.
 
-    Both come from one computation written once, partitioned by the flag
-    ``quarantined``: ``quarantined=false`` holds the usable rows with their
-    oriented geometry, ``quarantined=true`` the error rows.  Rows are range
+    Both come from one computation written once, partitioned by ``status``:
+    ``status=usable`` holds the usable rows with their oriented geometry,
+    ``status=quarantine`` the error rows.  Rows are range
     partitioned by grid cell of the envelope's lower-left corner (then egrid,
     so that no cell and no run of error rows lands whole in one task) and
     sorted by cell in each file, so readers of an area skip most files by
     their min/max statistics.
     """
-    out = table.select("*", F.col("error").isNotNull().alias("quarantined"),
+    status = F.when(F.col("error").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
+    out = table.select("*", status.alias("status"),
                        F.floor(F.col("xmin") / cell_size).alias("cell_x"),
                        F.floor(F.col("ymin") / cell_size).alias("cell_y"))
-    (out.repartitionByRange("quarantined", "cell_x", "cell_y", "egrid")
+    (out.repartitionByRange("status", "cell_x", "cell_y", "egrid")
      .sortWithinPartitions("cell_x", "cell_y", "egrid")
-     .write.mode("overwrite").partitionBy("quarantined").parquet(path))
+     .write.mode("overwrite").partitionBy("status").parquet(path))
 
 
 def layer_geometry(df: DataFrame, wkt: str = "geometrie_wkt") -> DataFrame:

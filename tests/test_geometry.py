@@ -125,3 +125,20 @@ def test_rectangle_overlay_is_symmetric_and_cell_independent(spark, ax, ay, aw,
     got_ba = ba[0]["area"] if ba else 0.0
     assert got_ab == pytest.approx(expect, abs=1e-6)
     assert got_ba == pytest.approx(expect, abs=1e-6)
+
+
+def test_written_parcel_table_is_oriented_and_quarantines_errors(spark, odd, tmp_path):
+    from geoledger.plans import cadastre as C
+    from geoledger.sources.tables import read_table
+
+    path = str(tmp_path / "parcels")
+    C.write_parcel_geometry(C.parcel_geometry_table(read_table(spark, odd, "parcels")), path)
+    written = spark.read.parquet(path)
+    good = written.filter(F.col("status") == "usable")
+    signs = good.select(F.explode(F.transform(
+        "geom.parts", lambda p: F.transform(p, lambda r, i: (i == 0) == (G.ring_area2(r) > 0)))).alias("s"))
+    assert signs.select(F.explode("s").alias("ok")).filter(~F.col("ok")).count() == 0
+    assert good.filter(F.col("error").isNotNull()).count() == 0
+    bad = written.filter(F.col("status") == "quarantine")
+    assert bad.count() > 0 and bad.filter(F.col("error").isNull()).count() == 0
+    assert written.select("egrid").distinct().count() == written.count()
