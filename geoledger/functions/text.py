@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 def mime_base64(data: Column) -> Column:
     """Base64 with '=' padding and a line feed after every complete 76-character run.
 
-    Matches the line layout of the catalog database's ``encode(..., 'base64')``:
-    only runs of 76 characters free of padding are terminated, including one at
-    the very end.  Accepts binary or string (encoded as UTF-8) input.
+    This is the MIME-style line layout that consumers of the documents expect:
+    only runs of 76 characters free of padding are terminated, including one
+    at the very end.  Accepts binary or string (encoded as UTF-8) input.
     """
     plain = F.regexp_replace(F.base64(data), r"[\r\n]", "")
     return F.regexp_replace(plain, r"([A-Za-z0-9+/]{76})", "$1\n")

@@ -120,8 +120,8 @@ def land_cover_fractions(land_cover: DataFrame, parcels: DataFrame,
     """Area and share of each land-cover class on every parcel, largest class first.
 
     ``area_percent`` divides by the drawn (geometric) parcel area, not the
-    registered one.  ``art`` is 1 on every row: the published service compares
-    a cover class with a parcel kind, which never matches.
+    registered one.  ``art`` is 1 on every row: the code marks a cover class
+    as differing from the parcel's kind, which a cover class always does.
     """
     lc = layer_geometry(land_cover.select("lc_id", "art_txt", "geometrie_wkt"))
     pc = current_parcels(parcels, columns=()).select("egrid", "geom", F.col("geom.area").alias("parcel_area"))
