@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, spread_key: str | Column,
-                      spread: int = 8) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols, spread_key: str | Column) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ``partition_cols``.
 
-    Rows are shuffled by the partition values plus a hash of ``spread_key``
-    modulo ``spread``, so each partition value is written by up to ``spread``
-    tasks: a value holding a third of all rows is not written by one task, and
-    no value is split into more than ``spread`` files.
+    Rows are range partitioned by the partition values, then ``spread_key``.
+    Many small partition values share one task and get one file each.  A value
+    holding a third of all rows spans several tasks, split along
+    ``spread_key``, instead of being written by a single one.  Each file is
+    sorted by the same keys, so readers can skip files by their statistics.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     key = F.col(spread_key) if isinstance(spread_key, str) else spread_key
-    salt = F.pmod(F.xxhash64(key), F.lit(spread))
-    (df.repartition(*[F.col(c) for c in cols], salt).write.mode("overwrite")
-     .partitionBy(*cols).parquet(path))
+    order = [*(F.col(c) for c in cols), key]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy(*cols).parquet(path))
