@@ -100,23 +100,23 @@ def sessionize(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, buck
     earlier buckets carries into a bucket that starts none.
     """
     r = (requests.filter(F.col("user_name").isNotNull())
-         .select("req_id", "user_name", "ts", "action").withColumn("day", F.date_trunc(bucket, "ts")))
-    wd = Window.partitionBy("user_name", "day").orderBy("ts", "req_id")
+         .select("req_id", "user_name", "ts", "action").withColumn("bucket", F.date_trunc(bucket, "ts")))
+    wd = Window.partitionBy("user_name", "bucket").orderBy("ts", "req_id")
     r = r.withColumn("prev_ts", F.lag("ts").over(wd))
-    days = r.groupBy("user_name", "day").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    wu = Window.partitionBy("user_name").orderBy("day")
-    days = days.withColumn("prev_day_last", F.lag("last_ts").over(wu))
-    r = r.join(days.select("user_name", "day", "prev_day_last"), ["user_name", "day"])
-    prev = F.coalesce("prev_ts", "prev_day_last")
+    buckets = r.groupBy("user_name", "bucket").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    wu = Window.partitionBy("user_name").orderBy("bucket")
+    buckets = buckets.withColumn("prev_last", F.lag("last_ts").over(wu))
+    r = r.join(buckets.select("user_name", "bucket", "prev_last"), ["user_name", "bucket"])
+    prev = F.coalesce("prev_ts", "prev_last")
     gap = F.unix_micros("ts") - F.unix_micros(prev)
     r = r.withColumn("is_start", prev.isNull() | (gap > gap_seconds * 1_000_000))
-    r = r.withColumn("start_in_day", F.max(F.when(F.col("is_start"), F.col("ts"))).over(
+    r = r.withColumn("start_in_bucket", F.max(F.when(F.col("is_start"), F.col("ts"))).over(
         wd.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    day_start = r.groupBy("user_name", "day").agg(F.max(F.when(F.col("is_start"), F.col("ts"))).alias("ds"))
-    carry = day_start.withColumn("carry", F.max("ds").over(
-        wu.rowsBetween(Window.unboundedPreceding, -1))).select("user_name", "day", "carry")
-    r = r.join(carry, ["user_name", "day"]).withColumn(
-        "session_start", F.coalesce("start_in_day", "carry"))
+    bucket_start = r.groupBy("user_name", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("ts"))).alias("ds"))
+    carry = bucket_start.withColumn("carry", F.max("ds").over(
+        wu.rowsBetween(Window.unboundedPreceding, -1))).select("user_name", "bucket", "carry")
+    r = r.join(carry, ["user_name", "bucket"]).withColumn(
+        "session_start", F.coalesce("start_in_bucket", "carry"))
     return r.groupBy("user_name", "session_start").agg(
         F.max("ts").alias("session_end"), F.count("*").alias("n_requests"),
         F.countDistinct("action").alias("n_actions"))
