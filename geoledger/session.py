@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "geoledger") -> SparkSession:
@@ -36,25 +36,36 @@ def ship_with_tasks(module) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster configures it.  Only
-    when the session has none (a local test) is a fresh temporary folder
-    created and registered.
+    This is the session's ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``.  When neither is set, a local session gets a fresh
+    temporary folder.  A cluster's executors could not see such a folder, so
+    there the missing setting is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir")
     if configured:
         return configured.rstrip("/")
+    directory = context._jsc.sc().getCheckpointDir()
+    if directory.isDefined():
+        return directory.get().rstrip("/")
+    if not (context.master == "local" or context.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="geoledger-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(folder)
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of job ``name``."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[5:] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """A new, unique path below the shared folder for one run of job ``name``; Spark creates it on writing."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    Cuts the lineage: what follows is computed from the files, which survive a
+    lost executor, and nothing upstream runs twice.
+    """
+    folder = job_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
