@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.operators.closure import reachable
 from geoledger.plans import catalog as K
 
 READ = "1_read"
@@ -69,7 +70,7 @@ def resource_roles(principals: DataFrame, products: DataFrame, edges: DataFrame,
 
     Direct grants count as given.  Read access is derived for a facade whose
     every child has a direct level, for a group or map with any child that has
-    a level (direct or derived), and for a dependency linking any dataset with
+    a level (direct or derived, at any depth), and for a dependency linking any dataset with
     a direct level.  The highest of direct and derived wins.
     """
     direct = direct_grants(principals)
@@ -89,9 +90,9 @@ def resource_roles(principals: DataFrame, products: DataFrame, edges: DataFrame,
                        .select(F.col("dp_id").alias("parent_id")), "parent_id", "left_semi")
                  .select("parent_id", "child_id").distinct())
     any_level = has.unionByName(fac.select(F.col("resource_id").alias("child_id"), "role_name")).distinct()
-    lst = (lst_edges.join(any_level, "child_id").select(
-        F.col("parent_id").alias("resource_id"), "role_name").distinct()
-        .withColumn("rank", F.lit(1)))
+    parents = lst_edges.select(F.col("child_id").alias("node"), F.col("parent_id").alias("next_node"))
+    holders = any_level.join(lst_edges, "child_id").select(F.col("parent_id").alias("node"), "role_name")
+    lst = reachable(holders, parents).select(F.col("node").alias("resource_id"), "role_name", F.lit(1).alias("rank"))
 
     dep_links = (dependencies.select("dep_id", F.explode("links.dsv_id").alias("child_id"))
                  .filter(F.col("child_id").isNotNull()).distinct())

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.functions.text import mime_base64, sorted_values
+from geoledger.operators.closure import reachable
 
 DATASETVIEW = "datasetview"
 RASTERVIEW = "rasterview"
@@ -116,28 +117,15 @@ def live_products(products: DataFrame) -> DataFrame:
                     "description", term.alias("searchterm"))
 
 
-def published_products(products: DataFrame, edges: DataFrame, max_depth: int = 4) -> DataFrame:
-    """Products published at root scope, or live descendants of them through live parents.
-
-    The containment graph is shallow by construction: below a root there is
-    at most a list, then a facade, then a dataset view (two edges).  The
-    closure is therefore unrolled lazily to ``max_depth`` levels, twice
-    that depth, as a chain of semi-joins on small catalog tables: building the
-    plan runs no Spark job, and every reader of this relation gets the same
-    plan.  Chains deeper than ``max_depth`` edges are not followed.
-    """
+def published_products(products: DataFrame, edges: DataFrame) -> DataFrame:
+    """Products published at root scope, or live descendants of them, at any depth, through live parents."""
     live = products.filter(F.col("pub_scope").isin("root", "child")).select(
         "dp_id", "identifier", F.coalesce("title", "identifier").alias("title_ident"),
         (F.col("pub_scope") == "root").alias("root_published"))
-    live_links = (edges.select("parent_id", "child_id").filter(F.col("child_id").isNotNull())
-                  .join(live.select(F.col("dp_id").alias("child_id")), "child_id", "left_semi"))
-    frontier = live.filter("root_published").select("dp_id")
-    found = frontier
-    for _ in range(max_depth):
-        frontier = (live_links.join(frontier.withColumnRenamed("dp_id", "parent_id"), "parent_id", "left_semi")
-                    .select(F.col("child_id").alias("dp_id")))
-        found = found.unionByName(frontier)
-    return live.join(found, "dp_id", "left_semi")
+    live_links = (edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("next_node"))
+                  .join(live.select(F.col("dp_id").alias("next_node")), "next_node", "left_semi").distinct())
+    found = reachable(live.filter("root_published").select(F.col("dp_id").alias("node")), live_links)
+    return live.join(found.withColumnRenamed("node", "dp_id"), "dp_id", "left_semi")
 
 
 def product_descriptions(products: DataFrame) -> DataFrame:

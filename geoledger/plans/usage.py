@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoledger.functions.time import utc_date
 from geoledger.plans import catalog as K
+from geoledger.session import stored
 
 
 def distinct_requests(request_log: DataFrame) -> DataFrame:
@@ -60,7 +61,14 @@ def distinct_users_per_layer(request_log: DataFrame, rsd: float = 0.01) -> DataF
 _PATH_KEY = "array<struct<n:boolean,sort:int,identifier:string>>"
 
 
-def layer_leaves(products: DataFrame, edges: DataFrame, max_depth: int = 4) -> DataFrame:
+def _share(part: str, value: Column, transparency: str) -> Column:
+    """One more product's opacity in the exact fraction ``num`` / ``den``; opaque products leave it as it is."""
+    factor = 100 - F.col(transparency) if part == "num" else F.lit(100)
+    whole = F.col(transparency) == 0
+    return F.when(whole, value.cast("decimal(38,0)")).otherwise((value * factor).cast("decimal(38,0)")).alias(part)
+
+
+def layer_leaves(products: DataFrame, edges: DataFrame) -> DataFrame:
     """Every product expanded to the leaf layers it draws, one row per path from it to a leaf.
 
     Groups and maps expand through their list edges, facades through their
@@ -69,8 +77,8 @@ def layer_leaves(products: DataFrame, edges: DataFrame, max_depth: int = 4) -> D
     ``path`` holds the (sort NULL last, sort, identifier) keys from the root
     down, so ordering by it gives drawing order.  ``num`` / ``den`` is the
     exact product of (100 - transparency)/100 over every product on the path.
-    This is a catalog-sized table; the containment graph is at most two edges
-    deep, and it is unrolled to ``max_depth`` levels without running a job.
+    This is a catalog-sized table.  Each level is written to the shared folder
+    until none is left; a product that contains itself is not entered again.
     """
     p = products.select("dp_id", "dtype", "identifier",
                         F.coalesce("transparency", F.lit(0)).cast("long").alias("tr"))
@@ -81,28 +89,26 @@ def layer_leaves(products: DataFrame, edges: DataFrame, max_depth: int = 4) -> D
     expands = F.when(F.col("dtype").isin(K.LAYERGROUP, K.MAP), F.lit("list")).when(
         F.col("dtype") == K.FACADE, F.lit("facade"))
     frontier = p.select(F.col("dp_id").alias("root_id"), "dp_id", "dtype", "identifier",
-                        (100 - F.col("tr")).alias("num"), F.lit(100).cast("long").alias("den"),
-                        F.array().cast(_PATH_KEY).alias("path"))
-    leaves = None
-    for level in range(max_depth + 1):
-        done = frontier.filter(expands.isNull())
-        leaves = done if leaves is None else leaves.unionByName(done)
-        if level == max_depth:
-            break
+                        _share("num", F.lit(1), "tr"), _share("den", F.lit(1), "tr"),
+                        F.array().cast(_PATH_KEY).alias("path"), F.array("dp_id").alias("entered"))
+    leaves = frontier.filter(expands.isNull())
+    while not frontier.isEmpty():
         inner = frontier.filter(expands.isNotNull()).withColumn("ek", expands)
-        frontier = inner.join(
-            kids, (F.col("dp_id") == F.col("parent_id")) & (F.col("ek") == F.col("edge_kind"))).select(
+        frontier = stored(inner.join(
+            kids, (F.col("dp_id") == F.col("parent_id")) & (F.col("ek") == F.col("edge_kind"))
+            & ~F.array_contains("entered", F.col("child_id"))).select(
             "root_id", F.col("child_id").alias("dp_id"), F.col("c_dtype").alias("dtype"),
-            F.col("c_identifier").alias("identifier"), (F.col("num") * (100 - F.col("c_tr"))).alias("num"),
-            (F.col("den") * 100).alias("den"),
+            F.col("c_identifier").alias("identifier"), _share("num", F.col("num"), "c_tr"),
+            _share("den", F.col("den"), "c_tr"),
             F.concat("path", F.array(F.struct(F.col("c_sort").isNull().alias("n"), F.col("c_sort").alias("sort"),
-                                              F.col("c_identifier").alias("identifier")))).alias("path"))
+                                              F.col("c_identifier").alias("identifier")))).alias("path"),
+            F.concat("entered", F.array("child_id")).alias("entered")), "layer-level")
+        leaves = leaves.unionByName(frontier.filter(expands.isNull()))
     return leaves.select("root_id", F.col("dp_id").alias("leaf_id"), F.col("identifier").alias("leaf"),
                          "path", "num", "den")
 
 
-def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: DataFrame,
-                          max_depth: int = 4) -> DataFrame:
+def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: DataFrame) -> DataFrame:
     """Expand each map request's layers into the ordered leaf layers drawn, with multiplied opacity.
 
     The catalog is expanded once (:func:`layer_leaves`), then the requested
@@ -117,7 +123,7 @@ def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: Da
         "req_id", "k", "name",
         F.coalesce(F.try_element_at("opacities", F.col("k") + 1), F.lit(100)).cast("long").alias("req_op"))
     named = products.select(F.col("dp_id").alias("root_id"), F.col("identifier").alias("name"))
-    leaves = layer_leaves(products, edges, max_depth)
+    leaves = layer_leaves(products, edges)
     hits = items.join(named, "name").join(leaves, "root_id")
     exact = ((F.col("req_op") * F.col("num")).cast("decimal(38,0)")
              / F.col("den").cast("decimal(38,0)"))

@@ -1,16 +1,15 @@
 """Structured Streaming jobs over the web-map service log.
 
-The log is read as a file stream in arrival order.  Repeated deliveries are
-exact copies, so they share ``received_at``; ``dropDuplicatesWithinWatermark``
-on ``req_id`` with a watermark on ``received_at`` removes them while keeping
-the deduplication state bounded.  Lateness is judged on arrival time, never
-on request time: a request that arrives days after its ``ts`` is still kept
-and counted in its own hour.
+Files can arrive in any order and repeat requests of earlier files.  Repeated
+deliveries are exact copies, so each micro-batch drops the repeats within
+itself and those that the stored requests of the same days hold already.  That
+needs no state in memory and no limit on how late a request may arrive.
 
 Every sink is written through ``foreachBatch`` with the micro-batch id in the
-output path and dynamic partition overwrite, so a batch that is replayed after
-a failure replaces its own output instead of adding to it.  Together with the
-checkpoint this gives the same final rows after any stop and restart.
+output path and dynamic partition overwrite.  A batch that is replayed after a
+failure does not compare itself with its own earlier output and replaces it.
+Together with the checkpoint this gives the same final rows after any stop and
+restart.
 """
 
 from __future__ import annotations
@@ -23,18 +22,16 @@ from pyspark.sql import functions as F
 from geoledger.functions.time import utc_date
 from geoledger.sources.tables import SCHEMAS
 
-DEDUP_DELAY = "6 hours"
 SESSION_GAP_SECONDS = 30 * 60
 
 
 def log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The request log below ``source_dir`` as a stream, deduplicated by ``req_id``."""
+    """The request log below ``source_dir`` as a stream, repeats included."""
     reader = spark.readStream.schema(SCHEMAS["request_log"]).option("maxFilesPerTrigger", files_per_batch)
     folder, name = _split_source(source_dir)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
-    s = reader.parquet(folder)
-    return s.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["req_id"])
+    return reader.parquet(folder)
 
 
 def _split_source(source: str):
@@ -46,46 +43,66 @@ def _split_source(source: str):
     return path, None
 
 
-def _batch_writer(path: str, partition_cols):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols, "batch_id").parquet(path))
-    return write
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
 
 
-def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    """Stream the log into a clean request table partitioned by UTC day; resumes from the checkpoint."""
-    clean = log_stream(spark, source_dir).withColumn("day", utc_date("ts"))
-    q = (clean.writeStream.foreachBatch(_batch_writer(table_dir, ["day"]))
+def _write_batch(rows: DataFrame, batch_id: int, path: str, partition_cols: list[str]) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols, "batch_id").parquet(path))
+
+
+def _store_new_requests(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Add the requests of a batch that the table lacks, by UTC day."""
+    fresh = batch.dropDuplicates(["req_id"]).withColumn("day", utc_date("ts"))
+    if _exists(batch.sparkSession, table_dir):
+        first, last = fresh.agg(F.min("day"), F.max("day")).first()
+        schema = fresh.select("req_id", "day").schema.add("batch_id", "long")
+        known = (batch.sparkSession.read.schema(schema).parquet(table_dir)
+                 .filter(F.col("day").between(F.lit(first), F.lit(last)) & (F.col("batch_id") != batch_id)))
+        fresh = fresh.join(known, ["day", "req_id"], "left_anti")
+    _write_batch(fresh, batch_id, table_dir, ["day"])
+
+
+def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, write) -> None:
+    q = (log_stream(spark, source_dir).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+    """Stream the log into a clean request table partitioned by UTC day; resumes from the checkpoint."""
+    _run(spark, source_dir, checkpoint_dir, lambda batch, batch_id: _store_new_requests(batch, batch_id, table_dir))
+
+
 def read_clean_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean request table written by :func:`run_ingest`."""
     return spark.read.parquet(table_dir).drop("batch_id")
 
 
 def run_layer_usage(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    """Keep per-hour request counts per map layer; late rows update their own hour.
+    """Count the requests of each map layer per UTC hour; late rows add to their own hour.
 
-    The aggregation runs in update mode, so each micro-batch emits the new
-    totals of the (hour, layer) keys it touched.
+    Each micro-batch stores its new requests and then the counts that these add.
     """
-    s = log_stream(spark, source_dir).filter(F.col("action") == "getmap")
-    per_layer = s.select(F.date_trunc("hour", "ts").alias("window_start"),
-                         F.explode(F.array_distinct("layers")).alias("layer")).filter(F.col("layer").isNotNull())
-    counts = per_layer.groupBy("window_start", "layer").agg(F.count("*").alias("requests"))
-    q = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(table_dir, []))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
+    requests = f"{table_dir}/requests"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _store_new_requests(batch, batch_id, requests)
+        own = batch.sparkSession.read.schema(batch.schema.add("batch_id", "long")).parquet(requests).filter(F.col("batch_id") == batch_id)
+        hour = F.timestamp_seconds(F.unix_seconds("ts") - F.pmod(F.unix_seconds("ts"), F.lit(3600)))
+        counts = (own.filter(F.col("action") == "getmap")
+                  .select(hour.alias("window_start"), F.explode(F.array_distinct("layers")).alias("layer"))
+                  .filter(F.col("layer").isNotNull()).groupBy("window_start", "layer").agg(F.count("*").alias("requests")))
+        _write_batch(counts, batch_id, f"{table_dir}/usage", [])
+
+    _run(spark, source_dir, checkpoint_dir, write)
 
 
 def read_layer_usage(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals: for each (hour, layer) the value of the latest batch that updated it."""
-    t = spark.read.parquet(table_dir)
-    return t.groupBy("window_start", "layer").agg(F.max_by("requests", "batch_id").alias("requests"))
+    """Current totals: for each hour and layer the sum of what all batches added."""
+    return spark.read.parquet(f"{table_dir}/usage").groupBy("window_start", "layer").agg(F.sum("requests").alias("requests"))
 
 
 def sessionize(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket: str = "hour") -> DataFrame:

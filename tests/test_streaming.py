@@ -12,8 +12,8 @@ from geoledger.streaming import request_log as ST
 
 
 def _split_log(spark, folder, out):
-    """Write the log as three files in arrival order; the third repeats some rows of the first."""
-    log = read_table(spark, folder, "request_log").orderBy("received_at", "req_id").collect()
+    """Write the log as three files in no order of time; the third repeats some rows of the first."""
+    log = read_table(spark, folder, "request_log").orderBy(F.xxhash64("req_id"), "req_id").collect()
     n = len(log)
     chunks = [log[: n // 3], log[n // 3: 2 * n // 3], log[2 * n // 3:] + log[: n // 10]]
     schema = read_table(spark, folder, "request_log").schema
