@@ -13,11 +13,11 @@ WINDOW = 8
 #: The statistics compared within a language and source, each with the least spread assumed for it.  Most sound texts
 #: have no symbols and no repeats at all, so their measured spread can be zero.
 MEASURES = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.06),
-    "symbol_share": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.04),
-    "capital_share": (F.sqrt(F.col("n_capitals") / F.col("word_chars")), 0.06),
-    "repeated_lines": (F.sqrt(F.col("n_dup_lines") / F.col("n_lines")), 0.2),
-    "repeated_words": (F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.2),
+    "word_length": ("ln(word_chars / n_words)", 0.06),
+    "symbol_share": ("sqrt(n_symbols / word_chars)", 0.04),
+    "capital_share": ("sqrt(n_capitals / word_chars)", 0.06),
+    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.2),
+    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.2),
 }
 #: The median of the chi-squared distribution with as many degrees of freedom as there are measures.
 MEDIAN_SQUARE = 4.351
@@ -147,7 +147,7 @@ def quality_verdicts(documents: DataFrame, cutoff: float = 31.0, least_group: in
     groups = (sizes.withColumn("peers", merged).join(totals, ["group_lang", "peers"]).filter(F.col("total") >= least_group)
               .select("group_lang", "group_source", "peers"))
     vectors = stored(sound.join(groups, ["group_lang", "group_source"])
-                     .select("doc_id", "group_lang", "peers", *(c.alias(name) for name, (c, _) in MEASURES.items())), "text-measures")
+                     .select("doc_id", "group_lang", "peers", *(F.expr(sql).alias(name) for name, (sql, _) in MEASURES.items())), "text-measures")
     far = robust_distances(vectors, {name: floor for name, (_, floor) in MEASURES.items()}, ["group_lang", "peers"])
     distances = far.groupBy("doc_id").agg(F.max("distance").alias("distance"))
     return (judged.join(distances, "doc_id", "left")
