@@ -13,7 +13,8 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``; order, repeats and loops do not matter.  Each
     round ties the neighbours of an id to the smallest of them, first the larger
-    and then the smaller ones, until every component is a star.  The number of
+    and then the smaller ones, until every component is a star around
+    its smallest id.  The number of
     rounds grows with the logarithm of a component's size.  Rounds are written to
     the shared folder.  Returns ``id`` and ``component_id``, without ids that are their own label.
     """
@@ -21,12 +22,11 @@ def components(links: DataFrame) -> DataFrame:
         return edges.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
 
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
     while True:
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before or not now[0]:
+        shared = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a")
+        inner = edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").select("a")
+        if shared.union(inner).isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-        before = now
         both = edges.union(edges.select("b", "a"))
         large = (both.join(smallest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(smallest(both).filter("m < a").select("a", F.col("m").alias("b"))).distinct())

@@ -134,9 +134,20 @@ def _link_buckets(batches):
     current = None
 
     def links():
-        found = bucket_links([s for _, s in held])
+        """Tie what the bucket connects to its smallest id, so that most buckets name the same links."""
+        label = {doc_id: doc_id for doc_id, _ in held}
+
+        def find(i: int) -> int:
+            while label[i] != i:
+                label[i] = i = label[label[i]]
+            return i
+
+        for i, j in bucket_links([s for _, s in held]):
+            x, y = find(held[i][0]), find(held[j][0])
+            label[max(x, y)] = min(x, y)
+        found = [(i, find(i)) for i in label if find(i) != i]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array([held[i][0] for i, _ in found], pa.int64()), pa.array([held[j][0] for _, j in found], pa.int64())], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
 
     for batch in arrow.bounded(batches, "text"):
         sets = shingles.shingle_sets([t or "" for t in batch.column("text").to_pylist()])

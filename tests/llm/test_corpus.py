@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from geoledger.llm import bpe, jaccard_join, language_id, licenses, main_text, packing, quality_rules, shingles, toxicity, warc
+from geoledger.llm.components import components
 from geoledger.llm.exact_dedup import exact_duplicates
 from geoledger.session import job_folder
 
@@ -225,3 +226,9 @@ def test_license_notices():
         ("Apache-2.0", 1.0, "Licensed under the Apache license, version 2.0")]
     assert licenses.scan("", licenses.NOTICES) == []
     assert licenses.aligned(list("xabcy"), list("abc")) == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_components_of_chains_and_rings(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 103), (103, 101), (101, 100), (7, 7), (200, 300), (200, 301), (150, 301)]
+    rows = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert rows == {**{i: 0 for i in range(1, 41)}, 101: 100, 103: 100, 200: 150, 300: 150, 301: 150}
