@@ -44,16 +44,18 @@ def subsequences(words: list[str], alphabet: str):
             yield (a[found] * LETTERS + b[found]) * LETTERS + c[found], DECAY ** (third + 1), owner[found]
 
 
-def kernel_sums(words: list[str], alphabet: str, weights: np.ndarray) -> np.ndarray:
+def kernel_sums(words: list[str], alphabet: str, weights: np.ndarray, row_of: np.ndarray) -> np.ndarray:
     """For each word the weights of its triples, summed and divided by the word's own length in kernel space.
 
-    ``weights`` has a row for each triple; with one column per landmark the
-    result is the kernel between words and landmarks.
+    ``weights`` has a row for each triple that has any weight, and ``row_of`` says which, or -1;
+    with one column per landmark the result is the kernel between words and landmarks.
     """
     total, norm = np.zeros((len(words), weights.shape[1])), np.zeros(len(words))
     for codes, weight, owner in subsequences(words, alphabet):
+        rows = row_of[codes]
+        weighted = np.flatnonzero(rows >= 0)
         for j in range(weights.shape[1]):
-            total[:, j] += weight * np.bincount(owner, weights[codes, j], len(words))
+            total[:, j] += weight * np.bincount(owner[weighted], weights[rows[weighted], j], len(words))
         norm += weight * weight * np.bincount(owner, minlength=len(words))
     return total / np.sqrt(np.maximum(norm, 1e-12))[:, None]
 
@@ -75,16 +77,17 @@ def support_vector_machine(features: np.ndarray, labels: np.ndarray, costs: np.n
 
 @dataclass
 class ToxicityModel:
-    """``weights`` of each character triple, a ``bias``, and the ``slope`` and ``shift`` that make a score of a decision."""
+    """``weights`` of character triples (see :func:`kernel_sums`), a ``bias``, and the ``slope`` and ``shift`` that make a score of a decision."""
 
     alphabet: str
     weights: np.ndarray
+    row_of: np.ndarray
     bias: float
     slope: float = 4.0
     shift: float = 0.0
 
     def decisions(self, words: list[str]) -> np.ndarray:
-        return kernel_sums(words, self.alphabet, self.weights)[:, 0] + self.bias
+        return kernel_sums(words, self.alphabet, self.weights, self.row_of)[:, 0] + self.bias
 
     def score(self, decision: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * decision + self.shift, -50, 50)))
@@ -101,21 +104,25 @@ def fit_words(toxic: list[tuple[str, int]], clean: list[tuple[str, int]], landma
     letters, counts = np.unique(np.array(list("^$".join(["", *words, ""]))), return_counts=True)
     alphabet = "".join(sorted(letters[np.lexsort((letters, -counts))[:LETTERS - 1]].tolist()))
     if not toxic:
-        return ToxicityModel(alphabet, np.zeros((LETTERS ** 3, 1)), -1.0)
+        return ToxicityModel(alphabet, np.zeros((0, 1)), np.full(LETTERS ** 3, -1, np.int32), -1.0)
     share = np.array([n for _, n in toxic + clean], float) ** 0.5
     costs = np.where(labels > 0, share / share[labels > 0].sum(), share / max(share[labels < 0].sum(), 1)) * cost
     chosen = [w for w, _ in toxic[:landmarks // 2]] + [w for w, _ in clean[:landmarks // 4]]
     for _ in range(2):
-        triples, norm = np.zeros((LETTERS ** 3, len(chosen))), np.zeros(len(chosen))
-        for codes, weight, owner in subsequences(chosen, alphabet):
-            np.add.at(triples, (codes, owner), weight)
+        parts = list(subsequences(chosen, alphabet))
+        present = np.unique(np.concatenate([codes for codes, _, _ in parts]))
+        row_of = np.full(LETTERS ** 3, -1, np.int32)
+        row_of[present] = np.arange(len(present))
+        triples, norm = np.zeros((len(present), len(chosen))), np.zeros(len(chosen))
+        for codes, weight, owner in parts:
+            np.add.at(triples, (row_of[codes], owner), weight)
             norm += weight * weight * np.bincount(owner, minlength=len(chosen))
         triples /= np.sqrt(np.maximum(norm, 1e-12))
-        values, vectors = np.linalg.eigh(kernel_sums(chosen, alphabet, triples))
+        values, vectors = np.linalg.eigh(kernel_sums(chosen, alphabet, triples, row_of))
         strong = values > 1e-6 * values.max()
         project = vectors[:, strong] / np.sqrt(values[strong])
-        machine = support_vector_machine(kernel_sums(words, alphabet, triples) @ project, labels, costs)
-        model = ToxicityModel(alphabet, (triples @ (project @ machine[:-1]))[:, None], float(machine[-1]))
+        machine = support_vector_machine(kernel_sums(words, alphabet, triples, row_of) @ project, labels, costs)
+        model = ToxicityModel(alphabet, (triples @ (project @ machine[:-1]))[:, None], row_of, float(machine[-1]))
         doubtful = np.argsort(-model.decisions([w for w, _ in clean]), kind="stable")[:landmarks // 4].tolist()
         chosen = list(dict.fromkeys([*chosen, *(clean[i][0] for i in doubtful)]))
     return model
