@@ -20,16 +20,16 @@ from geoledger.session import ship_with_tasks
 #: each place that they span multiplies their weight by DECAY.
 REACH, DECAY = 5, 0.6
 LETTERS = 64  # the alphabet: 0 for characters that the training words lack, then the most frequent ones
-EDGES = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~¡¿«»"  # stripped from words, whose ends are then marked by ^ and $
 SPELT = 4  # so many single characters in a row, with blanks between, are also read as one word
 
 
 def subsequences(words: list[str], alphabet: str):
     """The gapped triples of all words: for each pair of gaps the codes, their weight and each code's word.
 
+    Only letters and digits count; ``^`` and ``$`` mark a word's ends.
     The words lie in one array, far enough apart that no triple reaches into the next one.
     """
-    words = [f"^{w.strip(EDGES)}$" for w in words]
+    words = [f"^{w if w.isalnum() else ''.join(filter(str.isalnum, w))}$" for w in words]
     number = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int64)
     number[[ord(c) for c in alphabet]] = np.arange(1, len(alphabet) + 1)
     gap = "\0" * REACH
