@@ -65,13 +65,17 @@ def wkt_kind(wkt: Column) -> Column:
     return F.regexp_extract(_normalised_wkt(wkt), r"^(MULTIPOLYGON|POLYGON)\(", 1)
 
 
+def _numbers(point: Column) -> Column:
+    return F.transform(F.split(point, " "), lambda n: n.try_cast("double"))
+
+
 def _texts_valid(texts: Column) -> Column:
     """Every point parses and every ring is closed with at least four points."""
     return F.forall(
         F.flatten(texts),
         lambda r: (F.size(r) >= 4)
         & F.forall(r, lambda t: t.rlike(_POINT_RE))
-        & (F.element_at(r, 1) == F.element_at(r, -1)))
+        & ((F.element_at(r, 1) == F.element_at(r, -1)) | (_numbers(F.element_at(r, 1)) == _numbers(F.element_at(r, -1)))))
 
 
 def _vertex(t: Column, dx: Column, dy: Column) -> Column:

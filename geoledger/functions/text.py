@@ -46,11 +46,23 @@ def sorted_values(arr: Column, keys, value) -> Column:
     return F.transform(F.sort_array(F.transform(arr, wrap)), lambda s: s["v"])
 
 
+def strict_json(text: Column) -> Column:
+    """The JSON value that ``text`` holds as a variant, or NULL unless the whole text is one value.
+
+    Spark's parser stops after the first value and ignores what follows.  So the
+    text must parse both as the element of an array and as the member of an object:
+    nothing can follow a value in both places but their different closing brackets.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+
+
 def json_text_valid(text: Column, kind: str) -> Column:
     """True when ``text`` parses as a JSON object (kind 'object') or array (kind 'array').
 
-    Text that repeats a key inside one object does not parse.
+    Text that repeats a key inside one object, or goes on after the value, does not parse.
     """
-    v = F.try_parse_json(text)
+    v = strict_json(text)
     prefix = "OBJECT" if kind == "object" else "ARRAY"
     return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith(prefix), F.lit(False))

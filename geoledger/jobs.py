@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoledger.plans import access as A
 from geoledger.plans import cadastre as C
 from geoledger.plans import catalog as K
+from geoledger.plans import datasets as DS
 from geoledger.plans import features as FI
 from geoledger.plans import products as P
 from geoledger.plans import services as S
@@ -458,7 +459,15 @@ def catalog_load_validate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dataset_scan(spark: SparkSession, base: str) -> DataFrame:
-    return Q.scan_plans(_t(spark, base).products)
+    """The feature rows of every dataset view, with typed attributes."""
+    t = _t(spark, base)
+    return DS.dataset_scan(t.products, t.dataset_features)
+
+
+def validate_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every check that a feature row of a dataset view fails."""
+    t = _t(spark, base)
+    return DS.validate_features(t.products, t.dataset_features)
 
 
 # ----------------------------------------------------------------- streams

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoledger.functions.text import strict_json
 from geoledger.functions import geometry as G
 from geoledger.operators import spatial_join as SJ
 
@@ -278,16 +279,12 @@ def parcels_by_id(request_log: DataFrame, parcels: DataFrame, municipalities: Da
                   registry_districts: DataFrame) -> DataFrame:
     """The parcel named by each locate request's egrid, with the same columns as the click lookup."""
     keys = (request_log.filter(F.col("action") == "locate")
-            .select("req_id", F.get_json_object(F.col("payload"), "$.egrid").alias("egrid"),
-                    F.col("payload"))
-            .filter(F.col("egrid").isNotNull()
-                    & F.col("payload").rlike(r'^\s*\{')
-                    & (F.expr("try_variant_get(try_parse_json(payload), '$.egrid')")
-                       .isNotNull())
-                    & (F.expr("schema_of_variant(try_variant_get(try_parse_json(payload), '$.egrid'))")
-                       == "STRING"))
+            .select("req_id", F.try_variant_get(strict_json(F.col("payload")), "$.egrid", "variant").alias("named"))
+            .filter(F.schema_of_variant("named") == "STRING")
+            .select("req_id", F.try_variant_get("named", "$", "string").alias("egrid"))
             .select("req_id", "egrid").dropDuplicates(["req_id"]))
-    cur = current_parcels(parcels)
+    # Only the versions of requested parcels are parsed.
+    cur = current_parcels(parcels.join(keys.select("egrid").distinct(), "egrid", "left_semi"))
     return _describe(keys, cur, municipalities, registry_districts)
 
 

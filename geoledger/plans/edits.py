@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.functions.text import strict_json
+
 ADDRESS_COLUMNS = ("addr_id", "strassenname", "hausnummer", "plz", "ortschaft", "lage_x", "lage_y")
 EDITABLE = ("strassenname", "hausnummer")
 OPS = ("create", "update", "delete")
@@ -21,7 +23,7 @@ MERGE_BUCKETS = 64
 def _parsed(request_log: DataFrame) -> DataFrame:
     e = (request_log.filter((F.col("action") == "edit") & (F.col("status") == 200))
          .select("req_id", "ts", "payload").dropDuplicates(["req_id"]))
-    v = F.try_parse_json(F.col("payload"))
+    v = strict_json(F.col("payload"))
     id_v = F.try_variant_get(v, "$.id", "variant")
     id_type = F.schema_of_variant(id_v)
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

@@ -1,9 +1,7 @@
-"""Catalog quality: load-time validation, defect audit, feature validation and dataset scans."""
+"""Catalog quality: load-time validation and defect audit."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +42,7 @@ def catalog_violations(products: DataFrame, edges: DataFrame, dependencies: Data
                                      ("dependencies", dependencies, "dep_id", "locator_layers", "array")):
         bad = df.filter(F.col(col).isNotNull() & ~json_text_valid(F.col(col), kind))
         out.append(bad.select(_row(name, F.col(key), "bad_json", F.col(col)).alias("v")))
-    roles = principals.filter(F.col("kind") == "role")
-    grants = roles.select("principal_id", F.explode("grants.product_id").alias("pid"))
+    grants = principals.select("principal_id", F.explode("grants.product_id").alias("pid"))
     out.append(grants.join(ids, grants.pid == ids.id, "left_anti")
                .select(_row("principals", F.col("principal_id"), "dangling_grant", F.col("pid")).alias("v")))
     for list_col, kind in (("group_ids", "group"), ("role_ids", "role")):
@@ -126,100 +123,3 @@ def catalog_audit(products: DataFrame, edges: DataFrame, dependencies: DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.dropDuplicates(["rule", "object"])
-
-
-# ----------------------------------------------------------------- feature data
-
-
-SPARK_TYPES = {
-    "boolean": "boolean", "smallint": "smallint", "integer": "int", "bigint": "bigint",
-    "real": "float", "double precision": "double", "numeric": "decimal(38,18)", "date": "date",
-    "timestamp without time zone": "timestamp_ntz", "timestamp with time zone": "timestamp",
-}
-
-
-def view_fields(products: DataFrame, dp_id: str) -> list:
-    """Published (name, data_type, constraints JSON) of one view's exposed fields, in order.
-
-    One view's field list is catalog metadata of a few rows; it is read to
-    build the scan and validation plans.
-    """
-    rows = (K.view_field_rollup(products).filter(F.col("dp_id") == dp_id)
-            .select(F.explode("fields").alias("f")).select("f.*").collect())
-    return [(r["name"], r["data_type"], r["constraints"]) for r in rows]
-
-
-def dataset_scan(features: DataFrame, products: DataFrame, dp_id: str) -> DataFrame:
-    """Read a dataset view's relation: key, geometry and exposed fields with published types.
-
-    ``features`` is the relation the view names (its row-filter view, else its
-    table), as the caller's source provides it.  Values that do not convert to
-    the published type become NULL (``try_cast``).
-    """
-    meta = (products.filter(F.col("dp_id") == dp_id)
-            .select("id_field_name", "geo_field_name").collect())
-    if not meta:
-        raise ValueError(f"unknown dataset view {dp_id}")
-    key, geo = meta[0]["id_field_name"], meta[0]["geo_field_name"]
-    cols = []
-    if key is not None and key in features.columns:
-        cols.append(F.col(key).alias(key))
-    if geo is not None and geo in features.columns:
-        cols.append(F.col(geo).alias(geo))
-    for name, dtype, _ in view_fields(products, dp_id):
-        if name in features.columns and name not in (key, geo):
-            target = SPARK_TYPES.get(dtype, "string")
-            cols.append(F.col(name).cast("string").try_cast(target).alias(name))
-    return features.select(*cols)
-
-
-def validate_features(features: DataFrame, products: DataFrame, dp_id: str, key: str) -> DataFrame:
-    """Check every row of a dataset against its fields' type, range, length and pattern constraints.
-
-    Returns one row per failed check: (key, field, rule, value).  The checks
-    are built once from the view's field list and run as one projection.
-    """
-    checks = []
-    for name, dtype, cons in view_fields(products, dp_id):
-        if name not in features.columns:
-            continue
-        v = F.col(name).cast("string")
-        target = SPARK_TYPES.get(dtype)
-        if target is not None:
-            checks.append((name, "type", v.isNotNull() & v.try_cast(target).isNull()))
-        c = json.loads(cons) if cons else {}
-        if "min" in c or "max" in c:
-            num = v.try_cast("double")
-            checks.append((name, "range", num.isNotNull()
-                           & ((num < float(c.get("min", float("-inf"))))
-                              | (num > float(c.get("max", float("inf")))))))
-        if "maxlength" in c:
-            checks.append((name, "length", v.isNotNull() & (F.length(v) > int(c["maxlength"]))))
-        if "pattern" in c:
-            checks.append((name, "pattern", v.isNotNull() & ~v.rlike("^(" + c["pattern"] + ")$")))
-    if not checks:
-        return features.sparkSession.createDataFrame([], f"{key} string, field string, rule string, value string")
-    failed = F.filter(F.array(*(F.when(cond, F.struct(F.lit(n).alias("field"), F.lit(r).alias("rule"),
-                                                      F.col(n).cast("string").alias("value")))
-                                for n, r, cond in checks)), lambda s: s.isNotNull())
-    return features.select(F.col(key).cast("string").alias(key), F.explode(failed).alias("f")).select(
-        key, "f.field", "f.rule", "f.value")
-
-
-def scan_plans(products: DataFrame) -> DataFrame:
-    """How every dataset view's relation is read: relation, key, geometry and typed columns.
-
-    The relation is the row-filter view when set, else the table.  ``columns``
-    lists the exposed fields in order with their published and Spark types,
-    which :func:`dataset_scan` applies to the relation.
-    """
-    v = products.filter(F.col("dtype") == K.DATASETVIEW)
-    cols = F.transform(K.published_fields(F.col("fields")), lambda f: F.struct(
-        f["name"].alias("name"), f["data_type"].alias("published_type"),
-        F.coalesce(*[F.when(f["data_type"] == p, F.lit(t)) for p, t in SPARK_TYPES.items()],
-                   F.lit("string")).alias("spark_type")))
-    return v.select(
-        "dp_id", "db_service_url",
-        F.concat_ws(".", F.col("schema_name"), F.coalesce("row_filter_view_name", "table_name")).alias("relation"),
-        F.col("id_field_name").alias("key_column"), F.col("geo_field_name").alias("geometry_column"),
-        cols.alias("columns"))

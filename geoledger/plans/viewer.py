@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from geoledger.functions.text import opacity_255
+from geoledger.functions.text import json_text_valid, opacity_255, strict_json
 from geoledger.plans import access as A
 from geoledger.plans import catalog as K
 from geoledger.session import ship_with_tasks
@@ -21,8 +21,8 @@ FIXED_FACETS = [("foreground", "Karte", True), ("background", "Hintergrundkarte"
 
 DEFAULT_CCC_SERVER = "$$CCC_BASE_URL$$/ccc-service"
 
-# Swiss national grid extent used as the default bounding box of layers and themes.
-DEFAULT_BBOX = (2590000.0, 1210000.0, 2650000.0, 1270000.0)
+# The whole Swiss national grid: the bounding box of layers and themes unless the caller names another.
+DEFAULT_BBOX = (2480000.0, 1070000.0, 2840000.0, 1300000.0)
 
 # Source type -> edit-form input type; everything else is text.
 EDIT_FORM_TYPES = [("date", "date"), ("bool", "boolean"), ("int2", "number"), ("int4", "number"),
@@ -79,13 +79,12 @@ def edit_config(products: DataFrame, principals: DataFrame, form_root: str = ":/
     """
     w = A.writable_datasets(principals, products)
     form = edit_form_fields(products)
-    tds = K.table_datasources(products).select("dp_id", "data_set_name")
     v = (_live(products).filter(F.col("dtype") == K.DATASETVIEW)
-         .select("dp_id", "identifier", "geo_type", "form_json")
-         .join(w, "dp_id").join(form, "dp_id").join(tds, "dp_id", "left"))
+         .select("dp_id", "identifier", "title", "geo_type", "form_json")
+         .join(w, "dp_id").join(form, "dp_id"))
     stored = F.when(_has_fields_array("form_json"), F.get_json_object("form_json", "$.fields"))
     cfg = F.struct(
-        F.col("data_set_name").alias("editDataset"), F.col("identifier").alias("layerName"),
+        F.col("identifier").alias("editDataset"), F.coalesce("title", "identifier").alias("layerName"),
         F.coalesce(stored, F.to_json("fields")).alias("fields_json"),
         F.initcap(F.lower("geo_type")).alias("geomType"),
         F.concat(F.lit(form_root + "/"), F.col("identifier"), F.lit(".ui")).alias("form"),
@@ -95,7 +94,7 @@ def edit_config(products: DataFrame, principals: DataFrame, form_root: str = ":/
 
 def _has_fields_array(col: str):
     """True when the stored form definition parses and has a ``fields`` array."""
-    v = F.try_parse_json(F.col(col))
+    v = strict_json(F.col(col))
     return F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.fields", "variant")).startswith("ARRAY"),
                       F.lit(False))
 
@@ -125,18 +124,16 @@ def map_sublayers(products: DataFrame, edges: DataFrame) -> DataFrame:
     search terms (``[]`` when none).
     """
     live = K.live_products(products).join(
-        products.select("dp_id", "dtype", "transparency"), "dp_id")
-    terms = K.search_term_rollup(products, edges).withColumnRenamed("sa_id", "dp_id")
+        products.select("dp_id", "transparency"), "dp_id")
     members = (edges.filter(F.col("edge_kind") == "list")
-               .join(live.withColumnRenamed("dp_id", "child_id"), "child_id")
-               .join(terms.withColumnRenamed("dp_id", "child_id"), "child_id", "left"))
+               .join(live.withColumnRenamed("dp_id", "child_id"), "child_id"))
     layer = F.struct(
         F.col("identifier").alias("name"), F.col("title").alias("title"),
         F.col("description").alias("abstract"), F.coalesce("visible", F.lit(False)).alias("visibility"),
-        (F.col("dtype") != K.RASTERVIEW).alias("queryable"),
+        F.lit(True).alias("queryable"),
         opacity_255(F.coalesce("transparency", F.lit(0))).alias("opacity"),
         F.array(*(F.lit(v) for v in DEFAULT_BBOX)).alias("bbox"),
-        F.coalesce("terms", F.array().cast("array<string>")).alias("searchterms"))
+        F.coalesce("searchterm", F.array().cast("array<string>")).alias("searchterms"))
     g = members.groupBy("parent_id").agg(F.sort_array(F.collect_list(F.struct(
         F.col("sort").isNull().alias("n"), "sort", "identifier", "child_id", layer.alias("layer")))).alias("s"))
     return g.select(F.col("parent_id").alias("list_id"),
@@ -235,7 +232,7 @@ def client_integration_rejects(dependencies: DataFrame, products: DataFrame) ->
 def locator_filters(dependencies: DataFrame, products: DataFrame) -> DataFrame:
     """One row per element of each live integration's locator array, as JSON text."""
     d = _integrations_on_live_maps(dependencies, products)
-    arr = F.when(F.trim(F.col("locator_layers")).startswith("["),
-                 F.from_json(F.col("locator_layers"), "array<string>"))
-    return d.select("dep_id", F.posexplode(arr).alias("pos", "filter")).select(
-        "dep_id", F.col("pos").cast("int").alias("pos"), "filter")
+    elements = F.when(json_text_valid(F.col("locator_layers"), "array"),
+                      F.try_variant_get(strict_json(F.col("locator_layers")), "$", "array<variant>"))
+    return d.select("dep_id", F.posexplode(elements).alias("pos", "element")).select(
+        "dep_id", F.col("pos").cast("int").alias("pos"), F.coalesce(F.to_json("element"), F.lit("null")).alias("filter"))

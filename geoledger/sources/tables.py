@@ -38,6 +38,8 @@ LINK = T.StructType([_f("dsv_id", _S), _f("relation_type", _S)])
 
 GRANT = T.StructType([_f("product_id", _S), _f("level", _S)])
 
+ATTRIBUTE = T.StructType([_f("name", _S), _f("value", _S)])
+
 SCHEMAS: dict[str, T.StructType] = {
     "products": T.StructType([
         _f("dp_id", _S, False), _f("dtype", _S), _f("identifier", _S), _f("title", _S),
@@ -62,6 +64,10 @@ SCHEMAS: dict[str, T.StructType] = {
         _f("py_module_name", _S), _f("display_template", _S),
         _f("links", T.ArrayType(LINK)),
     ]),
+    "dataset_features": T.StructType([
+        _f("feature_id", _L, False), _f("db_service_url", _S), _f("schema_name", _S), _f("table_name", _S),
+        _f("filter_views", T.ArrayType(_S)), _f("geometrie_wkt", _S), _f("attrs", T.ArrayType(ATTRIBUTE)),
+    ]),
     "principals": T.StructType([
         _f("principal_id", _S, False), _f("kind", _S), _f("name", _S),
         _f("group_ids", T.ArrayType(_S)), _f("role_ids", T.ArrayType(_S)),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ("products", "product_edges", "dependencies", "principals", "parcels", "land_cover",
           "place_names", "addresses", "terrain_cells", "municipalities", "registry_districts",
-          "request_log")
+          "request_log", "dataset_features")
 
 
 def data_root() -> str:
