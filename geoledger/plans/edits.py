@@ -82,10 +82,18 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("addr_id"), F.lit(MERGE_BUCKETS)).alias("bucket")
 
 
-def write_address_table(addresses: DataFrame, table_dir: str) -> None:
-    """Write the address table (one row per addr_id) in hash buckets of ``addr_id``."""
+def _successful_edits(request_log: DataFrame) -> DataFrame:
+    return request_log.filter((F.col("action") == "edit") & (F.col("status") == 200)).select("req_id", "ts", "action", "status", "payload")
+
+
+def write_address_table(addresses: DataFrame, request_log: DataFrame, table_dir: str) -> None:
+    """Write the address table (one row per addr_id) in hash buckets of ``addr_id``, with no edits applied yet.
+
+    ``request_log`` gives the columns of ``<table_dir>_edits``, where merges keep the edits that they applied.
+    """
     (addresses.select(*ADDRESS_COLUMNS).dropDuplicates(["addr_id"]).select("*", _bucket())
      .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir))
+    _successful_edits(request_log).limit(0).write.mode("overwrite").parquet(f"{table_dir}_edits")
 
 
 def read_address_table(spark, table_dir: str) -> DataFrame:
@@ -96,6 +104,10 @@ def read_address_table(spark, table_dir: str) -> DataFrame:
 def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir: str) -> None:
     """Merge the log's edits into an address table stored in hash buckets of ``addr_id``.
 
+    ``addresses`` is the table without any edits.  Edits are kept in
+    ``<table_dir>_edits``, and an edited bucket is made from all of them in order of time.  So several
+    batches, in any order, give the same table as one batch with all their edits.
+
     Only the buckets holding an edited address are rewritten (dynamic
     partition overwrite), so untouched buckets stay as they are.  Each
     rewritten bucket carries one marker row with a NULL id, which readers skip.  Running the
@@ -103,9 +115,13 @@ def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir:
     a restart after a half-applied batch safe.  Unparseable edits are written
     to ``<table_dir>_rejects``.
     """
+    spark, kept = addresses.sparkSession, f"{table_dir}_edits"
+    new = _successful_edits(request_log).join(spark.read.parquet(kept).select("req_id"), "req_id", "left_anti")
+    new.dropDuplicates(["req_id"]).write.mode("append").parquet(kept)
+    edits = spark.read.parquet(kept)
     bucket = _bucket()
     touched = address_edits(request_log).select(bucket).distinct()
-    snap = address_snapshot(addresses, request_log).select("*", bucket)
+    snap = address_snapshot(addresses, edits).select("*", bucket)
     # One marker row (NULL id) per touched bucket, so that a bucket whose every address was
     # deleted is still written, and thereby emptied, by the dynamic partition overwrite.
     markers = touched.select(*(F.lit(None).cast(snap.schema[c].dataType).alias(c) for c in ADDRESS_COLUMNS),
@@ -113,4 +129,4 @@ def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir:
     changed = snap.join(touched, "bucket", "left_semi").unionByName(markers)
     (changed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_dir))
-    edit_rejects(request_log).write.mode("overwrite").parquet(f"{table_dir}_rejects")
+    edit_rejects(edits).write.mode("overwrite").parquet(f"{table_dir}_rejects")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoledger import jobs
 from geoledger.functions.geometry import parse_polygons
 from geoledger.functions.text import strict_json
-from geoledger.plans import datasets, spatial, viewer
+from geoledger.plans import datasets, edits, spatial, viewer
 from geoledger.sources.tables import SCHEMAS
 from tests.conftest import duckdb_over
 
@@ -109,3 +109,20 @@ def test_viewer_layers_are_queryable_and_offer_their_own_search_term(spark):
         + [{"parent_id": "f", "child_id": "v", "edge_kind": "facade"}])
     layers = viewer.map_sublayers(products, edges).filter("list_id = 'g'").first()["sublayers"]
     assert [(x["name"], x["queryable"], x["searchterms"]) for x in layers] == [("view", True, ["view"]), ("raster", True, []), ("facade", True, [])]
+
+
+def test_address_edits_add_up_over_batches(spark, tmp_path):
+    addresses = table(spark, "addresses", [{"addr_id": i, "strassenname": "Old", "hausnummer": "1"} for i in (1, 2, 3)])
+    payloads = ['{"op": "update", "id": 1, "attrs": {"strassenname": "First"}}', '{"op": "delete", "id": 2}',
+                '{"op": "update", "id": 1, "attrs": {"hausnummer": "9"}}', '{"op": "create", "id": 4, "attrs": {"strassenname": "New"}}',
+                '{"op": "delete", "id": 3} and more']
+    log = table(spark, "request_log", [{"req_id": i, "ts": datetime.datetime(2024, 1, 1, i), "action": "edit", "status": 200, "payload": p}
+                                       for i, p in enumerate(payloads)]).cache()
+    want = {(1, "First", "9"), (3, "Old", "1"), (4, "New", None)}
+    for name, batches in {"one": ["true"], "two": ["req_id < 2", "req_id >= 2"], "late": ["req_id >= 2", "req_id < 2", "req_id < 2"]}.items():
+        place = str(tmp_path / name)
+        edits.write_address_table(addresses, log, place)
+        for batch in batches:
+            edits.merge_address_edits(addresses, log.filter(batch), place)
+        rows = edits.read_address_table(spark, place).select("addr_id", "strassenname", "hausnummer").collect()
+        assert len(rows) == 3 and {tuple(r) for r in rows} == want
