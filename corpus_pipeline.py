@@ -8,40 +8,60 @@ columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoledger.llm.exact_dedup import exact_duplicates
 from geoledger.llm.jaccard_join import jaccard_components
 from geoledger.llm.jobs import tokenizer_file
 from geoledger.llm.packing import packed_documents
 from geoledger.llm.quality_rules import quality_verdicts
+from geoledger.llm.text import ascii_lower
 from geoledger.llm.toxicity import fit_toxicity, toxicity_scores
 from geoledger.session import stored
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` returns.
+
+    ``judge`` sees a hash of the row in place of ``doc_id``.  So each row gets its own verdict, also
+    where ids are missing or given twice; only repeated rows share one.
+    """
+    names = ["doc_id", "text", "lang", "source"]
+    key = F.xxhash64(*names, *(F.col(c).isNull() for c in names))
+    kept = judge(docs.withColumn("doc_id", key)).select(F.col("doc_id").alias("row_key"))
+    return docs.withColumn("row_key", key).join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _only(docs, quality_verdicts(docs).filter("kept"))
+    return _passing(docs, lambda rows: quality_verdicts(rows).filter("kept"))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop toxic documents, by a model learnt from the labelled ones among all input documents."""
     model = fit_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return _only(docs, toxicity_scores(docs, model).filter("predicted = 0"))
+    return _passing(docs, lambda rows: toxicity_scores(rows, model).filter("predicted = 0"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the newest document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs, keep="largest").filter("kept"))
+    """Keep the newest document of each group of equal texts, and one row of it if it was delivered repeatedly."""
+    kept = exact_duplicates(docs, keep="largest").filter("kept").select(F.concat_ws("/", "text_sha256", "doc_id").alias("copy"))
+    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    rows = docs.withColumn("copy", F.concat_ws("/", digest, "doc_id")).dropDuplicates(["copy"])
+    return rows.join(kept, "copy", "left_semi").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    return _only(docs, jaccard_components(docs).filter("doc_id = component_id"))
+    def first(rows: DataFrame) -> DataFrame:
+        ids = rows.select("doc_id", "own_id")
+        order = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
+        return jaccard_components(rows).join(ids, "doc_id").groupBy("component_id").agg(F.min(order)["doc_id"].alias("doc_id"))
+
+    return _passing(docs.withColumn("own_id", F.col("doc_id")), first).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
