@@ -1,15 +1,15 @@
-"""Main text of web pages, by wrappers learnt from several pages of one host."""
+"""Main text of web pages, by what their hosts repeat from page to page."""
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import sys
-from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.llm import batches as arrow
@@ -20,7 +20,7 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style noscript template svg iframe object head select button textarea".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Parts of a page that are no article, by tag and by words in class, id or role.
+#: Parts of a page that may be no article, by tag and by words in class, id or role.
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disclaimer footer form header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related
@@ -28,16 +28,20 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising adverts banne
 #: Opening one of these ends an open element of its group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
-SAMPLE = 6
+ARTICLE = frozenset(("article", "main"))
+WHOLE = ARTICLE | {"", "html", "body"}
+PROSE = INLINE | frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 ul ol table dl".split())
+#: A block is template if so many different pages of a host have it, and so large a share of those with an element in its place.
+LEAST_PAGES, LEAST_SHARE = 3, 0.5
 
 
 @dataclass
 class Node:
-    """An element: ``items`` are its texts and child elements in page order."""
+    """An element: ``items`` are its texts and child elements in page order; ``hint`` says that its names are those of an aside."""
 
     tag: str
     label: str
-    aside: bool = False
+    hint: bool = False
     items: list = field(default_factory=list)
 
     @property
@@ -70,8 +74,7 @@ def parse(source: str) -> Node:
                 break
         names = " ".join(v.strip("\"'").lower() for v in ATTRIBUTE.findall(match[3]))
         words = set(re.split(r"[^a-z]+", names))
-        aside = tag in ASIDE_TAGS or (bool(words & ASIDE_WORDS) and tag not in ("html", "body", "article", "main"))
-        node = Node(tag, f"{tag}.{re.sub(r'[0-9]+', '', names)}" if names else tag, aside)
+        node = Node(tag, f"{tag}.{re.sub(r'[0-9]+', '', names)}" if names else tag, tag in ASIDE_TAGS or bool(words & ASIDE_WORDS))
         if tag in HIDDEN - {"head", "button", "select", "object"}:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -84,103 +87,93 @@ def parse(source: str) -> Node:
     return root
 
 
-def blocks(node: Node, skip: frozenset = frozenset(), path: str = "") -> list[str]:
-    """The texts of the blocks below ``node``, without its asides and the (path, text) pairs in ``skip``."""
+def blocks(node: Node, skip: frozenset | set = frozenset()) -> list[str]:
+    """The texts of the blocks below ``node``, without the elements whose ``id`` is in ``skip``."""
     found: list[list[str]] = [[]]
 
-    def walk(element: Node, path: str) -> None:
+    def walk(element: Node) -> None:
         for item in element.items:
             if isinstance(item, str):
                 found[-1].append(html.unescape(item))
-            elif not item.aside and item.tag not in HIDDEN:
-                below = f"{path}/{item.label}"
-                if skip and (below, plain(item)) in skip:
-                    continue
+            elif id(item) not in skip and item.tag not in HIDDEN:
                 if item.tag not in INLINE:
                     found.append([])
-                walk(item, below)
+                walk(item)
                 if item.tag not in INLINE:
                     found.append([])
 
-    walk(node, path)
+    walk(node)
     return [text for parts in found if (text := " ".join("".join(parts).split()))]
 
 
-def plain(node: Node) -> str:
-    return " ".join(blocks(node))
-
-
-def matched(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Simple tree matching: the largest set of pairs of equally labelled nodes that keeps parents and order."""
-    def match(x: Node, y: Node) -> tuple[int, list]:
-        first, second = x.children, y.children
-        best = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
-        inner = {}
-        for i, p in enumerate(first, 1):
-            for j, q in enumerate(second, 1):
-                size = 0
-                if p.label == q.label:
-                    inner[i, j] = match(p, q)
-                    size = inner[i, j][0]
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size)
-        pairs, i, j = [(x, y)], len(first), len(second)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                pairs += inner[i, j][1]
-                i, j = i - 1, j - 1
-        return best[-1][-1] + 1, pairs
-
-    return match(a, b)[1]
-
-
-def induced(pages: list[str]) -> tuple[str, list[tuple[str, str]]]:
-    """A wrapper for pages of one host: the path of the article and the constant texts inside it.
-
-    The first page's tree is aligned with the others.  What holds the same text in all
-    of them is template.  From the body down, the path follows the element that
-    holds most of the varying text outside links and asides.  Constant texts are
-    only trusted with three pages or more, and if most of the article varies.
-    """
-    trees = [shallow(parse(p)) for p in pages]
-    same: Counter = Counter()
-    for other in trees[1:]:
-        same.update({id(a) for a, b in matched(trees[0], other) if plain(a) == plain(b)})
-    constant = {i for i, n in same.items() if n == len(trees) - 1} if len(trees) > 2 else set()
-    weights: Counter = Counter()
-
-    def weigh(node: Node, path: str) -> int:
-        if node.aside or node.tag in HIDDEN or node.tag == "a" or id(node) in constant:
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def outline(tree: Node) -> dict[int, tuple[int, int]]:
+    """Hashes of the path and of the text of each block element that has text, by the element's ``id``."""
+    found: dict[int, tuple[int, int]] = {}
+
+    def walk(node: Node, path: str) -> str:
+        parts = [x if isinstance(x, str) else walk(x, f"{path}/{x.label}") for x in node.items if isinstance(x, str) or x.tag not in HIDDEN]
+        text = " ".join("".join(parts).split())
+        if not text or node.tag in INLINE:
+            return text
+        found[id(node)] = digest(path), digest(text)
+        return f" {found[id(node)][1]} "
+
+    walk(tree, "")
+    return found
+
+
+def weighed(tree: Node, skip: frozenset | set) -> tuple[dict[int, int], set[int]]:
+    """How much text each element holds outside links and ``skip``, and which elements hold a title or an article."""
+    sizes: dict[int, int] = {}
+    titled: set[int] = set()
+
+    def weigh(node: Node, heading: bool) -> int:
+        if id(node) in skip or node.tag in HIDDEN or (node.tag == "a" and not heading):
             return 0
-        size = sum(len(x.strip()) if isinstance(x, str) else weigh(x, f"{path}/{x.label}") for x in node.items)
-        weights[path] += size
+        heading = heading or node.tag in ("h1", "h2")
+        size = sizes[id(node)] = sum(len(x.strip()) if isinstance(x, str) else weigh(x, heading) for x in node.items)
+        if size and ((node.tag in ARTICLE or node.tag == "h1") and not node.hint or any(id(c) in titled for c in node.children)):
+            titled.add(id(node))
         return size
 
-    for tree in trees:
-        weigh(tree, "")
-    path = ""
-    while True:
-        below = [(n, p) for p, n in weights.items() if p.rpartition("/")[0] == path and p != path and p.rpartition("/")[2].split(".")[0] not in {"p", "pre", "blockquote", "h1", "h2", "h3", "ul", "ol", *INLINE}]
-        size, best = max(below, default=(0, ""))
-        if not size or size < 0.6 * weights[path]:
-            break
-        path = best
-    texts: list[tuple[str, str]] = []
+    weigh(tree, False)
+    return sizes, titled
 
-    def collect(node: Node, own: str) -> None:
-        for child in node.children:
-            below = f"{own}/{child.label}"
-            if child.tag not in INLINE and id(child) in constant and below.startswith(path + "/") and (text := plain(child)):
-                texts.append((below, text))
-            else:
-                collect(child, below)
 
-    collect(trees[0], "")
-    inside = sum(len(t) for _, t in texts)
-    return path, texts if inside < 0.5 * max(1, sum(len(x) for n in located(trees[0], path) for x in blocks(n))) else []
+def asides(tree: Node, template: set[int]) -> set[int]:
+    """The elements named like asides."""
+    found, waiting = set(), [tree]
+    while waiting:
+        node = waiting.pop()
+        if node.hint and node.tag not in WHOLE:
+            found.add(id(node))
+        waiting += node.children
+    return found
+
+
+def main_text(source: str, template: frozenset = frozenset()) -> str:
+    """The article of a page: all its text below the lowest element that holds most of what varies, without template and asides.
+
+    ``template`` has the hashes (see :func:`outline`) of what the page's host repeats.  A page of nothing else keeps its text.
+    """
+    tree = shallow(parse(source))
+    repeated = {i for i, hashes in outline(tree).items() if hashes in template} if template else set()
+    for skip in (repeated, set()):
+        skip = skip | asides(tree, skip)
+        sizes, _ = weighed(tree, skip)
+        if sizes.get(id(tree)):
+            break
+    node = tree
+    while True:
+        below = next((c for c in node.children if sizes.get(id(c), 0) >= 0.6 * sizes.get(id(node), 0) and c.tag not in PROSE), None)
+        if not below or not sizes[id(below)]:
+            break
+        node = below
+    return " ".join(blocks(node, skip))
 
 
 def shallow(node: Node, most: int = 200) -> Node:
@@ -194,7 +187,7 @@ def shallow(node: Node, most: int = 200) -> Node:
                     item = waiting.pop()
                     if isinstance(item, str):
                         flat.append(item)
-                    elif not item.aside and item.tag not in HIDDEN:
+                    elif item.tag not in HIDDEN:
                         waiting += [" ", *reversed(item.items), " "]
                 x.items = flat
             break
@@ -202,73 +195,43 @@ def shallow(node: Node, most: int = 200) -> Node:
     return node
 
 
-def located(tree: Node, path: str) -> list[Node]:
-    """The elements at ``path`` that lie in no aside."""
-    found = [tree]
-    for label in path.split("/")[1:]:
-        found = [c for n in found for c in n.children if c.label == label and not c.aside]
-    return found
-
-
-def main_text(source: str, path: str | None, constants: frozenset = frozenset()) -> str:
-    """The article of a page by its host's wrapper; a page that the wrapper does not fit gets one of its own."""
-    tree = shallow(parse(source))
-    found = located(tree, path) if path else []
-    if not any(blocks(n) for n in found):
-        path, constants = induced([source])[0], frozenset()
-        found = located(tree, path)
-    return " ".join(b for n in found for b in blocks(n, constants, path))
-
-
 def page_texts(pages: DataFrame) -> DataFrame:
     """Extract the main text of every page.
 
-    A wrapper is learnt for each host from up to ``SAMPLE`` different pages, those with the smallest
-    hashes.  Each task first picks its own candidates, so a host's pages never meet in
-    one task.  Wrappers are small; Spark broadcasts them if they are few.
+    The blocks of all pages of a host are counted by their path and text; copies of a page count once.  A block is
+    template if it recurs in ``LEAST_SHARE`` of the pages that have an element at its path, so each of a
+    host's layouts has its own.  Templates are small; Spark broadcasts them if they are few.
 
     Returns per row: ``page_id``, ``url``, ``text`` (empty if there is none) and ``n_chars``.  Null ``html`` counts
-    as empty.  Pages without a host in their ``url`` share one wrapper.
+    as empty.  Pages without a host in their ``url`` are treated as those of one host.
     """
     for module in (sys.modules[__name__], arrow):
         ship_with_tasks(module)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     hosted = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
-    def candidates(batches):
-        best: dict[str, dict[int, str]] = {}
-        for batch in batches:
-            for name, key, source in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "html")), strict=True):
-                own = best.setdefault(name, {})
-                if len(own) < SAMPLE or key < max(own):
-                    own[key] = source
-                    if len(own) > SAMPLE:
-                        del own[max(own)]
-            if len(best) > 2000:
-                yield rows(best)
-                best = {}
-        yield rows(best)
-
-    def rows(best):
-        found = [(h, k, s) for h, own in best.items() for k, s in own.items()]
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.int64(), pa.string()))], names=["host", "key", "html"])
-
-    def learn(batches):
-        for batch in batches:
-            learnt = [induced(s) for s in batch.column("sources").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([p for p, _ in learnt], pa.string()),
-                                              pa.array([[x for t in texts for x in t] for _, texts in learnt], pa.list_(pa.string()))], names=["host", "path", "constants"])
+    def outlines(batches):
+        for batch in arrow.bounded(batches, "html"):
+            rows = []
+            for name, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                found, page = set(outline(shallow(parse(source))).values()), digest(source)
+                rows += [(name, path, text, page) for path, text in found]
+                rows += [(name, path, None, page) for path in {path for path, _ in found}]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "path", "block", "page"])
 
     def extract(batches):
         for batch in arrow.bounded(batches, "html"):
             texts = []
-            for source, path, flat in zip(*(batch.column(c).to_pylist() for c in ("html", "path", "constants")), strict=True):
-                texts.append(main_text(source, path, frozenset(zip(flat[::2], flat[1::2], strict=True)) if flat else frozenset()))
+            for source, flat in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True):
+                texts.append(main_text(source, frozenset(zip(flat[::2], flat[1::2], strict=True)) if flat else frozenset()))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    picked = hosted.filter("html <> ''").select("host", F.xxhash64("html").alias("key"), "html").mapInArrow(candidates, "host string, key long, html string")
-    rank = F.dense_rank().over(Window.partitionBy("host").orderBy("key"))
-    samples = picked.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE).groupBy("host").agg(F.sort_array(F.collect_set("html")).alias("sources"))
-    wrappers = stored(samples.mapInArrow(learn, "host string, path string, constants array<string>"), "page-wrappers")
-    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "path", "constants").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    found = hosted.select("host", "html").mapInArrow(outlines, "host string, path long, block long, page long")
+    counts = stored(found.groupBy("host", "path", "block").agg(F.count_distinct("page").alias("n")).filter(F.col("n") >= LEAST_PAGES), "page-blocks")
+    places = counts.filter("block is null").select("host", "path", F.col("n").alias("pages"))
+    repeated = counts.filter("block is not null").join(places, ["host", "path"]).filter(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    templates = stored(repeated.groupBy("host").agg(F.flatten(F.collect_list(F.array("path", "block"))).alias("template")), "page-templates")
+    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -219,6 +219,14 @@ def test_main_text(spark):
     assert got[8] == "" and got[9] == "plain"
 
 
+def test_main_text_learns_each_layout_of_a_host(spark):
+    """Two thirds of the pages have one layout, the others another one; each has a notice of its own."""
+    layouts = ["<body><div class=x><p>Read our terms.</p></div><div class=y><p>{}</p></div>", "<body><section>Call us now.</section><div class=z><p>{}</p></div>"]
+    rows = [(i, f"http://h.example/{i}", layouts[i % 3 == 0].format(f"article {i} " * 9)) for i in range(30)]
+    got = main_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: (f"article {i} " * 9).strip() for i in range(30)}
+
+
 def test_license_notices():
     text = "x Released under the MIT License. Released under the MIT License. foo Licensed under the Apache license, version 2.0 y"
     assert [(n, s, text[a:b]) for n, s, a, b in licenses.scan(text, licenses.NOTICES)] == [
