@@ -156,7 +156,7 @@ def asides(tree: Node, template: set[int]) -> set[int]:
 
 
 def main_text(source: str, template: frozenset = frozenset()) -> str:
-    """The article of a page: all its text below the lowest element that holds most of what varies, without template and asides.
+    """The article of a page: all its text below the lowest element that holds whatever varies, without template and asides.
 
     ``template`` has the hashes (see :func:`outline`) of what the page's host repeats.  A page of nothing else keeps its text.
     """
@@ -168,8 +168,8 @@ def main_text(source: str, template: frozenset = frozenset()) -> str:
         if sizes.get(id(tree)):
             break
     node = tree
-    while True:
-        below = next((c for c in node.children if sizes.get(id(c), 0) >= 0.6 * sizes.get(id(node), 0) and c.tag not in PROSE), None)
+    while node.tag not in ARTICLE:
+        below = next((c for c in node.children if sizes.get(id(c)) == sizes.get(id(node)) and c.tag not in PROSE), None)
         if not below or not sizes[id(below)]:
             break
         node = below

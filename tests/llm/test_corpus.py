@@ -219,6 +219,15 @@ def test_main_text(spark):
     assert got[8] == "" and got[9] == "plain"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><h1>Title</h1><div class=lead>The lead.</div><div class=body>{}</div></article>", "Title The lead. {}"),
+    ("<article><p>Before.</p><table><tr><td>{}</table><p>After.</p></article>", "Before. {} After."),
+    ("<div id=a><h1><a href=x>Title</a></h1><section>{}</section><section>End.</section></div>", "Title {} End.")])
+def test_main_text_keeps_all_parts_of_an_article(page, text):
+    long = "much text " * 50 + "here"
+    assert main_text.main_text(f"<body><nav>Menu</nav>{page.format(long)}<footer>Imprint</footer>") == text.format(long)
+
+
 def test_main_text_learns_each_layout_of_a_host(spark):
     """Two thirds of the pages have one layout, the others another one; each has a notice of its own."""
     layouts = ["<body><div class=x><p>Read our terms.</p></div><div class=y><p>{}</p></div>", "<body><section>Call us now.</section><div class=z><p>{}</p></div>"]
