@@ -145,13 +145,25 @@ def weighed(tree: Node, skip: frozenset | set) -> tuple[dict[int, int], set[int]
 
 
 def asides(tree: Node, template: set[int]) -> set[int]:
-    """The elements named like asides."""
-    found, waiting = set(), [tree]
+    """The elements named like asides that are some.
+
+    Wrappers often bear such names, too (``has-sidebar``).  So an element with the title or the article in it
+    is none, nor is one that holds most of the text that varies, unless the page has an article elsewhere.
+    """
+    sizes, titled = weighed(tree, template)
+    found: set[int] = set()
+    waiting, articles = [(tree, False)], False
+    hinted = []
     while waiting:
-        node = waiting.pop()
-        if node.hint and node.tag not in WHOLE:
+        node, inside = waiting.pop()
+        own = node.tag in ARTICLE and not node.hint and sizes.get(id(node), 0) > 0
+        articles |= own
+        if node.hint and node.tag not in WHOLE and id(node) not in titled:
+            hinted.append((node, inside))
+        waiting += [(c, inside or own) for c in node.children]
+    for node, inside in hinted:
+        if (articles and not inside) or 2 * sizes.get(id(node), 0) <= sizes[id(tree)]:
             found.add(id(node))
-        waiting += node.children
     return found
 
 

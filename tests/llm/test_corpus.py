@@ -228,6 +228,14 @@ def test_main_text_keeps_all_parts_of_an_article(page, text):
     assert main_text.main_text(f"<body><nav>Menu</nav>{page.format(long)}<footer>Imprint</footer>") == text.format(long)
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "post comments-open"])
+def test_main_text_keeps_wrappers_named_like_asides(name):
+    body = "<p>" + "much text " * 50 + "here</p>"
+    for inner in (body, f"<h1>Title</h1>{body}", f"<article>{body}</article>"):
+        text = main_text.main_text(f'<body><div class="menu">Menu</div><div class="{name}">{inner}<div class="comments">Nice!</div></div>')
+        assert text.endswith("much text here") and "Menu" not in text
+
+
 def test_main_text_learns_each_layout_of_a_host(spark):
     """Two thirds of the pages have one layout, the others another one; each has a notice of its own."""
     layouts = ["<body><div class=x><p>Read our terms.</p></div><div class=y><p>{}</p></div>", "<body><section>Call us now.</section><div class=z><p>{}</p></div>"]
