@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import bisect
+import math
 import re
 import sys
+from collections import Counter
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,34 +78,56 @@ def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def prepared(name: str, notice: str, coverage: float) -> tuple[str, list[str], Counter, int, dict[str, list[int]], set[str]]:
+    """A notice's name and words, their counts, how many must be found, where words stand that cannot all be missing, and those that name the license."""
+    template = [m[0] for m in WORD.finditer(notice.lower())]
+    counts, least = Counter(template), math.ceil(Fraction(str(coverage)) * len(template))
+    needed: dict[str, list[int]] = {}
+    # Long words and those that the notice does not repeat are the rarest in other texts.
+    for word in sorted(counts, key=lambda w: (counts[w], -len(w), w)):
+        if sum(map(len, needed.values())) > len(template) - least:
+            break
+        needed[word] = [i for i, w in enumerate(template) if w == word]
+    return name, template, counts, least, needed, {w for w in counts if len(template) < 20 and f"-{w}-" in f"-{name.lower()}-"}
+
+
 def scan(text: str, notices: dict[str, str], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
-    """The notices in ``text``: name, share of the notice's words found, and where they begin and end.
+    """The notices in ``text``, see :func:`search`."""
+    return search(text, [prepared(name, notice, coverage) for name, notice in notices.items()])
+
 
-    Where a text holds words of a notice close together, that stretch is aligned
+def search(text: str, notices: list[tuple]) -> list[tuple[str, float, int, int]]:
+    """The :func:`prepared` notices in ``text``: name, share of the notice's words found, and where they begin and end.
+
+    Where a text holds enough words of a notice close together, that stretch is aligned
     with it, so each repetition of a notice is found.  Of notices that overlap, the
-    one with the most words found stays, then the more complete one.
+    one with the most words found stays, then the more complete one.  In a notice of
+    a few words, those that name the license cannot be missing.
     """
     lower, words, found = text.lower(), None, []
-    for name, notice in notices.items():
-        template = [m[0] for m in WORD.finditer(notice.lower())]
-        # So many words cannot all be missing; the longest ones are the rarest.
-        needed = sorted(set(template), key=len, reverse=True)[:int(len(template) * (1 - coverage)) + 1]
-        if not any(w in lower for w in needed):
+    for name, template, counts, least, needed, naming in notices:
+        if len(lower) < 2 * least - 1 or not any(w in lower for w in needed):
             continue
         if words is None:
             words = list(WORD.finditer(lower))
             plain = [m[0] for m in words]
-        rare, reach = set(needed), len(template) + len(template) // 4 + 1
-        places = [i for i, w in enumerate(plain) if w in rare]
+            held = Counter(plain)
+        if (counts & held).total() < least:
+            continue
+        reach = len(template) + len(template) // 4 + 1
         done = 0
-        for i in places:
+        for i in [i for i, w in enumerate(plain) if w in needed]:
             start, end = max(done, i - reach), min(len(plain), i + reach)
-            pairs = aligned(plain[start:end], template) if i >= done else []
-            pairs = [(a + start, b) for a, b in pairs if abs((a + start - i) - (b - template.index(plain[i]))) <= reach // 4 + 1]
-            if len(pairs) >= coverage * len(template):
-                first, last = pairs[0][0], pairs[-1][0]
-                found.append((len(pairs), len(pairs) / len(template), name, words[first].start(), words[last].end()))
-                done = last + 1
+            if i < done or (counts & Counter(plain[start:end])).total() < least:
+                continue
+            near = aligned(plain[start:end], template)
+            for place in needed[plain[i]]:
+                pairs = [(a + start, b) for a, b in near if abs((a + start - i) - (b - place)) <= reach // 4 + 1]
+                if len(pairs) >= least and naming <= {template[b] for _, b in pairs}:
+                    first, last = pairs[0][0], pairs[-1][0]
+                    found.append((len(pairs), len(pairs) / len(template), name, words[first].start(), words[last].end()))
+                    done = last + 1
+                    break
     kept: list[tuple] = []
     for _, share, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         if all(end <= s or start >= e for _, _, s, e in kept):
@@ -121,8 +146,9 @@ def license_notices(documents: DataFrame, notices: dict[str, str] | None = None)
     wanted = NOTICES if notices is None else notices
 
     def find(batches):
+        templates = [prepared(name, notice, COVERAGE) for name, notice in wanted.items()]
         for batch in arrow.bounded(batches, "text"):
-            rows = [(i, *f) for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True) if t for f in scan(t, wanted)]
+            rows = [(i, *f) for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True) if t for f in search(t, templates)]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "license", "coverage", "start", "end"])

@@ -253,6 +253,19 @@ def test_license_notices():
     assert licenses.aligned(list("xabcy"), list("abc")) == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_notices_are_found_with_each_allowed_number_of_missing_words():
+    rng = random.Random(6)
+    for size in range(5, 41):
+        notice = [f"word{rng.randrange(10 ** 6)}" for _ in range(size)]
+        for missing in range(size // 5 + 2):
+            gone = set(range(1, missing + 1)) if size % 2 else set(rng.sample(range(size), missing))
+            text = " ".join(w for i, w in enumerate(notice) if i not in gone)
+            assert len(licenses.scan(f"before {text} after", {"x": " ".join(notice)})) == (5 * missing <= size)
+    for text in ("Licensed under the MIT License", "Distributed under the MIT License"):
+        assert [f[:2] for f in licenses.scan(text, licenses.NOTICES)] == [("MIT", 0.8)]
+    assert licenses.scan("Released under the Example License", licenses.NOTICES) == []
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 103), (103, 101), (101, 100), (7, 7), (200, 300), (200, 301), (150, 301)]
     rows = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
