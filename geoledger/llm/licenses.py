@@ -8,6 +8,7 @@ import re
 import sys
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from geoledger.llm import batches as arrow
 from geoledger.session import ship_with_tasks
 
-#: Public license notices as their authors word them.
+#: Public license notices as their authors word them, and the full texts of common licenses.
 NOTICES = {
     "MIT": "Released under the MIT License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -29,6 +30,25 @@ NOTICES = {
     "CC-BY-NC": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA": "Licensed under CC BY-SA 4.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "LGPL": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "AGPL": "This work is licensed under the GNU Affero General Public License, version 3",
+    "GPL-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                  "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "LGPL-header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                   "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "AGPL-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+                   "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies",
+    "Unlicense-text": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+                      "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+                      "commercial or non-commercial, and by any means",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+               "which accompanies this distribution",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+               "which is available at https://www.eclipse.org/legal/epl-2.0",
+    "CC0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    **{f"{file.stem}-text": file.read_text(encoding="utf-8") for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))},
 }
 COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:-[^\W_]+)*")
@@ -104,19 +124,23 @@ def search(text: str, notices: list[tuple]) -> list[tuple[str, float, int, int]]
     one with the most words found stays, then the more complete one.  In a notice of
     a few words, those that name the license cannot be missing.
     """
-    lower, words, found = text.lower(), None, []
-    for name, template, counts, least, needed, naming in notices:
-        if len(lower) < 2 * least - 1 or not any(w in lower for w in needed):
+    lower, plain, found = text.lower(), None, []
+    spans: list[tuple[int, int, int]] = []
+    for name, template, counts, least, needed, naming in sorted(notices, key=lambda n: -len(n[1])):
+        # Looking for a few words is faster than splitting the text; for many words it is slower.
+        if len(lower) < 2 * least - 1 or (plain is None and len(needed) <= 20 and not any(w in lower for w in needed)):
             continue
-        if words is None:
-            words = list(WORD.finditer(lower))
-            plain = [m[0] for m in words]
+        if plain is None:
+            plain = WORD.findall(lower)
             held = Counter(plain)
-        if (counts & held).total() < least:
+        absent = len(counts) - len(counts.keys() & held.keys())
+        if len(plain) < least or held.keys().isdisjoint(needed) or absent > len(template) - least or (counts & held).total() < least:
             continue
         reach = len(template) + len(template) // 4 + 1
         done = 0
-        for i in [i for i, w in enumerate(plain) if w in needed]:
+        # What lies in a notice with more words than this one has would lose to it.
+        taken = [(a, b) for a, b, n in spans if n > len(template)]
+        for i in [i for i, w in enumerate(plain) if w in needed and not any(a <= i <= b for a, b in taken)]:
             start, end = max(done, i - reach), min(len(plain), i + reach)
             if i < done or (counts & Counter(plain[start:end])).total() < least:
                 continue
@@ -125,9 +149,12 @@ def search(text: str, notices: list[tuple]) -> list[tuple[str, float, int, int]]
                 pairs = [(a + start, b) for a, b in near if abs((a + start - i) - (b - place)) <= reach // 4 + 1]
                 if len(pairs) >= least and naming <= {template[b] for _, b in pairs}:
                     first, last = pairs[0][0], pairs[-1][0]
-                    found.append((len(pairs), len(pairs) / len(template), name, words[first].start(), words[last].end()))
+                    found.append((len(pairs), len(pairs) / len(template), name, first, last))
+                    spans.append((first, last, len(pairs)))
                     done = last + 1
                     break
+    words = [m.span() for m in WORD.finditer(lower)] if found else []
+    found = [(n, share, name, words[first][0], words[last][1]) for n, share, name, first, last in found]
     kept: list[tuple] = []
     for _, share, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         if all(end <= s or start >= e for _, _, s, e in kept):

@@ -266,6 +266,13 @@ def test_notices_are_found_with_each_allowed_number_of_missing_words():
     assert licenses.scan("Released under the Example License", licenses.NOTICES) == []
 
 
+def test_headers_and_full_texts_of_licenses_are_found():
+    assert {"Apache-2.0-text", "GPL-2-text", "GPL-3-text", "LGPL-2.1-text", "MPL-2.0-text", "GPL-header", "ISC-text"} <= set(licenses.NOTICES)
+    for name, notice in licenses.NOTICES.items():
+        found = licenses.scan(f"Some words before. {notice} And some after.", licenses.NOTICES)
+        assert [f[:2] for f in found] == [(name, 1.0)]
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 103), (103, 101), (101, 100), (7, 7), (200, 300), (200, 301), (150, 301)]
     rows = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
