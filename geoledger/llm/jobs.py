@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.llm.bpe import encoded_documents
+from geoledger.llm.clustering import cluster_vectors
 from geoledger.llm.exact_dedup import exact_duplicates
 from geoledger.llm.jaccard_join import jaccard_components
 from geoledger.llm.language_id import fit_profiles, predict_languages
 from geoledger.llm.licenses import license_notices
 from geoledger.llm.main_text import page_texts
 from geoledger.llm.packing import packed_documents
+from geoledger.llm.prefix_trie import prefix_trie
 from geoledger.llm.quality_rules import quality_verdicts
+from geoledger.llm.simhash import simhash_components
 from geoledger.llm.toxicity import fit_toxicity, toxicity_scores
 from geoledger.llm.warc import read_archive, write_archive
 from geoledger.session import job_folder
@@ -89,3 +92,18 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in every document."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the group of fingerprints within four bits that it belongs to."""
+    return simhash_components(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the nearest of 16 centroids, after three exact rounds."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prefix that conversations share or hold alone, with the words that sharing it saves."""
+    return prefix_trie(_table(spark, folder, "conversations"))
