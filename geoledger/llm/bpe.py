@@ -48,8 +48,10 @@ class Vocabulary:
         self.specials = regex.compile("(" + "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         self.words = regex.compile(WORDS)
         self.first = np.zeros(256, np.int64)
+        self.last = np.zeros(256, np.int64)  # some vocabularies mark the last character of a word
+        mark = spec["model"].get("end_of_word_suffix") or ""
         for char, byte in byte_of.items():
-            self.first[byte] = ids[char]
+            self.first[byte], self.last[byte] = ids[char], ids[char + mark]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         left, right, made = (np.array([ids[x] for x in part], np.int64) for part in
                              ((a for a, _ in merges), (b for _, b in merges), (a + b for a, b in merges)))
@@ -74,7 +76,9 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
     one occurrence at a time.  Words without a pair left are set aside.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    symbols = vocabulary.first[np.frombuffer(b"".join(words), np.uint8)]
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - 1
+    symbols = vocabulary.first[data]
+    symbols[ends] = vocabulary.last[data[ends]]
     owner = np.repeat(np.arange(len(words)), sizes)
     done_symbols, done_owner = [], []
     rank = None

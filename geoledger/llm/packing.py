@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import bisect
+import json
 import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoledger.llm import batches as arrow
-from geoledger.llm import bpe
+from geoledger.llm.batches import bounded
+from geoledger.llm.bpe import REMEMBERED, Chunks, Vocabulary, gather, merge_words
 from geoledger.session import ship_with_tasks, stored
 
 #: A plan says how often a sequence with certain piece lengths occurs.
@@ -109,43 +111,85 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     return fixed + best_fit(rest, capacity)
 
 
-def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
-    """Tokenise every whole text, end it with ``end_id`` and cut it into pieces of at most ``capacity`` ids.
+class ChunkTokens:
+    """Token ids of texts by a vocabulary that lower-cases, drops white space and marks the ends of words.
 
-    The vocabulary must drop white space, so that the chunks between blanks can be
-    tokenised alone and remembered.  Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+    What stands between two blanks is tokenised alone and remembered.  Latin chunks go
+    through :func:`merge_words`, many at once; the ``tokenizers`` library does the others.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        content = documents.sparkSession.sparkContext.broadcast(file.read())
-    for module in (sys.modules[__name__], arrow, bpe):
-        ship_with_tasks(module)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
-    def cut(batches):
+    def __init__(self, content: str):
+        self.content = content
+        self.chunks = None
+
+    def _load(self) -> None:
         import os
 
+        import regex
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        chunks = None
-        for batch in arrow.bounded(batches, "text"):
-            if chunks is None or len(chunks) > bpe.REMEMBERED:
-                chunks, flat, starts, sizes = bpe.Chunks(), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-            places = [np.fromiter(map(chunks.__getitem__, parts), np.int64, len(parts))
-                      for parts in ((t or "").split(" ") for t in batch.column("text").to_pylist())]
-            new, chunks.new = chunks.new, []
-            if new:
-                ids = [x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-                more = np.fromiter(map(len, ids), np.int64, len(ids))
-                starts = np.concatenate([starts, len(flat) + np.cumsum(more) - more])
-                sizes = np.concatenate([sizes, more])
-                flat = np.concatenate([flat, np.fromiter((i for x in ids for i in x), np.uint32, int(more.sum()))])
+        self.tokenizer, self.vocabulary = Tokenizer.from_str(self.content), Vocabulary(self.content)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        steps = json.loads(self.content)["pre_tokenizer"]["pretokenizers"]
+        self.words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split") + "| ")  # no chunk has a blank, so it parts them
+
+    def _learn(self, new: list[str]) -> None:
+        # Below U+0250 there are no combining marks, and lower case does not depend on neighbours.
+        plain = np.fromiter(((c.isascii() or max(c) < "\u0250") and "<|" not in c for c in new), bool, len(new))
+        found = self.words.findall(" ".join(c for c, own in zip(new, plain.tolist(), strict=True) if own).lower() + " ")
+        blank = np.fromiter((w == " " for w in found), bool, len(found))
+        words = " ".join([w for w in found if w != " "]).encode().split()
+        flat, word_sizes = merge_words(words, self.vocabulary)
+        bounds = np.r_[0, np.r_[0, np.cumsum(word_sizes)][np.cumsum(~blank)[blank]]][:np.count_nonzero(plain) + 1]
+        rest = [np.array(x.ids, np.uint32) for x in
+                self.tokenizer.encode_batch_fast([c for c, own in zip(new, plain.tolist(), strict=True) if not own], add_special_tokens=False)]
+        sizes = np.zeros(len(new), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(bounds), np.fromiter(map(len, rest), np.int64, len(rest))
+        starts = np.zeros(len(new), np.int64)
+        starts[plain], starts[~plain] = bounds[:-1], len(flat) + np.cumsum(sizes[~plain]) - sizes[~plain]
+        self.starts, self.sizes = np.concatenate([self.starts, len(self.flat) + starts]), np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, flat, *rest])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; none may be null."""
+        if self.chunks is None:
+            self._load()
+        if self.chunks is None or len(self.chunks) > REMEMBERED:
+            self.chunks, self.flat, self.starts, self.sizes = Chunks(), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        split = pc.split_pattern(texts, " ")
+        parts = split.flatten().dictionary_encode()
+        places = np.fromiter(map(self.chunks.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(parts.dictionary))[parts.indices.to_numpy()]
+        new, self.chunks.new = self.chunks.new, []
+        if new:
+            self._learn(new)
+        sizes = self.sizes[places]
+        ends = np.r_[0, np.cumsum(sizes)][np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.split(gather(self.flat, self.starts[places], sizes), ends[:-1])
+
+
+def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+    """Tokenise every whole text, end it with ``end_id`` and cut it into pieces of at most ``capacity`` ids.
+
+    See :class:`ChunkTokens` for the vocabularies that fit.  Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+    """
+    for module in (__name__, bounded.__module__, Vocabulary.__module__):
+        ship_with_tasks(sys.modules[module])
+    with open(tokenizer_path, encoding="utf-8") as file:
+        kept = documents.sparkSession.sparkContext.broadcast({"content": file.read()})
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+
+    def cut(batches):
+        # Spark keeps a broadcast object in each Python worker, so what is remembered lasts from task to task.
+        if "tokens" not in kept.value:
+            kept.value["tokens"] = ChunkTokens(kept.value["content"])
+        tokens = kept.value["tokens"]
+        for batch in bounded(batches, "text"):
             rows = []
-            for doc_id, at in zip(batch.column("doc_id").to_pylist(), places, strict=True):
-                ids = np.append(bpe.gather(flat, starts[at], sizes[at]), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(pc.fill_null(batch.column("text"), "")), strict=True):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 rows += [(doc_id, k, start, len(part), zlib.crc32(part.tobytes())) for k, start in enumerate(range(0, len(ids), capacity))
                          for part in [ids[start:start + capacity]]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "piece" else pa.int64()) for n, c in zip(names, zip(*rows), strict=True)], names=names)

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoledger.llm import batches as arrow
-from geoledger.llm import bpe
+from geoledger.llm.batches import bounded
+from geoledger.llm.bpe import REMEMBERED, Chunks
 from geoledger.llm.text import let
 from geoledger.session import ship_with_tasks
 
@@ -136,10 +136,10 @@ class TextScorer:
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.known, self.single = bpe.Chunks(), np.zeros(0), np.zeros(0, bool)
+        self.words, self.known, self.single = Chunks(), np.zeros(0), np.zeros(0, bool)
 
     def decide(self, texts: list[str]) -> np.ndarray:
-        if len(self.words) > bpe.REMEMBERED:
+        if len(self.words) > REMEMBERED:
             self.forget()
         split = [text.lower().split() for text in texts]
         places = [np.fromiter(map(self.words.__getitem__, parts), np.int64, len(parts)) for parts in split]
@@ -169,8 +169,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 20_00
 
     Rows whose ``toxic`` is null are left out.  Without toxic words every text gets the same low score.
     """
-    for module in (sys.modules[__name__], arrow, bpe):
-        ship_with_tasks(module)
+    for module in (__name__, bounded.__module__, Chunks.__module__):
+        ship_with_tasks(sys.modules[module])
     sample = labels.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
     split = F.split(F.lower("text"), "[^\\p{L}\\p{N}]+")
@@ -206,7 +206,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
 def _decider(model: ToxicityModel, key: str):
     def decide(batches):
         scorer = TextScorer(model)
-        for batch in arrow.bounded(batches, "text"):
+        for batch in bounded(batches, "text"):
             found = scorer.decide([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(found, pa.float64())], names=[key, "decision"])
 
@@ -219,8 +219,8 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Returns per row: ``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5 on).
     Null and empty texts get the score of a text without any known word.
     """
-    for module in (sys.modules[__name__], arrow, bpe):
-        ship_with_tasks(module)
+    for module in (__name__, bounded.__module__, Chunks.__module__):
+        ship_with_tasks(sys.modules[module])
     decided = documents.select("doc_id", "text").mapInArrow(_decider(model, "doc_id"), "doc_id long, decision double")
     slope, shift = F.lit(model.slope), F.lit(model.shift)
     score = 1 / (1 + F.exp(-(slope * F.col("decision") + shift)))
