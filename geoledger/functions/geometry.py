@@ -327,3 +327,75 @@ def flat_coordinates(parts: Column) -> Column:
         F.flatten(F.transform(rings, lambda r: F.transform(r["v"], lambda v: v["y"]))).alias("ys"),
         F.transform(rings, lambda r: F.size(r["v"])).alias("ring_len"),
         F.transform(rings, lambda r: r["part"]).alias("ring_part"))
+
+
+# --------------------------------------------------------------------------- any type of text
+
+
+_RING_LIST = r"\(r\)(,\(r\))*"
+#: The text of each geometry type once its points are abbreviated: p is one, l two or three, r more.
+_SHAPES = (r"POINT\(p\)|LINESTRING\([lr]\)|MULTIPOINT\(([plr]|\(p\)(,\(p\))*)\)|MULTILINESTRING\(\([lr]\)(,\([lr]\))*\)"
+           rf"|POLYGON\({_RING_LIST}\)|MULTIPOLYGON\(\({_RING_LIST}\)(,\({_RING_LIST}\))*\)")
+
+
+def wkt_summary(wkt: Column) -> Column:
+    """Type and envelope of a point, line or polygon text, or NULL if it does not parse.
+
+    Returns ``struct<kind, xmin, ymin, xmax, ymax>``.  Lines need two points; rings need four and must be
+    closed.  Case and extra white space do not matter.
+    """
+    point = f"{_NUM} {_NUM}"
+
+    def read(text: Column) -> Column:
+        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, point, "p"), "p,p,p,p(,p)*+", "r"), "p,p(,p)?", "l")
+        lists = F.transform(F.regexp_extract_all(text, F.lit(r"\(([^()]+)\)"), 1), lambda r: F.split(r, ","))
+        closed = F.forall(lists, lambda r: _numbers(F.element_at(r, 1)) == _numbers(F.element_at(r, -1)))
+        kind = F.regexp_extract(text, r"^[A-Z]+", 0)
+        valid = shape.rlike(f"^({_SHAPES})$") & (~kind.endswith("POLYGON") | closed)
+        xs, ys = (F.transform(F.transform(F.flatten(lists), _numbers), axis) for axis in (lambda p: F.get(p, F.lit(0)), lambda p: F.get(p, F.lit(1))))
+        return F.when(valid, F.struct(kind.alias("kind"), F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
+                                      F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax")))
+
+    return F.get(F.transform(F.array(_normalised_wkt(F.regexp_replace(wkt, r"^\s+|\s+$", ""))), read), F.lit(0))
+
+
+# --------------------------------------------------------------------------- polygon distance
+
+
+def _side(s: Column, x: Column, y: Column) -> Column:
+    return (s["x2"] - s["x1"]) * (y - s["y1"]) - (s["y2"] - s["y1"]) * (x - s["x1"])
+
+
+def _gap2(s: Column, x: Column, y: Column) -> Column:
+    """Squared distance of a point to a segment."""
+    dx, dy = s["x2"] - s["x1"], s["y2"] - s["y1"]
+    length2 = dx * dx + dy * dy
+    t = F.when(length2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((x - s["x1"]) * dx + (y - s["y1"]) * dy) / length2))).otherwise(0.0)
+    return F.pow(x - s["x1"] - t * dx, 2) + F.pow(y - s["y1"] - t * dy, 2)
+
+
+def polygons_within(a: Column, b: Column, distance: float) -> Column:
+    """True if two geometries (``geom`` structs) overlap, touch or come within ``distance`` of each other.
+
+    Either two of their edges are that close, or one of them holds a whole part of the other.  Only
+    edges near both envelopes are compared.
+    """
+    ox, oy = F.greatest(a["xmin"], b["xmin"]), F.greatest(a["ymin"], b["ymin"])
+    right, top = F.least(a["xmax"], b["xmax"]) - ox + distance, F.least(a["ymax"], b["ymax"]) - oy + distance
+
+    def near(parts: Column) -> Column:
+        return F.filter(edges(parts, ox, oy), lambda e: (F.greatest(e["x1"], e["x2"]) >= -distance) & (F.least(e["x1"], e["x2"]) <= right)
+                        & (F.greatest(e["y1"], e["y2"]) >= -distance) & (F.least(e["y1"], e["y2"]) <= top))
+
+    def close(e: Column, f: Column) -> Column:
+        apart = ((F.greatest(e["x1"], e["x2"]) + distance < F.least(f["x1"], f["x2"])) | (F.greatest(f["x1"], f["x2"]) + distance < F.least(e["x1"], e["x2"]))
+                 | (F.greatest(e["y1"], e["y2"]) + distance < F.least(f["y1"], f["y2"])) | (F.greatest(f["y1"], f["y2"]) + distance < F.least(e["y1"], e["y2"])))
+        crossing = ((_side(e, f["x1"], f["y1"]) * _side(e, f["x2"], f["y2"]) < 0) & (_side(f, e["x1"], e["y1"]) * _side(f, e["x2"], e["y2"]) < 0))
+        gap = F.least(_gap2(e, f["x1"], f["y1"]), _gap2(e, f["x2"], f["y2"]), _gap2(f, e["x1"], e["y1"]), _gap2(f, e["x2"], e["y2"]))
+        return ~apart & (crossing | (gap <= distance * distance))
+
+    def holds_part(outer: Column, inner: Column) -> Column:
+        return F.exists(inner["parts"], lambda p: point_crossings(outer["parts"], p[0][0]["x"], p[0][0]["y"]) % 2 == 1)
+
+    touching = F.exists(F.transform(F.array(near(b["parts"])), lambda eb: F.exists(near(a["parts"]), lambda e: F.exists(eb, lambda f: close(e, f)))), lambda x: x)
+    return touching | holds_part(a, b) | holds_part(b, a)

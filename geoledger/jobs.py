@@ -14,17 +14,23 @@ from geoledger.plans import access as A
 from geoledger.plans import cadastre as C
 from geoledger.plans import catalog as K
 from geoledger.plans import datasets as DS
+from geoledger.plans import downloads as DL
 from geoledger.plans import features as FI
+from geoledger.plans import history as H
+from geoledger.plans import land_use as LU
 from geoledger.plans import products as P
 from geoledger.plans import services as S
 from geoledger.plans import edits as ED
 from geoledger.plans import quality as Q
 from geoledger.plans import rollout as RO
+from geoledger.plans import reviews as R
 from geoledger.plans import search as SE
+from geoledger.plans import service_configs as SC
 from geoledger.plans import spatial as SPA
 from geoledger.plans import usage as U
-from geoledger.session import job_folder
+from geoledger.session import job_folder, stored
 from geoledger.sources import export as X
+from geoledger.sources.sinks import write_partitioned
 from geoledger.sources.tables import table_path
 from geoledger.streaming import request_log as ST
 from geoledger.plans import viewer as V
@@ -536,3 +542,53 @@ def map_server_project_export(spark: SparkSession, base: str) -> DataFrame:
     out = job_folder(spark, "map-projects")
     X.write_sections(RO.project_sections(t.products, t.product_edges, t.principals), out)
     return X.read_sections(spark, out)
+
+
+def service_configs(spark: SparkSession, base: str) -> DataFrame:
+    """Write the permission and data services' documents, one folder per service and section, and return their entries."""
+    t = _t(spark, base)
+    out = job_folder(spark, "service-configs")
+    entries = SC.service_configs(t.principals, t.products, t.product_edges, t.dependencies)
+    write_partitioned(entries, out, ["service", "section"], "entry", form="text")
+    return spark.read.schema(entries.select("entry", "service", "section").schema).text(out).select("service", "section", "entry")
+
+
+def dataset_downloads(spark: SparkSession, base: str) -> DataFrame:
+    """Write a package per downloadable dataset and the quarantine of faulty features, and list the packages."""
+    t = _t(spark, base)
+    written = DL.write_packages(DL.reviewed_features(t.products, t.dataset_features), job_folder(spark, "downloads"))
+    return DL.package_list(t.products, written)
+
+
+# ----------------------------------------------------------------- reviews
+
+
+def layer_usage_review(spark: SparkSession, base: str) -> DataFrame:
+    """How often each live product was requested, to decide which layers to retire."""
+    t = _t(spark, base)
+    return R.layer_usage_review(t.request_log, t.products, t.product_edges)
+
+
+def access_review(spark: SparkSession, base: str) -> DataFrame:
+    """Which permissions are used, to withdraw the others."""
+    t = _t(spark, base)
+    return R.access_review(t.request_log, t.principals, t.products, t.product_edges, t.dependencies)
+
+
+def parcel_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write every parcel's states with their periods of validity, and return that table."""
+    history = H.parcel_history(_t(spark, base).parcels)
+    out = job_folder(spark, "parcel-history")
+    H.write_parcel_history(history, out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+def contiguous_cover(spark: SparkSession, base: str) -> DataFrame:
+    """Write the connected region of every land-cover area, and return the regions with their size and extent."""
+    return LU.region_sizes(stored(LU.cover_regions(_t(spark, base).land_cover), "cover-regions"))
+
+
+def address_building_check(spark: SparkSession, base: str) -> DataFrame:
+    """Buildings without an address, and addresses off any building, without a position or given twice."""
+    t = _t(spark, base)
+    return LU.address_building_check(t.addresses, t.land_cover)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, spread_key: str | Column) -> None:
-    """Replace the table at ``path`` with ``df``, partitioned by ``partition_cols``.
+def write_partitioned(df: DataFrame, path: str, partition_cols, spread_key: str | Column, form: str = "parquet") -> None:
+    """Replace the table at ``path`` with ``df``, partitioned by ``partition_cols``, in Spark's format ``form``.
 
     Rows are range partitioned by the partition values, then ``spread_key``.
     Many small partition values share one task and get one file each.  A value
@@ -19,4 +19,4 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, spread_key: str
     key = F.col(spread_key) if isinstance(spread_key, str) else spread_key
     order = [*(F.col(c) for c in cols), key]
     (df.repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("overwrite").partitionBy(*cols).parquet(path))
+     .write.mode("overwrite").partitionBy(*cols).format(form).save(path))
