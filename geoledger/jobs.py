@@ -510,15 +510,17 @@ def document_export(spark: SparkSession, base: str) -> DataFrame:
     """Write every service section to a fresh folder and return what was written."""
     t = _t(spark, base)
     out = job_folder(spark, "documents")
-    X.write_sections(RO.service_sections(t.products, t.product_edges, t.dependencies, t.principals), out)
-    return X.read_sections(spark, out)
+    docs = RO.service_sections(t.products, t.product_edges, t.dependencies, t.principals)
+    X.write_sections(docs, out)
+    return X.read_sections(spark, out, docs.schema)
 
 
 def product_catalog_export(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     out = job_folder(spark, "product-catalog")
-    X.write_sections(RO.catalog_section(t.products, t.product_edges), out)
-    return X.read_sections(spark, out)
+    docs = RO.catalog_section(t.products, t.product_edges)
+    X.write_sections(docs, out)
+    return X.read_sections(spark, out, docs.schema)
 
 
 def environment_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -534,14 +536,15 @@ def service_documents_rollout(spark: SparkSession, base: str) -> DataFrame:
     docs = X.environment_variants(RO.service_sections(t.products, t.product_edges, t.dependencies,
                                                       t.principals))
     X.write_sections(docs, out, extra_partitions=("env",))
-    return X.read_sections(spark, out)
+    return X.read_sections(spark, out, docs.schema)
 
 
 def map_server_project_export(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     out = job_folder(spark, "map-projects")
-    X.write_sections(RO.project_sections(t.products, t.product_edges, t.principals), out)
-    return X.read_sections(spark, out)
+    docs = RO.project_sections(t.products, t.product_edges, t.principals)
+    X.write_sections(docs, out)
+    return X.read_sections(spark, out, docs.schema)
 
 
 def service_configs(spark: SparkSession, base: str) -> DataFrame:

@@ -13,11 +13,14 @@ explode and no shuffle is needed for them.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.functions.text import mime_base64, sorted_values
 from geoledger.operators.closure import reachable
+from geoledger.session import stored
 
 DATASETVIEW = "datasetview"
 RASTERVIEW = "rasterview"
@@ -25,6 +28,8 @@ EXTWMS = "extwms"
 FACADE = "facadelayer"
 LAYERGROUP = "layergroup"
 MAP = "map"
+_PUBLISHED: WeakKeyDictionary[DataFrame, WeakKeyDictionary[DataFrame, DataFrame]] = WeakKeyDictionary()
+
 PRODUCT_DTYPES = (DATASETVIEW, RASTERVIEW, EXTWMS, FACADE, LAYERGROUP, MAP)
 
 SEARCH_IF_LOADED = "2_if_loaded"
@@ -118,7 +123,17 @@ def live_products(products: DataFrame) -> DataFrame:
 
 
 def published_products(products: DataFrame, edges: DataFrame) -> DataFrame:
-    """Products published at root scope, or live descendants of them, at any depth, through live parents."""
+    """Products published at root scope, or live descendants of them, at any depth, through live parents.
+
+    Written to the shared folder, and remembered while the caller holds both tables: one rollout asks for it many times.
+    """
+    known = _PUBLISHED.setdefault(products, WeakKeyDictionary())
+    if edges not in known:
+        known[edges] = stored(_published(products, edges), "published-products")
+    return known[edges]
+
+
+def _published(products: DataFrame, edges: DataFrame) -> DataFrame:
     live = products.filter(F.col("pub_scope").isin("root", "child")).select(
         "dp_id", "identifier", F.coalesce("title", "identifier").alias("title_ident"),
         (F.col("pub_scope") == "root").alias("root_published"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoledger.functions.text import mime_base64
 from geoledger.plans import catalog as K
+from geoledger.plans.trees import nested_groups, ordered_children, splice_layers
 
 NO_DB_URL = "err-no-db-url"
 
@@ -63,7 +64,7 @@ def feature_reports(dependencies: DataFrame) -> DataFrame:
 
 
 def feature_info_tree(products: DataFrame, edges: DataFrame, dependencies: DataFrame) -> DataFrame:
-    """Root-published feature-info trees: group > facade > dataset leaf.
+    """Root-published feature-info trees: groups of any depth > facade > dataset leaf.
 
     One row per root-published group, facade or dataset view (maps and
     external layers are not part of feature info) with the tree as JSON.
@@ -84,25 +85,11 @@ def feature_info_tree(products: DataFrame, edges: DataFrame, dependencies: DataF
                F.struct("type", "db_url", "sql_base64", "module", "template_base64")).alias("info_template"),
         F.col("report_name").alias("feature_report")), {"ignoreNullFields": "true"})
     leaf_nodes = leaves.select("dp_id", "identifier", "root_published", leaf_doc.alias("doc"))
-    fac_nodes = _parent_nodes(products, edges, pub, leaf_nodes, K.FACADE, "facade", facade=True)
-    lower = leaf_nodes.unionByName(fac_nodes)
-    grp_nodes = _parent_nodes(products, edges, pub, lower, K.LAYERGROUP, "list", facade=False)
-    return (lower.unionByName(grp_nodes).filter("root_published")
-            .select("identifier", "doc"))
-
-
-def _parent_nodes(products, edges, pub, children, dtype, edge_kind, facade):
-    e = (edges.filter(F.col("edge_kind") == edge_kind)
-         .join(children.select(F.col("dp_id").alias("child_id"), F.col("identifier").alias("cid"),
-                               F.col("doc").alias("cdoc")), "child_id"))
-    kids = e.groupBy("parent_id", "child_id", "cid", "cdoc").agg(F.min("sort").alias("sort"))
-    agg = kids.groupBy("parent_id").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("sort").isNull().alias("n"), "sort", "cid", "cdoc"))).alias("s"))
-    nodes = (products.filter(F.col("dtype") == dtype).select("dp_id").join(pub, "dp_id")
-             .join(agg.withColumnRenamed("parent_id", "dp_id"), "dp_id"))
-    layers = F.concat(F.lit("["), F.array_join(F.transform("s", lambda x: x["cdoc"]), ","), F.lit("]"))
     head = F.to_json(F.struct(F.col("identifier").alias("name"), F.col("title_ident").alias("title")))
-    tail = F.lit(',"hide_sublayers":true}') if facade else F.lit("}")
-    # The node's own keys, then the children's documents spliced in as the "layers" array.
-    doc = F.concat(head.substr(F.lit(1), F.length(head) - 1), F.lit(',"layers":'), layers, tail)
-    return nodes.select("dp_id", "identifier", "root_published", doc.alias("doc"))
+    facades = (products.filter(F.col("dtype") == K.FACADE).select("dp_id").join(pub, "dp_id")
+               .join(ordered_children(edges, "facade", leaf_nodes, "doc").withColumnRenamed("parent_id", "dp_id"), "dp_id")
+               .select("dp_id", "identifier", "root_published", splice_layers(head, F.col("docs"), ',"hide_sublayers":true').alias("doc")))
+    lower = leaf_nodes.unionByName(facades)
+    groups = (products.filter(F.col("dtype") == K.LAYERGROUP).select("dp_id").join(pub, "dp_id")
+              .select("dp_id", "identifier", "root_published", head.alias("head")))
+    return lower.unionByName(nested_groups(edges, groups, lower)).filter("root_published").select("identifier", "doc")

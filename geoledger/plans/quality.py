@@ -109,14 +109,13 @@ def catalog_audit(products: DataFrame, edges: DataFrame, dependencies: DataFrame
                             F.concat(F.col("n").cast("string"), F.lit(" databases")).alias("detail")))
     tds = K.table_datasources(products).select(F.col("dp_id").alias("child_id"), F.lit(True).alias("has_src"))
     kinds = products.select(F.col("dp_id").alias("child_id"), F.col("dtype").alias("child_dtype"))
-    # An edge without a child names no product either; its object is then NULL, as the
-    # concatenation of a NULL child gives.
+    # An edge without a child names no product either.
     e = edges.join(kinds, "child_id", "left").join(tds, "child_id", "left")
     bad = e.filter(F.col("child_dtype").isNull()
                    | ((F.col("child_dtype") == K.DATASETVIEW) & F.col("has_src").isNull()))
     parts.append(bad.select(
         F.lit("dangling_child").alias("rule"),
-        F.concat(F.col("parent_id"), F.lit(">"), F.col("child_id")).alias("object"),
+        F.concat(F.col("parent_id"), F.lit(">"), F.coalesce("child_id", F.lit(""))).alias("object"),
         F.when(F.col("child_dtype").isNull(), F.lit("no such product"))
         .otherwise(F.lit("dataset view without table source")).alias("detail")))
     out = parts[0]

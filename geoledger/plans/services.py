@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from geoledger.functions.text import mime_base64
 from geoledger.plans import access as A
 from geoledger.plans import catalog as K
-from geoledger.plans.trees import ordered_children, splice_layers
+from geoledger.plans.trees import nested_groups, ordered_children, splice_layers
 
 
 def data_api_datasets(products: DataFrame, edges: DataFrame) -> DataFrame:
@@ -155,12 +155,10 @@ def legend_tree(products: DataFrame, edges: DataFrame) -> DataFrame:
                                       F.lit(True).alias("hide_sublayers"), legend.alias("legend_image_base64")),
                              {"ignoreNullFields": "true"}), F.col("docs")).alias("doc")))
     lower = leaves.unionByName(facades)
-    gk = ordered_children(edges, "list", lower, "doc")
-    groups = (p.filter(F.col("dtype") == K.LAYERGROUP).join(gk.withColumnRenamed("parent_id", "dp_id"), "dp_id")
-              .select("dp_id", "identifier", "root_published", splice_layers(
-                  F.to_json(F.struct(F.col("identifier").alias("name"), F.lit("layergroup").alias("type"))),
-                  F.col("docs")).alias("doc")))
-    return lower.unionByName(groups).filter("root_published").select("identifier", "doc")
+    groups = p.filter(F.col("dtype") == K.LAYERGROUP).select(
+        "dp_id", "identifier", "root_published",
+        F.to_json(F.struct(F.col("identifier").alias("name"), F.lit("layergroup").alias("type"))).alias("head"))
+    return lower.unionByName(nested_groups(edges, groups, lower)).filter("root_published").select("identifier", "doc")
 
 
 def wms_layer_tree(products: DataFrame, edges: DataFrame) -> DataFrame:
@@ -192,10 +190,7 @@ def wms_layer_tree(products: DataFrame, edges: DataFrame) -> DataFrame:
                .select("dp_id", "identifier", "root_published",
                        splice_layers(head, F.col("docs"), ',"hide_sublayers":true').alias("doc")))
     lower = leaves.drop("fdoc").unionByName(facades)
-    gk = ordered_children(edges, "list", lower, "doc")
-    lists = (p.filter(F.col("dtype").isin(K.LAYERGROUP, K.MAP))
-             .join(gk.withColumnRenamed("parent_id", "dp_id"), "dp_id")
-             .select("dp_id", "identifier", "root_published", splice_layers(head, F.col("docs")).alias("doc")))
-    out = lower.unionByName(lists).filter("root_published").select("identifier", "doc")
+    lists = p.filter(F.col("dtype").isin(K.LAYERGROUP, K.MAP)).select("dp_id", "identifier", "root_published", head.alias("head"))
+    out = lower.unionByName(nested_groups(edges, lists, lower)).filter("root_published").select("identifier", "doc")
     return out.orderBy("identifier")
 

@@ -125,8 +125,11 @@ def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: Da
     named = products.select(F.col("dp_id").alias("root_id"), F.col("identifier").alias("name"))
     leaves = layer_leaves(products, edges)
     hits = items.join(named, "name").join(leaves, "root_id")
-    exact = ((F.col("req_op") * F.col("num")).cast("decimal(38,0)")
-             / F.col("den").cast("decimal(38,0)"))
+    shown, den = (F.col("req_op") * F.col("num")).cast("decimal(38,0)"), F.col("den")
+    whole = F.floor(shown / den).cast("long")  # the quotient is rounded, so whole numbers decide
+    whole = whole - F.when(whole * den > shown, 1).otherwise(0)
+    twice = 2 * (shown - whole * den)
+    opacity = whole + F.when((twice > den) | ((twice == den) & (whole % 2 == 1)), 1).otherwise(0)
     w = Window.partitionBy("req_id").orderBy("k", "path", "leaf_id")
     return hits.select("req_id", F.row_number().over(w).alias("pos"), "leaf",
-                       F.bround(exact, 0).cast("int").alias("opacity"))
+                       opacity.cast("int").alias("opacity"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from geoledger.functions.text import json_text_valid, opacity_255, strict_json
+from geoledger.functions.text import opacity_255, strict_json
 from geoledger.plans import access as A
 from geoledger.plans import catalog as K
 from geoledger.session import ship_with_tasks
@@ -183,22 +183,35 @@ def map_themes(products: DataFrame, edges: DataFrame, principals: DataFrame,
     return default.unionByName(themes)
 
 
+def _parsed(text: str | None):
+    """The JSON value of ``text``, or None.  Of a repeated key the last value counts; ``NaN`` and the like are no JSON."""
+    def refuse(name: str):
+        raise ValueError(name)
+
+    try:
+        return None if text is None else json.loads(text, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _written(value) -> str:
+    """JSON text of ``value``; half of a surrogate pair, which UTF-8 cannot hold, is escaped."""
+    text = json.dumps(value, ensure_ascii=False)
+    return json.dumps(value) if any("\ud800" <= c <= "\udfff" for c in text) else text
+
+
 @pandas_udf(T.StringType())
 def _merge_json_object(text: pd.Series, ident: pd.Series, title: pd.Series, map_name: pd.Series,
                        server: pd.Series) -> pd.Series:
-    """Shallow-merge fixed keys into stored JSON objects; repeated stored keys keep the last value."""
-    out = []
-    for t, i, ti, mp, sv in zip(text, ident, title, map_name, server):
-        try:
-            obj = json.loads(t) if t is not None else None
-        except ValueError:
-            obj = None
-        if not isinstance(obj, dict):
-            out.append(None)
-            continue
-        obj.update({"id": i, "title": ti, "map": mp, "cccServer": sv})
-        out.append(json.dumps(obj, ensure_ascii=False))
-    return pd.Series(out, dtype=object)
+    """Overwrite fixed keys of stored JSON objects."""
+    fixed = [{"id": i, "title": t, "map": m, "cccServer": s} for i, t, m, s in zip(ident, title, map_name, server)]
+    return pd.Series([_written(own | new) if isinstance(own := _parsed(t), dict) else None for t, new in zip(text, fixed)], dtype=object)
+
+
+@pandas_udf(T.ArrayType(T.StringType()))
+def _json_elements(text: pd.Series) -> pd.Series:
+    """The elements of stored JSON arrays as JSON texts, NULL for anything else."""
+    return pd.Series([[_written(x) for x in own] if isinstance(own := _parsed(t), list) else None for t in text], dtype=object)
 
 
 def _integrations_on_live_maps(dependencies: DataFrame, products: DataFrame) -> DataFrame:
@@ -231,8 +244,6 @@ def client_integration_rejects(dependencies: DataFrame, products: DataFrame) ->
 
 def locator_filters(dependencies: DataFrame, products: DataFrame) -> DataFrame:
     """One row per element of each live integration's locator array, as JSON text."""
-    d = _integrations_on_live_maps(dependencies, products)
-    elements = F.when(json_text_valid(F.col("locator_layers"), "array"),
-                      F.try_variant_get(strict_json(F.col("locator_layers")), "$", "array<variant>"))
-    return d.select("dep_id", F.posexplode(elements).alias("pos", "element")).select(
-        "dep_id", F.col("pos").cast("int").alias("pos"), F.coalesce(F.to_json("element"), F.lit("null")).alias("filter"))
+    ship_with_tasks(sys.modules[__name__])
+    d = _integrations_on_live_maps(dependencies, products).withColumn("elements", _json_elements("locator_layers"))
+    return d.select("dep_id", F.posexplode("elements").alias("pos", "filter")).withColumn("pos", F.col("pos").cast("int"))

@@ -8,8 +8,11 @@ their own; nothing is gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from geoledger.sources.sinks import write_partitioned
 
 # Placeholder values per environment.  These are example values of this
 # library's own; a deployment passes its own mapping.
@@ -49,13 +52,12 @@ def document_sections(sections: list[DataFrame]) -> DataFrame:
 
 def write_sections(docs: DataFrame, path: str, extra_partitions=()) -> None:
     """Write sections as JSON lines below ``path/<partitions>/service=/section=``."""
-    parts = [*extra_partitions, "service", "section"]
-    (docs.repartition(*parts).sortWithinPartitions(*parts, "key")
-     .write.mode("overwrite").partitionBy(*parts).json(path))
+    write_partitioned(docs, path, [*extra_partitions, "service", "section"], "key", form="json")
 
 
-def read_sections(spark, path: str) -> DataFrame:
-    return spark.read.json(path)
+def read_sections(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Sections as :func:`write_sections` wrote them; ``schema`` is that of the documents."""
+    return spark.read.schema(schema).json(path)
 
 
 def _json_string_body(v: Column) -> Column:

@@ -32,7 +32,7 @@ JOIN products p ON p.dp_id = u.l.dsv_id AND p.dtype = 'datasetview'
 WHERE d.dtype = 'featureinfo' AND u.l.relation_type = '2_data' AND p.db_service_url IS NOT NULL
 GROUP BY d.dep_id HAVING count(DISTINCT p.db_service_url) > 1
 UNION
-SELECT 'dangling_child', e.parent_id || '>' || e.child_id
+SELECT 'dangling_child', e.parent_id || '>' || coalesce(e.child_id, '')
 FROM product_edges e LEFT JOIN products p ON p.dp_id = e.child_id
 WHERE p.dp_id IS NULL OR (p.dtype = 'datasetview' AND p.dp_id NOT IN (SELECT dp_id FROM complete))
 """
