@@ -6,6 +6,7 @@ import bisect
 import json
 import sys
 import zlib
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -138,14 +139,14 @@ class ChunkTokens:
 
     def _learn(self, new: list[str]) -> None:
         # Below U+0250 there are no combining marks, and lower case does not depend on neighbours.
-        plain = np.fromiter(((c.isascii() or max(c) < "\u0250") and "<|" not in c for c in new), bool, len(new))
-        found = self.words.findall(" ".join(c for c, own in zip(new, plain.tolist(), strict=True) if own).lower() + " ")
-        blank = np.fromiter((w == " " for w in found), bool, len(found))
+        plain = np.array([(c.isascii() or max(c) < "\u0250") and "<|" not in c for c in new], bool)
+        found = self.words.findall(" ".join(compress(new, plain.tolist())).lower() + " ")
+        blank = np.array([w == " " for w in found], bool)
         words = " ".join([w for w in found if w != " "]).encode().split()
         flat, word_sizes = merge_words(words, self.vocabulary)
         bounds = np.r_[0, np.r_[0, np.cumsum(word_sizes)][np.cumsum(~blank)[blank]]][:np.count_nonzero(plain) + 1]
         rest = [np.array(x.ids, np.uint32) for x in
-                self.tokenizer.encode_batch_fast([c for c, own in zip(new, plain.tolist(), strict=True) if not own], add_special_tokens=False)]
+                self.tokenizer.encode_batch_fast(list(compress(new, (~plain).tolist())), add_special_tokens=False)]
         sizes = np.zeros(len(new), np.int64)
         sizes[plain], sizes[~plain] = np.diff(bounds), np.fromiter(map(len, rest), np.int64, len(rest))
         starts = np.zeros(len(new), np.int64)
@@ -186,7 +187,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, e
         if "tokens" not in kept.value:
             kept.value["tokens"] = ChunkTokens(kept.value["content"])
         tokens = kept.value["tokens"]
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", most_bytes=4_000_000):  # the more texts, the fewer look-ups for each
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(pc.fill_null(batch.column("text"), "")), strict=True):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

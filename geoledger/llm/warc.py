@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import sys
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,8 @@ def unchunked(body: bytes) -> bytes:
         at = end + 4 + size
 
 
-def records(page_id: int, url: str | None, payload: bytes, first_id: int, segment: int) -> list[bytes]:
-    """The WARC records of one page, each without the empty lines that end it."""
+def records(page_id: int, url: str | None, payload: bytes, first_id: int, segment: int, date: str) -> list[bytes]:
+    """The WARC records of one page, captured at ``date``, each without the empty lines that end it."""
     revisit = first_id != page_id
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     block = http + (b"Content-Length: %d\r\n\r\n" % len(payload) if revisit else b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload))
@@ -60,6 +61,7 @@ def records(page_id: int, url: str | None, payload: bytes, first_id: int, segmen
     for number, part in enumerate(blocks, 1):
         head = {"WARC-Type": "continuation" if number > 1 else "revisit" if revisit else "response",
                 "WARC-Record-ID": own if number == 1 else f"<urn:page:{page_id}:{number}>",
+                "WARC-Date": date,
                 "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else None,
                 "WARC-Payload-Digest": f"sha1:{digest(payload)}" if number == 1 else None}
         if revisit:
@@ -73,13 +75,14 @@ def records(page_id: int, url: str | None, payload: bytes, first_id: int, segmen
     return found
 
 
-def write_archive(pages: DataFrame, folder: str, least_revisit: int = 0, segment: int = 32_768) -> None:
+def write_archive(pages: DataFrame, folder: str, least_revisit: int = 0, segment: int = 32_768, captured: datetime | None = None) -> None:
     """Write a record per page below ``folder``; long ones continue in further records of ``segment`` bytes.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the smallest
     ``page_id`` is stored as a response and the others as revisits that refer to it.
-    Null ``html`` is an empty payload.  ``page_id`` identifies a page.
+    Null ``html`` is an empty payload.  ``page_id`` identifies a page.  ``captured`` is the records' date, now unless given.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     for module in (sys.modules[__name__], arrow):
         ship_with_tasks(module)
     html = F.coalesce("html", F.lit("")).cast("binary")
@@ -89,7 +92,7 @@ def write_archive(pages: DataFrame, folder: str, least_revisit: int = 0, segment
 
     def write(batches):
         for batch in arrow.bounded(batches, "html"):
-            found = [r for row in zip(*(c.to_pylist() for c in batch.columns), strict=True) for r in records(row[0], row[1], row[2], row[3], segment)]
+            found = [r for row in zip(*(c.to_pylist() for c in batch.columns), strict=True) for r in records(row[0], row[1], row[2], row[3], segment, date)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["record"])
 
     (keyed.join(firsts, "content").select("page_id", "url", "html", first.alias("first_id")).mapInArrow(write, "record binary")
@@ -129,7 +132,7 @@ def _reassembled(segments: list[bytes], payloads: bool) -> tuple:
 def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Read the records below ``folder``, one row per record with its continuations.
 
-    Continuations are grouped by the record that they continue, put in order of their
+    Continuations are grouped by their ``WARC-Segment-Origin-ID``, with the record of that id first, put in order of their
     segment numbers and checked against the total length; then chunked framing is
     decoded.  Only segmented records are shuffled.  ``intact`` is false if a segment is missing or the payload
     does not match its digest.  Revisits have the length and digest of the payload they refer to and no ``payload``.
@@ -154,7 +157,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     head = F.substring_index("value", "\r\n\r\n", 1)
     read = spark.read.option("lineSep", VERSION).text(folder).filter("value <> ''")
     segmented = F.contains(head, F.lit("\r\nWARC-Segment-Number: "))
-    origin = F.regexp_extract(head, "<urn:page:(-?[0-9]+)", 1)
+    continued, own = (F.nullif(F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}: *([^\r\n]+)", 1), F.lit("")) for name in ("WARC-Segment-Origin-ID", "WARC-Record-ID"))
+    origin = F.coalesce(continued, own)
     whole = read.filter(~segmented).select(F.col("value").cast("binary").alias("record")).mapInArrow(single, RECORD)
     parts = (read.filter(segmented).groupBy(origin.alias("origin")).agg(F.collect_list(F.col("value").cast("binary")).alias("records"))
              .select("records").mapInArrow(joined, RECORD))

@@ -202,7 +202,7 @@ def test_archives_round_trip(spark):
 
 
 def test_a_missing_segment_is_reported():
-    parts = warc.records(1, "u", b"x" * 5000, 1, 1000)
+    parts = warc.records(1, "u", b"x" * 5000, 1, 1000, "2026-01-02T03:04:05Z")
     assert warc._reassembled(parts[::-1], True)[6:] == (True, b"x" * 5000)
     assert not warc._reassembled(parts[:-1], True)[6]
 
@@ -277,3 +277,18 @@ def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 103), (103, 101), (101, 100), (7, 7), (200, 300), (200, 301), (150, 301)]
     rows = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert rows == {**{i: 0 for i in range(1, 41)}, 101: 100, 103: 100, 200: 150, 300: 150, 301: 150}
+
+
+def test_segments_are_grouped_by_their_origin(spark):
+    """Archives of other writers name records as they like; here the ids say nothing about the pages."""
+    payloads = {i: bytes([97 + i]) * (3000 + i) for i in range(4)}
+    found = []
+    for i, payload in payloads.items():
+        for k, record in enumerate(warc.records(i, f"http://example.invalid/{i}", payload, i, 1000, "2026-01-02T03:04:05Z")):
+            text = record.decode().replace(f"<urn:page:{i}>", f"<urn:uuid:origin-{i}>")
+            found.append((text.replace(f"<urn:page:{i}:{k + 1}>", f"<urn:uuid:{9 - k}-{i}>"),))
+    folder = job_folder(spark, "foreign-archive")
+    spark.createDataFrame(found[::-1], "record string").repartition(3).write.option("lineSep", "\r\n\r\n").text(folder)
+    rows = warc.read_archive(spark, folder).collect()
+    assert {(r["url"], bytes(r["payload"]), r["intact"]) for r in rows} == {(f"http://example.invalid/{i}", p, True) for i, p in payloads.items()}
+    assert all("WARC-Date: 2026-01-02T03:04:05Z" in text for text, in found)
