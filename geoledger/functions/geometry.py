@@ -399,3 +399,50 @@ def polygons_within(a: Column, b: Column, distance: float) -> Column:
 
     touching = F.exists(F.transform(F.array(near(b["parts"])), lambda eb: F.exists(near(a["parts"]), lambda e: F.exists(eb, lambda f: close(e, f)))), lambda x: x)
     return touching | holds_part(a, b) | holds_part(b, a)
+
+
+# --------------------------------------------------------------------------- common borders
+
+
+def _directed(e: Column) -> Column:
+    """An edge as its start, unit direction and length."""
+    length = F.hypot(e["x2"] - e["x1"], e["y2"] - e["y1"])
+    return F.struct(e["x1"].alias("x"), e["y1"].alias("y"), ((e["x2"] - e["x1"]) / length).alias("ux"), ((e["y2"] - e["y1"]) / length).alias("uy"), length.alias("length"))
+
+
+def _span(start: Column, slope: Column, low: Column, high: Column) -> tuple[Column, Column]:
+    """The interval of ``s`` for which ``start + s * slope`` lies between ``low`` and ``high``; empty if its end comes first."""
+    level, inside = F.abs(slope) < 1e-12, (start >= low) & (start <= high)
+    infinite = F.lit(float("inf"))
+    first, last = (low - start) / slope, (high - start) / slope
+    return (F.when(level, F.when(inside, -infinite).otherwise(infinite)).otherwise(F.least(first, last)),
+            F.when(level, F.when(inside, infinite).otherwise(-infinite)).otherwise(F.greatest(first, last)))
+
+
+def common_border(a: Column, b: Column, distance: float) -> Column:
+    """Length of those stretches of ``a``'s boundary that lie within ``distance`` of ``b``'s boundary.
+
+    Each edge of ``b`` covers an interval of an edge of ``a``; intervals that overlap count once.  So vertices on a
+    straight border, ring starts and orientation change nothing.  Holes and all parts belong to a boundary.
+    """
+    ox, oy = F.greatest(a["xmin"], b["xmin"]), F.greatest(a["ymin"], b["ymin"])
+    right, top = F.least(a["xmax"], b["xmax"]) - ox + distance, F.least(a["ymax"], b["ymax"]) - oy + distance
+
+    def near(parts: Column) -> Column:
+        return F.transform(F.filter(edges(parts, ox, oy), lambda e: (
+            (F.greatest(e["x1"], e["x2"]) >= -distance) & (F.least(e["x1"], e["x2"]) <= right) & (F.greatest(e["y1"], e["y2"]) >= -distance)
+            & (F.least(e["y1"], e["y2"]) <= top) & ((e["x1"] != e["x2"]) | (e["y1"] != e["y2"])))), _directed)
+
+    def covered_by(e: Column, f: Column) -> Column:
+        gap_x, gap_y = e["x"] - f["x"], e["y"] - f["y"]
+        along = _span(gap_x * f["ux"] + gap_y * f["uy"], e["ux"] * f["ux"] + e["uy"] * f["uy"], F.lit(-distance), f["length"] + distance)
+        aside = _span(gap_y * f["ux"] - gap_x * f["uy"], e["uy"] * f["ux"] - e["ux"] * f["uy"], F.lit(-distance), F.lit(distance))
+        return F.struct(F.greatest(F.lit(0.0), along[0], aside[0]).alias("low"), F.least(e["length"], along[1], aside[1]).alias("high"))
+
+    def covered(e: Column, others: Column) -> Column:
+        intervals = F.array_sort(F.filter(F.transform(others, lambda f: covered_by(e, f)), lambda i: i["high"] > i["low"]))
+        return F.aggregate(intervals, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("end")), lambda s, i: F.struct(
+            (s["sum"] + F.greatest(F.lit(0.0), i["high"] - F.greatest(i["low"], s["end"]))).alias("sum"), F.greatest(s["end"], i["high"]).alias("end")), lambda s: s["sum"])
+
+    return F.aggregate(F.transform(F.array(near(b["parts"])), lambda others: F.aggregate(near(a["parts"]), F.lit(0.0), lambda total, e: total + covered(e, others))),
+                       F.lit(0.0), lambda total, x: total + x)

@@ -17,7 +17,9 @@ from geoledger.plans import datasets as DS
 from geoledger.plans import downloads as DL
 from geoledger.plans import features as FI
 from geoledger.plans import history as H
+from geoledger.plans import impact as IM
 from geoledger.plans import land_use as LU
+from geoledger.plans import parcel_answers as PA
 from geoledger.plans import products as P
 from geoledger.plans import services as S
 from geoledger.plans import edits as ED
@@ -595,3 +597,29 @@ def address_building_check(spark: SparkSession, base: str) -> DataFrame:
     """Buildings without an address, and addresses off any building, without a position or given twice."""
     t = _t(spark, base)
     return LU.address_building_check(t.addresses, t.land_cover)
+
+
+def table_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Everything that depends on each database table, and how many users that concerns."""
+    t = _t(spark, base)
+    return IM.table_change_impact(t.products, t.product_edges, t.dependencies, t.principals)
+
+
+def parcel_info_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the parcel service's full answer for every parcel, and return the table."""
+    t = _t(spark, base)
+    answers = PA.parcel_answers(t.parcels, t.municipalities, t.registry_districts, t.land_cover, t.addresses, t.place_names)
+    out = job_folder(spark, "parcel-answers")
+    PA.write_parcel_answers(answers, out)
+    return spark.read.schema(answers.schema).parquet(out)
+
+
+def cadastre_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping parcels, rights without land, differing areas and parcels that lookups lose."""
+    t = _t(spark, base)
+    return PA.cadastre_audit(t.parcels, t.municipalities, t.registry_districts)
+
+
+def parcel_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """Who lives next door: the neighbours of every land parcel and their common border."""
+    return PA.parcel_neighbours(_t(spark, base).parcels)
