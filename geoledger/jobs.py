@@ -446,8 +446,8 @@ def address_edits_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Load the address table, merge the log's edits into the buckets they touch, read it back."""
     t = _t(spark, base)
     table = f"{job_folder(spark, 'addresses')}/table"
-    ED.write_address_table(t.addresses, t.request_log, table)
-    ED.merge_address_edits(t.addresses, t.request_log, table)
+    ED.write_address_table(t.addresses, table)
+    ED.merge_address_edits(t.request_log, table)
     return ED.read_address_table(spark, table)
 
 

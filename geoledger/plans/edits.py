@@ -9,15 +9,19 @@ million times still aggregates in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from geoledger.functions.text import strict_json
+from geoledger.session import stored
+from geoledger.sources.sinks import write_partitioned
 
 ADDRESS_COLUMNS = ("addr_id", "strassenname", "hausnummer", "plz", "ortschaft", "lage_x", "lage_y")
 EDITABLE = ("strassenname", "hausnummer")
 OPS = ("create", "update", "delete")
-MERGE_BUCKETS = 64
+REJECTS = "req_id long, ts timestamp, payload string"
+EDITS = "req_id long, ts timestamp, action string, status int, payload string, bucket int"
 
 
 def _parsed(request_log: DataFrame) -> DataFrame:
@@ -78,55 +82,60 @@ def address_snapshot(addresses: DataFrame, request_log: DataFrame) -> DataFrame:
     return j.filter(present).select("addr_id", *out)
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("addr_id"), F.lit(MERGE_BUCKETS)).alias("bucket")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("addr_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _successful_edits(request_log: DataFrame) -> DataFrame:
-    return request_log.filter((F.col("action") == "edit") & (F.col("status") == 200)).select("req_id", "ts", "action", "status", "payload")
+def write_address_table(addresses: DataFrame, table_dir: str, rows_per_bucket: int = 50_000, least_buckets: int = 64) -> None:
+    """Write the address table (one row per addr_id) with no edits applied yet.
 
+    The rows lie in hash buckets of ``addr_id``, about ``rows_per_bucket`` in each.  Beside ``table_dir``, ``_base`` keeps them as they are
+    here, ``_edits`` is for the edits that merges apply, and ``_layout`` has the number of buckets.
+    """
+    spark, rows = addresses.sparkSession, addresses.select(*ADDRESS_COLUMNS).dropDuplicates(["addr_id"])
+    buckets = max(least_buckets, rows.count() // rows_per_bucket)
+    for name, schema in (("edits", EDITS), ("rejects", REJECTS)):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table_dir}_{name}")
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{table_dir}_layout")
+    write_partitioned(rows.select("*", _bucket(buckets)), f"{table_dir}_base", "bucket", "addr_id")
+    spark.read.schema(_stored_schema(rows)).parquet(f"{table_dir}_base").repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
-def write_address_table(addresses: DataFrame, request_log: DataFrame, table_dir: str) -> None:
-    """Write the address table (one row per addr_id) in hash buckets of ``addr_id``, with no edits applied yet.
 
-    ``request_log`` gives the columns of ``<table_dir>_edits``, where merges keep the edits that they applied.
-    """
-    (addresses.select(*ADDRESS_COLUMNS).dropDuplicates(["addr_id"]).select("*", _bucket())
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir))
-    _successful_edits(request_log).limit(0).write.mode("overwrite").parquet(f"{table_dir}_edits")
+def _stored_schema(addresses: DataFrame) -> StructType:
+    return StructType([*(addresses.schema[c] for c in ADDRESS_COLUMNS), StructField("bucket", IntegerType())])
 
 
-def read_address_table(spark, table_dir: str) -> DataFrame:
+def read_address_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The address table written by :func:`write_address_table` and :func:`merge_address_edits`."""
     return spark.read.parquet(table_dir).filter(F.col("addr_id").isNotNull()).select(*ADDRESS_COLUMNS)
 
 
-def merge_address_edits(addresses: DataFrame, request_log: DataFrame, table_dir: str) -> None:
-    """Merge the log's edits into an address table stored in hash buckets of ``addr_id``.
+def merge_address_edits(request_log: DataFrame, table_dir: str) -> None:
+    """Merge the log's edits into the address table at ``table_dir``.
 
-    ``addresses`` is the table without any edits.  Edits are kept in
-    ``<table_dir>_edits``, and an edited bucket is made from all of them in order of time.  So several
-    batches, in any order, give the same table as one batch with all their edits.
-
-    Only the buckets holding an edited address are rewritten (dynamic
-    partition overwrite), so untouched buckets stay as they are.  Each
-    rewritten bucket carries one marker row with a NULL id, which readers skip.  Running the
-    same batch again rewrites the same buckets with the same rows, which makes
-    a restart after a half-applied batch safe.  Unparseable edits are written
-    to ``<table_dir>_rejects``.
+    Only buckets with an edited address are read and rewritten (dynamic partition overwrite); all other files stay as they are.  Applied
+    edits are kept in the same buckets, and an edited bucket is made from its original rows and all its edits in order of time.  So several
+    batches, in any order, give the same table as one batch with all their edits, and a batch that
+    was cut short can run again.  Each rewritten bucket carries one marker row with a NULL id, which readers skip.
+    Edits that cannot be applied are added to ``<table_dir>_rejects``.
     """
-    spark, kept = addresses.sparkSession, f"{table_dir}_edits"
-    new = _successful_edits(request_log).join(spark.read.parquet(kept).select("req_id"), "req_id", "left_anti")
-    new.dropDuplicates(["req_id"]).write.mode("append").parquet(kept)
-    edits = spark.read.parquet(kept)
-    bucket = _bucket()
-    touched = address_edits(request_log).select(bucket).distinct()
-    snap = address_snapshot(addresses, edits).select("*", bucket)
-    # One marker row (NULL id) per touched bucket, so that a bucket whose every address was
-    # deleted is still written, and thereby emptied, by the dynamic partition overwrite.
-    markers = touched.select(*(F.lit(None).cast(snap.schema[c].dataType).alias(c) for c in ADDRESS_COLUMNS),
-                             "bucket")
-    changed = snap.join(touched, "bucket", "left_semi").unionByName(markers)
-    (changed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-    edit_rejects(edits).write.mode("overwrite").parquet(f"{table_dir}_rejects")
+    spark = request_log.sparkSession
+    buckets = spark.read.parquet(f"{table_dir}_layout").first()["buckets"]
+    base = spark.read.parquet(f"{table_dir}_base")
+    edits = stored(_parsed(request_log).filter("ok").select("req_id", "ts", F.lit("edit").alias("action"), F.lit(200).alias("status"), "payload", _bucket(buckets)),
+                   "new-edits")
+    # At most one number for each bucket; as literals they let Spark skip the other buckets' files.
+    touched = [r["bucket"] for r in edits.select("bucket").distinct().collect()]
+    earlier = spark.read.schema(EDITS).parquet(f"{table_dir}_edits").filter(F.col("bucket").isin(touched))
+    every = stored(edits.join(earlier.select("req_id"), "req_id", "left_anti").select(*edits.columns).unionByName(earlier), "bucket-edits")
+    known = spark.read.schema(REJECTS).parquet(f"{table_dir}_rejects")
+    edit_rejects(request_log).join(known, "req_id", "left_anti").write.mode("append").parquet(f"{table_dir}_rejects")
+    if not touched:
+        return
+    changed = address_snapshot(base.filter(F.col("bucket").isin(touched)), every.drop("bucket")).select("*", _bucket(buckets))
+    # A bucket whose every address was deleted is still written, and thereby emptied.
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+        *(F.lit(None).cast(changed.schema[c].dataType).alias(c) for c in ADDRESS_COLUMNS), "bucket")
+    for rows, place in ((every, f"{table_dir}_edits"), (changed.unionByName(markers), table_dir)):
+        (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(place))
+

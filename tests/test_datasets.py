@@ -121,8 +121,27 @@ def test_address_edits_add_up_over_batches(spark, tmp_path):
     want = {(1, "First", "9"), (3, "Old", "1"), (4, "New", None)}
     for name, batches in {"one": ["true"], "two": ["req_id < 2", "req_id >= 2"], "late": ["req_id >= 2", "req_id < 2", "req_id < 2"]}.items():
         place = str(tmp_path / name)
-        edits.write_address_table(addresses, log, place)
+        edits.write_address_table(addresses, place)
         for batch in batches:
-            edits.merge_address_edits(addresses, log.filter(batch), place)
+            edits.merge_address_edits(log.filter(batch), place)
         rows = edits.read_address_table(spark, place).select("addr_id", "strassenname", "hausnummer").collect()
         assert len(rows) == 3 and {tuple(r) for r in rows} == want
+
+
+def test_one_address_edit_leaves_all_other_files_untouched(spark, tmp_path):
+    addresses = table(spark, "addresses", [{"addr_id": i, "strassenname": "Old", "hausnummer": str(i)} for i in range(500)])
+    log = table(spark, "request_log", [{"req_id": 1, "ts": datetime.datetime(2024, 1, 1), "action": "edit", "status": 200,
+                                        "payload": '{"op": "update", "id": 7, "attrs": {"strassenname": "New"}}'}])
+    place = tmp_path / "addresses"
+    edits.write_address_table(addresses, str(place))
+
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in place.rglob("*.parquet")}
+
+    before = files()
+    edits.merge_address_edits(log, str(place))
+    after = files()
+    replaced = {f.split("bucket=")[1].split("/")[0] for f in before.items() ^ after.items() for f in [f[0]]}
+    assert len(replaced) == 1 and len(before) > 60
+    rows = edits.read_address_table(spark, str(place)).collect()
+    assert len(rows) == 500 and [r["addr_id"] for r in rows if r["strassenname"] == "New"] == [7]

@@ -186,10 +186,10 @@ def test_address_merge_empties_a_bucket_whose_addresses_are_all_deleted(spark, t
         "req_id long, ts string, action string, payload string, status int").selectExpr(
         "req_id", "cast(ts as timestamp) as ts", "action", "payload", "status")
     table = str(tmp_path / "addresses")
-    ED.write_address_table(addresses, log, table)
-    ED.merge_address_edits(addresses, log, table)
+    ED.write_address_table(addresses, table)
+    ED.merge_address_edits(log, table)
     got = [(r["addr_id"], r["strassenname"]) for r in ED.read_address_table(spark, table).collect()]
     assert got == [(3, "Neu")]
-    ED.merge_address_edits(addresses, log, table)
+    ED.merge_address_edits(log, table)
     assert [(r["addr_id"], r["strassenname"]) for r in ED.read_address_table(spark, table).collect()] == got
     assert [r["req_id"] for r in spark.read.parquet(table + "_rejects").collect()] == [13]
