@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from geoledger.plans import cadastre as C
 from geoledger.plans import catalog as K
 from geoledger.plans import viewer as V
+from geoledger.session import stored
 from geoledger.sources.sinks import write_partitioned
 
 PARCEL_FACET = "parcel"
 ADDRESS_FACET = "address"
 RESULT_LIMIT = 25
-MAX_DEFAULT_FACETS = 10000
 
 
 def tokens(text: Column) -> Column:
@@ -50,49 +50,47 @@ def write_search_index(index: DataFrame, path: str) -> None:
     write_partitioned(index, path, "facet", "token")
 
 
+def search_questions(request_log: DataFrame, facets: DataFrame) -> DataFrame:
+    """What each logged search asks: ``req_id``, its ``terms``, the ``chosen`` facets (none: the default ones) and a key of both.
+
+    A token equal (case-insensitively) to a facet's filter word chooses that facet and is no term.  ``facets`` is :func:`~geoledger.plans.viewer.search_facets`.
+    """
+    words = facets.filter(F.col("filter_word").isNotNull()).select(F.lower("filter_word").alias("token"), F.col("name").alias("facet")).distinct()
+    asked = (request_log.filter(F.col("action") == "search").select("req_id", "payload").dropDuplicates(["req_id"])
+             .select("req_id", F.array_distinct(tokens(F.col("payload"))).alias("tokens")))
+    chosen = (asked.select("req_id", F.explode("tokens").alias("token")).join(words, "token")
+              .groupBy("req_id").agg(F.collect_set("token").alias("removed"), F.sort_array(F.collect_set("facet")).alias("chosen")))
+    none = F.array().cast("array<string>")
+    questions = asked.join(chosen, "req_id", "left").select(
+        "req_id", F.array_sort(F.array_except("tokens", F.coalesce("removed", none))).alias("terms"), F.coalesce("chosen", none).alias("chosen"))
+    return questions.filter(F.size("terms") > 0).withColumn("question", F.sha2(F.to_json(F.struct("terms", "chosen")), 256))
+
+
+def question_hits(questions: DataFrame, index: DataFrame, facets: DataFrame) -> DataFrame:
+    """(question, facet, doc_key) of every document that has all terms of a question, in the facets that it asks for."""
+    need = (questions.dropDuplicates(["question"])
+            .select("question", "chosen", F.size("terms").alias("need"), F.explode("terms").alias("token")))
+    default = facets.filter("is_default").select(F.col("name").alias("facet"), F.lit(True).alias("by_default")).distinct()
+    postings = index.join(default, "facet", "left")
+    wanted = F.when(F.size("chosen") > 0, F.array_contains("chosen", F.col("facet"))).otherwise(
+        F.col("by_default").isNotNull() | F.col("facet").isin(PARCEL_FACET, ADDRESS_FACET))
+    return (need.join(postings, "token").filter(wanted).groupBy("question", "need", "facet", "doc_key").agg(F.count(F.lit(1)).alias("have"))
+            .filter(F.col("have") == F.col("need")).select("question", "facet", "doc_key"))
+
+
 def faceted_search(request_log: DataFrame, products: DataFrame, parcels: DataFrame,
                    addresses: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
     """Answer every logged search at once: all-terms match, facet by filter word or defaults.
 
-    A query token equal (case-insensitively) to a facet's filter word selects
-    that facet and is removed; otherwise the default facets plus parcels and
-    addresses are searched.  A document hits when it has every remaining
-    token.  The first ``limit`` hits per query (by facet, then key) are
+    Searches that ask the same are answered once.  The first ``limit`` hits per search (by facet, then key) are
     returned with the number of hits of their facet.
     """
-    index = search_index(products, parcels, addresses)
     facets = V.search_facets(products)
-    words = (facets.filter(F.col("filter_word").isNotNull())
-             .select(F.lower("filter_word").alias("word"), F.col("name").alias("facet")).distinct())
-    # The default facets are catalog metadata (one per searchable view at most); they are
-    # read once to build the plan, with a bound check, instead of being joined to every query.
-    default_rows = (facets.filter("is_default").select("name").distinct()
-                    .limit(MAX_DEFAULT_FACETS + 1).collect())
-    if len(default_rows) > MAX_DEFAULT_FACETS:
-        raise ValueError(f"more than {MAX_DEFAULT_FACETS} default search facets")
-    default_names = sorted({r["name"] for r in default_rows if r["name"] is not None}
-                           | {PARCEL_FACET, ADDRESS_FACET})
-    q = (request_log.filter(F.col("action") == "search").select("req_id", "payload")
-         .dropDuplicates(["req_id"]).select("req_id", F.array_distinct(tokens(F.col("payload"))).alias("qt")))
-    qt = q.select("req_id", F.explode("qt").alias("token"))
-    chosen = (qt.join(words, qt.token == words.word).select("req_id", "facet", "word").distinct())
-    selected = chosen.select("req_id", "facet").distinct()
-    removed = chosen.groupBy("req_id").agg(F.collect_set("word").alias("removed"))
-    q2 = (q.join(removed, "req_id", "left")
-          .select("req_id", F.array_except("qt", F.coalesce("removed", F.array().cast("array<string>")))
-                  .alias("terms")))
-    q2 = q2.filter(F.size("terms") > 0)
-    by_default = q2.join(selected, "req_id", "left_anti").select(
-        "req_id", "terms", F.explode(F.array(*(F.lit(n) for n in default_names))).alias("facet"))
-    targets = q2.join(selected, "req_id").unionByName(by_default)
-    need = targets.select("req_id", "facet", F.size("terms").alias("need"),
-                          F.explode("terms").alias("token"))
-    hits = (need.join(index, ["facet", "token"])
-            .groupBy("req_id", "facet", "doc_key", "need").agg(F.count("*").alias("have"))
-            .filter(F.col("have") == F.col("need")).select("req_id", "facet", "doc_key"))
-    # Counts per facet aggregate partially before their shuffle, and the rank filter sits right on
-    # row_number, so Spark limits each query's hits to ``limit`` before sorting them in one task.
-    counts = hits.groupBy("req_id", "facet").agg(F.count("*").alias("hit_count"))
-    wr = Window.partitionBy("req_id").orderBy("facet", "doc_key")
-    top = hits.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= limit)
-    return top.join(counts, ["req_id", "facet"]).select("req_id", "rank", "facet", "doc_key", "hit_count")
+    questions = stored(search_questions(request_log, facets), "search-questions")
+    hits = stored(question_hits(questions, search_index(products, parcels, addresses), facets), "search-hits")
+    # The rank filter sits right on row_number, so Spark limits each question's hits before sorting them in one task.
+    counts = hits.groupBy("question", "facet").agg(F.count(F.lit(1)).alias("hit_count"))
+    order = Window.partitionBy("question").orderBy("facet", "doc_key")
+    top = hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
+    return (questions.select("req_id", "question").join(top.join(counts, ["question", "facet"]), "question")
+            .select("req_id", "rank", "facet", "doc_key", "hit_count"))
