@@ -119,7 +119,7 @@ def bucket_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def _profiles(batches):
-    for batch in arrow.bounded(batches, "text"):
+    for batch in arrow.bounded(batches, "text", most_bytes=1_000_000):
         sets = shingles.shingle_sets([t or "" for t in batch.column("text").to_pylist()])
         ids = batch.column("doc_id")
         keys = [s[:min(KEYS, len(s) - -(-PERCENT * len(s) // 100) + 1)].view(np.int64) if len(s) else s.view(np.int64) for s in sets]
@@ -149,7 +149,7 @@ def _link_buckets(batches):
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
 
-    for batch in arrow.bounded(batches, "text"):
+    for batch in arrow.bounded(batches, "text", most_bytes=1_000_000):
         sets = shingles.shingle_sets([t or "" for t in batch.column("text").to_pylist()])
         for key, doc_id, own in zip(zip(batch.column("bucket").to_pylist(), batch.column("blocks").to_pylist(), strict=True), batch.column("doc_id").to_pylist(), sets, strict=True):
             if key != current:

@@ -91,17 +91,16 @@ def _whitened(covariances: DataFrame, measures: list[str], floors: list[float])
     return df.withColumn("whiten", F.array(*(f"w_{i}_{j}" for i in range(n) for j in range(i + 1))))
 
 
-def robust_distances(vectors: DataFrame, measures: dict[str, float], keys: list[str], steps: int = 3) -> DataFrame:
-    """Add ``distance``: how far a row lies from the bulk of its group, as a squared Mahalanobis distance.
+def robust_estimates(vectors: DataFrame, measures: dict[str, float], keys: list[str], steps: int = 3) -> DataFrame:
+    """Centre and covariance of the bulk of every group of ``keys``, as minimum-covariance-determinant estimates.
 
-    Centre and covariance are minimum-covariance-determinant estimates.  The
-    first ones come from medians and absolute deviations.  Then, ``steps`` times,
+    The first ones come from medians and absolute deviations.  Then, ``steps`` times,
     the half of the group nearest to the centre gives new ones, which never
     enlarges the determinant.  Groups are summed up by partial aggregates, so
-    their size does not matter.  Distances are scaled so that a group's median is
+    their size does not matter.  Covariances are scaled so that a group's median distance is
     that of normally distributed data.
 
-    ``measures`` maps column names to the least spread assumed for each.
+    ``measures`` maps column names to the least spread assumed for each.  Returns the keys, ``n``, ``centre`` and ``c_i_j`` for each pair of measures.
     """
     names, floors = list(measures), list(measures.values())
     n, median = len(names), lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(1000))
@@ -109,47 +108,64 @@ def robust_distances(vectors: DataFrame, measures: dict[str, float], keys: list[
     spread = vectors.join(centres, keys).groupBy(*keys, "centre").agg(
         *((1.4826 * median(F.abs(F.col(m) - F.col("centre")[i]))).alias(f"mad_{i}") for i, m in enumerate(names)))
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
-    first = spread.select(*keys, "centre", *((F.col(f"mad_{i}") ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs))
-    estimate = stored(_whitened(first, names, floors).select(*keys, "centre", "whiten"), "outlier-estimate")
+    moments = spread.select(*keys, "centre", *((F.col(f"mad_{i}") ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs))
+    columns = [*keys, "centre", *(f"c_{i}_{j}" for i, j in pairs), "whiten"]
+    estimate = stored(_whitened(moments, names, floors).select(*columns), "outlier-estimate")
     for _ in range(steps):
-        placed = vectors.join(estimate, keys).select(*keys, *names, _distance(names).alias("distance"))
+        placed = vectors.join(estimate.select(*keys, "centre", "whiten"), keys).select(*keys, *names, _distance(names).alias("distance"))
         near = placed.groupBy(*keys).agg(median("distance").alias("half"))
         moments = placed.join(near, keys).filter("distance <= half").groupBy(*keys).agg(
             F.array(*(F.avg(m) for m in names)).alias("centre"), *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs))
-        estimate = stored(_whitened(moments, names, floors).select(*keys, "centre", "whiten"), "outlier-estimate")
-    placed = vectors.join(estimate, keys).withColumn("distance", _distance(names)).drop("centre", "whiten")
-    scale = placed.groupBy(*keys).agg(F.greatest(median("distance") / MEDIAN_SQUARE, F.lit(1.0)).alias("scale"))
-    return placed.join(scale, keys).withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
+        estimate = stored(_whitened(moments, names, floors).select(*columns), "outlier-estimate")
+    placed = vectors.join(estimate.select(*keys, "centre", "whiten"), keys).select(*keys, _distance(names).alias("distance"))
+    scale = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.greatest(median("distance") / MEDIAN_SQUARE, F.lit(1.0)).alias("scale"))
+    return estimate.join(scale, keys).select(*keys, "n", "centre", *(((F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)) * F.col("scale")).alias(f"c_{i}_{j}") for i, j in pairs))
+
+
+def shrunk(own: DataFrame, wider: DataFrame, keys: list[str], weight: float) -> DataFrame:
+    """Draw each group's estimate towards that of the wider group of ``keys``, which counts as ``weight`` documents."""
+    values = [c for c in own.columns if c.startswith("c_")]
+    share = F.col("n") / (F.col("n") + weight)
+    both = own.join(wider.select(*keys, F.col("centre").alias("wider_centre"), *(F.col(c).alias(f"wider_{c}") for c in values)), keys)
+    return both.select(*(c for c in own.columns if c not in ("centre", *values)),
+                       F.zip_with("centre", "wider_centre", lambda a, b: share * a + (1 - share) * b).alias("centre"),
+                       *((share * F.col(c) + (1 - share) * F.col(f"wider_{c}")).alias(c) for c in values))
+
+
+def robust_distances(vectors: DataFrame, measures: dict[str, float], levels: list[list[str]], weight: float = 100.0) -> DataFrame:
+    """Add ``distance``: how far a row lies from the bulk of its group, as a squared Mahalanobis distance.
+
+    ``levels`` lists the keys of ever wider groups, each without some of those before.  Every group of the first level has an estimate of its own (see
+    :func:`robust_estimates`), shrunk towards the next level's by :func:`shrunk`.  So a small group is judged mostly by its wider one, and a large one by itself.
+    """
+    estimate = None
+    for keys in reversed(levels):
+        own = robust_estimates(vectors, measures, keys)
+        estimate = stored(own if estimate is None else shrunk(own, estimate, wider, weight), "outlier-estimate")
+        wider = keys
+    # The least spreads are part of the estimates already.
+    whiten = stored(_whitened(estimate, list(measures), [0.0] * len(measures)).select(*levels[0], "centre", "whiten"), "outlier-estimate")
+    return vectors.join(whiten, levels[0]).withColumn("distance", _distance(list(measures))).drop("centre", "whiten")
 
 
-def quality_verdicts(documents: DataFrame, cutoff: float = 31.0, least_group: int = 100) -> DataFrame:
+def quality_verdicts(documents: DataFrame, cutoff: float = 31.0) -> DataFrame:
     """Judge every document by plain limits and by its distance from its language and source.
 
     A document fails the limits (``base_failed``) with fewer than 20 words, or if
     over 30 % of its words lie in repeated eight-word windows.  Of the others, it is
     rejected if its ``distance`` (see :func:`robust_distances`) is over ``cutoff``, which
     one normally distributed document in 100,000 exceeds.
-    Those that pass the limits form the groups.  A language's sources with fewer
-    than ``least_group`` such documents are put together; if they are still fewer,
-    the limits alone decide and ``distance`` is null.
+    Those that pass the limits form the groups: a language's sources, drawn towards the language, and that towards the corpus.
 
     Returns one row per input row: ``doc_id``, the statistics, ``base_failed``,
-    ``distance`` and ``kept``.  Null texts have no words and fail.  A null language or
-    source is a group value of its own.
+    ``distance`` (null if the limits failed) and ``kept``.  Null texts have no words and fail.  A null language or
+    source is a group value of its own.  Each row has its own verdict, also where ids are null or repeated.
     """
-    counts = stored(text_statistics(documents), "text-statistics")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = counts.select("*", failed.alias("base_failed"), F.coalesce("lang", F.lit("")).alias("group_lang"), F.coalesce("source", F.lit("")).alias("group_source"))
-    sound = judged.filter(~F.col("base_failed"))
-    sizes = sound.groupBy("group_lang", "group_source").count()
-    merged = F.when(F.col("count") >= least_group, F.concat(F.lit("="), "group_source")).otherwise("")
-    totals = sizes.withColumn("peers", merged).groupBy("group_lang", "peers").agg(F.sum("count").alias("total"))
-    groups = (sizes.withColumn("peers", merged).join(totals, ["group_lang", "peers"]).filter(F.col("total") >= least_group)
-              .select("group_lang", "group_source", "peers"))
-    vectors = stored(sound.join(groups, ["group_lang", "group_source"])
-                     .select("doc_id", "group_lang", "peers", *(F.expr(sql).alias(name) for name, (sql, _) in MEASURES.items())), "text-measures")
-    far = robust_distances(vectors, {name: floor for name, (_, floor) in MEASURES.items()}, ["group_lang", "peers"])
-    distances = far.groupBy("doc_id").agg(F.max("distance").alias("distance"))
-    return (judged.join(distances, "doc_id", "left")
+    judged = stored(text_statistics(documents).select(
+        "*", failed.alias("base_failed"), F.coalesce("lang", F.lit("")).alias("group_lang"), F.coalesce("source", F.lit("")).alias("group_source")), "text-statistics")
+    vectors = judged.filter(~F.col("base_failed")).select("*", F.lit(0).alias("corpus"), *(F.expr(sql).alias(name) for name, (sql, _) in MEASURES.items()))
+    far = robust_distances(vectors, {name: floor for name, (_, floor) in MEASURES.items()}, [["corpus", "group_lang", "group_source"], ["corpus", "group_lang"], ["corpus"]])
+    return (far.unionByName(judged.filter("base_failed"), allowMissingColumns=True)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"), "distance", "n_capitals", "n_lines"))
+                    (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(False))).alias("kept"), "distance", "n_capitals", "n_lines"))

@@ -154,7 +154,7 @@ def simhash_components(documents: DataFrame, radius: int = 4) -> DataFrame:
     ship_with_tasks(sys.modules[bounded.__module__])
 
     def fingerprints(batches):
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", most_bytes=1_000_000):
             found = np.fromiter((fingerprint(t or b"") for t in batch.column("text").to_pylist()), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
 

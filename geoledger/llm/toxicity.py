@@ -206,7 +206,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
 def _decider(model: ToxicityModel, key: str):
     def decide(batches):
         scorer = TextScorer(model)
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", most_bytes=1_000_000):
             found = scorer.decide([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(found, pa.float64())], names=[key, "decision"])
 

@@ -292,3 +292,17 @@ def test_segments_are_grouped_by_their_origin(spark):
     rows = warc.read_archive(spark, folder).collect()
     assert {(r["url"], bytes(r["payload"]), r["intact"]) for r in rows} == {(f"http://example.invalid/{i}", p, True) for i, p in payloads.items()}
     assert all("WARC-Date: 2026-01-02T03:04:05Z" in text for text, in found)
+
+
+def test_documents_of_the_smallest_groups_are_judged_each_by_itself(spark):
+    """Made-up texts: a source with one sound and one odd document, whose ids are missing or given twice."""
+    rng = random.Random(9)
+
+    def text(symbols):
+        return " ".join(("#$%&*" if symbols else "") + "".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(60))
+
+    rows = [(i, text(False), "en", "large", 0, "", 0) for i in range(200)]
+    rows += [(None, text(False), "fr", "tiny", 0, "", 0), (None, text(True), "fr", "tiny", 0, "", 0), (7, text(True), None, None, 0, "", 0), (7, "short", "en", "large", 0, "", 0)]
+    found = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert all((r["distance"] is None) == r["base_failed"] for r in found)
+    assert sorted((r["doc_id"] or -1, r["kept"]) for r in found) == sorted([*((i, True) for i in range(200)), (-1, True), (-1, False), (7, False), (7, False)])
