@@ -132,16 +132,23 @@ def shrunk(own: DataFrame, wider: DataFrame, keys: list[str], weight: float) ->
                        *((share * F.col(c) + (1 - share) * F.col(f"wider_{c}")).alias(c) for c in values))
 
 
+def doubted(own: DataFrame, weight: float = 2.0) -> DataFrame:
+    """Widen estimates from very few documents, as if ``weight`` more had been seen whose measures differ by 1, which is about their whole range."""
+    share = F.col("n") / (F.col("n") + weight)
+    return own.withColumns({c: share * F.col(c) + (1 - share if c.split("_")[1] == c.split("_")[2] else 0.0) for c in own.columns if c.startswith("c_")})
+
+
 def robust_distances(vectors: DataFrame, measures: dict[str, float], levels: list[list[str]], weight: float = 100.0) -> DataFrame:
     """Add ``distance``: how far a row lies from the bulk of its group, as a squared Mahalanobis distance.
 
     ``levels`` lists the keys of ever wider groups, each without some of those before.  Every group of the first level has an estimate of its own (see
     :func:`robust_estimates`), shrunk towards the next level's by :func:`shrunk`.  So a small group is judged mostly by its wider one, and a large one by itself.
+    In a corpus of a handful of documents hardly any is far from the others (see :func:`doubted`).
     """
     estimate = None
     for keys in reversed(levels):
         own = robust_estimates(vectors, measures, keys)
-        estimate = stored(own if estimate is None else shrunk(own, estimate, wider, weight), "outlier-estimate")
+        estimate = stored(doubted(own) if estimate is None else shrunk(own, estimate, wider, weight), "outlier-estimate")
         wider = keys
     # The least spreads are part of the estimates already.
     whiten = stored(_whitened(estimate, list(measures), [0.0] * len(measures)).select(*levels[0], "centre", "whiten"), "outlier-estimate")

@@ -305,4 +305,4 @@ def test_documents_of_the_smallest_groups_are_judged_each_by_itself(spark):
     rows += [(None, text(False), "fr", "tiny", 0, "", 0), (None, text(True), "fr", "tiny", 0, "", 0), (7, text(True), None, None, 0, "", 0), (7, "short", "en", "large", 0, "", 0)]
     found = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert all((r["distance"] is None) == r["base_failed"] for r in found)
-    assert sorted((r["doc_id"] or -1, r["kept"]) for r in found) == sorted([*((i, True) for i in range(200)), (-1, True), (-1, False), (7, False), (7, False)])
+    assert sorted((-1 if r["doc_id"] is None else r["doc_id"], r["kept"]) for r in found) == sorted([*((i, True) for i in range(200)), (-1, True), (-1, False), (7, False), (7, False)])
