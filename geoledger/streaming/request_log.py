@@ -54,15 +54,19 @@ def _write_batch(rows: DataFrame, batch_id: int, path: str, partition_cols: list
 
 
 def _store_new_requests(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Add the requests of a batch that the table lacks, by UTC day."""
+    """Add the requests of a batch that the table lacks, by UTC day.
+
+    Rows are gathered by day before they are written.  Otherwise each task would
+    write a file for every day, and a table of many tiny files is slow to write, list and read.
+    """
     fresh = batch.dropDuplicates(["req_id"]).withColumn("day", utc_date("ts"))
     if _exists(batch.sparkSession, table_dir):
-        first, last = fresh.agg(F.min("day"), F.max("day")).first()
+        first, last = batch.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
         schema = fresh.select("req_id", "day").schema.add("batch_id", "long")
         known = (batch.sparkSession.read.schema(schema).parquet(table_dir)
                  .filter(F.col("day").between(F.lit(first), F.lit(last)) & (F.col("batch_id") != batch_id)))
-        fresh = fresh.join(known, ["day", "req_id"], "left_anti")
-    _write_batch(fresh, batch_id, table_dir, ["day"])
+        fresh = fresh.join(known, "req_id", "left_anti")
+    _write_batch(fresh.hint("rebalance", "day"), batch_id, table_dir, ["day"])
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, write) -> None:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from geoledger.sources.tables import read_table
+from geoledger.sources.tables import SCHEMAS, read_table
 from geoledger.streaming import request_log as ST
 
 
@@ -67,3 +68,27 @@ def test_layer_usage_is_the_same_after_a_restart(spark, sf_small):
     want = (log.select(F.date_trunc("hour", "ts").alias("w"), F.explode(F.array_distinct("layers")).alias("layer"))
             .filter(F.col("layer").isNotNull()).groupBy("w", "layer").count().collect())
     assert got == {(r["w"], r["layer"]): r["count"] for r in want}
+
+
+def _requests(spark, first, count, days, out, files=1):
+    """``count`` made-up map requests from ``first`` on, spread over ``days`` days, appended to ``out``."""
+    n = F.col("id")
+    schema = SCHEMAS["request_log"]
+    known = {"req_id": n, "ts": F.timestamp_seconds(n % days * 86400 + n), "user_name": F.lit("mara"), "action": F.lit("getmap"),
+             "layers": F.array(F.lit("forest")), "status": F.lit(200)}
+    (spark.range(first, first + count, 1, files)
+     .select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)).write.mode("append").parquet(out))
+
+
+def test_each_day_is_written_to_few_files(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, table = f"{work}/source", f"{work}/table"
+    _requests(spark, 0, 4000, 20, source)
+    wide = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with much data, every task has rows of every day
+    try:
+        ST.run_ingest(spark, source, table, f"{work}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", wide)
+    assert ST.read_clean_requests(spark, table).count() == 4000
+    assert len(glob.glob(f"{table}/day=*/batch_id=*/*.parquet")) == 20
