@@ -23,11 +23,16 @@ from geoledger.functions.time import utc_date
 from geoledger.sources.tables import SCHEMAS
 
 SESSION_GAP_SECONDS = 30 * 60
+BATCH_SIZE = 1 << 30  # bytes
 
 
-def log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The request log below ``source_dir`` as a stream, repeats included."""
-    reader = spark.readStream.schema(SCHEMAS["request_log"]).option("maxFilesPerTrigger", files_per_batch)
+def log_stream(spark: SparkSession, source_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The request log below ``source_dir`` as a stream, repeats included.
+
+    Each micro-batch takes files of up to ``batch_size`` bytes (at least one).  A log delivered in
+    many small files so needs no more batches than the same log in a few large ones.
+    """
+    reader = spark.readStream.schema(SCHEMAS["request_log"]).option("maxBytesPerTrigger", batch_size)
     folder, name = _split_source(source_dir)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)

@@ -92,3 +92,14 @@ def test_each_day_is_written_to_few_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", wide)
     assert ST.read_clean_requests(spark, table).count() == 4000
     assert len(glob.glob(f"{table}/day=*/batch_id=*/*.parquet")) == 20
+
+
+def test_many_small_files_are_one_batch_and_repeats_of_earlier_batches_are_dropped(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, table = f"{work}/source", f"{work}/table"
+    _requests(spark, 0, 600, 3, source, files=6)
+    ST.run_layer_usage(spark, source, table, f"{work}/checkpoint")
+    assert len(glob.glob(f"{table}/usage/batch_id=*")) == 1
+    _requests(spark, 500, 200, 3, source, files=2)
+    ST.run_layer_usage(spark, source, table, f"{work}/checkpoint")
+    assert ST.read_layer_usage(spark, table).agg(F.sum("requests")).first()[0] == 700
