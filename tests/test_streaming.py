@@ -103,3 +103,13 @@ def test_many_small_files_are_one_batch_and_repeats_of_earlier_batches_are_dropp
     _requests(spark, 500, 200, 3, source, files=2)
     ST.run_layer_usage(spark, source, table, f"{work}/checkpoint")
     assert ST.read_layer_usage(spark, table).agg(F.sum("requests")).first()[0] == 700
+
+
+def test_sessions_span_the_files_of_a_log(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, table = f"{work}/source", f"{work}/table"
+    _requests(spark, 0, 900, 2, source, files=9)
+    ST.run_ingest(spark, source, table, f"{work}/checkpoint")
+    assert len({p.rsplit("=", 1)[1] for p in glob.glob(f"{table}/day=*/batch_id=*")}) == 1
+    got = ST.sessionize(ST.read_clean_requests(spark, table)).orderBy("session_start").collect()
+    assert [(r["user_name"], r["n_requests"], r["n_actions"]) for r in got] == [("mara", 450, 1)] * 2
