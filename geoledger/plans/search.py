@@ -51,29 +51,32 @@ def write_search_index(index: DataFrame, path: str) -> None:
 
 
 def search_questions(request_log: DataFrame, facets: DataFrame) -> DataFrame:
-    """What each logged search asks: ``req_id``, its ``terms``, the ``chosen`` facets (none: the default ones) and a key of both.
+    """What each logged search asks: ``req_id``, its ``terms``, the filter ``words`` in it (none: the default facets) and a key of both.
 
-    A token equal (case-insensitively) to a facet's filter word chooses that facet and is no term.  ``facets`` is :func:`~geoledger.plans.viewer.search_facets`.
+    A token equal (case-insensitively) to a facet's filter word chooses the facets of that word and is no term.
+    The facets themselves are not listed: one word may stand for a large part of the catalog.
+    ``facets`` is :func:`~geoledger.plans.viewer.search_facets`.
     """
-    words = facets.filter(F.col("filter_word").isNotNull()).select(F.lower("filter_word").alias("token"), F.col("name").alias("facet")).distinct()
+    known = facets.filter(F.col("filter_word").isNotNull()).select(F.lower("filter_word").alias("token")).distinct()
     asked = (request_log.filter(F.col("action") == "search").select("req_id", "payload").dropDuplicates(["req_id"])
              .select("req_id", F.array_distinct(tokens(F.col("payload"))).alias("tokens")))
-    chosen = (asked.select("req_id", F.explode("tokens").alias("token")).join(words, "token")
-              .groupBy("req_id").agg(F.collect_set("token").alias("removed"), F.sort_array(F.collect_set("facet")).alias("chosen")))
-    none = F.array().cast("array<string>")
-    questions = asked.join(chosen, "req_id", "left").select(
-        "req_id", F.array_sort(F.array_except("tokens", F.coalesce("removed", none))).alias("terms"), F.coalesce("chosen", none).alias("chosen"))
-    return questions.filter(F.size("terms") > 0).withColumn("question", F.sha2(F.to_json(F.struct("terms", "chosen")), 256))
+    filters = (asked.select("req_id", F.explode("tokens").alias("token")).join(known, "token")
+               .groupBy("req_id").agg(F.sort_array(F.collect_set("token")).alias("words")))
+    words = F.coalesce("words", F.array().cast("array<string>"))
+    questions = asked.join(filters, "req_id", "left").select(
+        "req_id", F.array_sort(F.array_except("tokens", words)).alias("terms"), words.alias("words"))
+    return questions.filter(F.size("terms") > 0).withColumn("question", F.sha2(F.to_json(F.struct("terms", "words")), 256))
 
 
 def question_hits(questions: DataFrame, index: DataFrame, facets: DataFrame) -> DataFrame:
     """(question, facet, doc_key) of every document that has all terms of a question, in the facets that it asks for."""
     need = (questions.dropDuplicates(["question"])
-            .select("question", "chosen", F.size("terms").alias("need"), F.explode("terms").alias("token")))
-    default = facets.filter("is_default").select(F.col("name").alias("facet"), F.lit(True).alias("by_default")).distinct()
-    postings = index.join(default, "facet", "left")
-    wanted = F.when(F.size("chosen") > 0, F.array_contains("chosen", F.col("facet"))).otherwise(
-        F.col("by_default").isNotNull() | F.col("facet").isin(PARCEL_FACET, ADDRESS_FACET))
+            .select("question", "words", F.size("terms").alias("need"), F.explode("terms").alias("token")))
+    known = facets.groupBy(F.col("name").alias("facet")).agg(
+        F.collect_set(F.lower("filter_word")).alias("facet_words"), F.max("is_default").alias("by_default"))
+    postings = index.join(need.select("token").distinct(), "token", "left_semi").join(known, "facet", "left")
+    wanted = F.when(F.size("words") > 0, F.arrays_overlap("words", "facet_words")).otherwise(
+        F.col("by_default") | F.col("facet").isin(PARCEL_FACET, ADDRESS_FACET))
     return (need.join(postings, "token").filter(wanted).groupBy("question", "need", "facet", "doc_key").agg(F.count(F.lit(1)).alias("have"))
             .filter(F.col("have") == F.col("need")).select("question", "facet", "doc_key"))
 
