@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,15 +48,16 @@ def top_layers_daily(request_log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_users_per_layer(request_log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct named users per layer (HyperLogLog++), with exact request counts.
+    """Estimated distinct named users per layer (HyperLogLog), with exact request counts.
 
-    ``rsd`` is the relative standard deviation of the estimate; the sketch per
-    layer has a fixed size, so a layer requested by most users costs the same
-    memory as a rare one.
+    ``rsd`` is the relative standard deviation of the estimate.  The sketch of a
+    layer grows with its users up to a fixed size, so the many layers with
+    few users need little memory, and one requested by most users no more than the full sketch.
     """
     lr = layer_requests(request_log).filter(F.col("user_name").isNotNull())
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # log2 of the sketch's registers
     return lr.groupBy("layer").agg(
-        F.approx_count_distinct("user_name", rsd).alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_name"), size)).alias("users_est"),
         F.count("*").alias("requests"))
 
 
