@@ -114,9 +114,9 @@ def layer_leaves(products: DataFrame, edges: DataFrame) -> DataFrame:
 def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: DataFrame) -> DataFrame:
     """Expand each map request's layers into the ordered leaf layers drawn, with multiplied opacity.
 
-    The catalog is expanded once (:func:`layer_leaves`), then the requested
-    names are joined to it, so the request log is read and shuffled once
-    whatever the depth of the layer tree.  Opacity is the requested one
+    The catalog is expanded once (:func:`layer_leaves`) and the leaves of each
+    name are numbered in drawing order, then the requested names are joined to it.  So the request log
+    is read once whatever the depth of the layer tree, and its rows carry a number instead of the path.  Opacity is the requested one
     (100 when absent) times (100 - transparency)% of every product on the
     path, computed exactly in decimals and rounded half to even.
     """
@@ -126,13 +126,15 @@ def expand_layer_requests(request_log: DataFrame, products: DataFrame, edges: Da
         "req_id", "k", "name",
         F.coalesce(F.try_element_at("opacities", F.col("k") + 1), F.lit(100)).cast("long").alias("req_op"))
     named = products.select(F.col("dp_id").alias("root_id"), F.col("identifier").alias("name"))
-    leaves = layer_leaves(products, edges)
-    hits = items.join(named, "name").join(leaves, "root_id")
+    drawing = Window.partitionBy("name").orderBy("path", "leaf_id")
+    leaves = (layer_leaves(products, edges).join(named, "root_id")
+              .select("name", F.row_number().over(drawing).alias("nth"), "leaf", "num", "den"))
+    hits = items.join(leaves, "name")
     shown, den = (F.col("req_op") * F.col("num")).cast("decimal(38,0)"), F.col("den")
     whole = F.floor(shown / den).cast("long")  # the quotient is rounded, so whole numbers decide
     whole = whole - F.when(whole * den > shown, 1).otherwise(0)
     twice = 2 * (shown - whole * den)
     opacity = whole + F.when((twice > den) | ((twice == den) & (whole % 2 == 1)), 1).otherwise(0)
-    w = Window.partitionBy("req_id").orderBy("k", "path", "leaf_id")
-    return hits.select("req_id", F.row_number().over(w).alias("pos"), "leaf",
-                       opacity.cast("int").alias("opacity"))
+    drawn = hits.select("req_id", "k", "nth", "leaf", opacity.cast("int").alias("opacity"))
+    w = Window.partitionBy("req_id").orderBy("k", "nth")
+    return drawn.select("req_id", F.row_number().over(w).alias("pos"), "leaf", "opacity")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from geoledger.plans import usage as U
+from geoledger.sources.tables import SCHEMAS
 
 
 def test_layers_with_few_users_need_no_full_sketch(spark):
@@ -19,3 +22,24 @@ def test_layers_with_few_users_need_no_full_sketch(spark):
     assert set(got.values()) == {(2, 2)}
     # A hash aggregate would reserve the largest sketch for every layer.
     assert "ObjectHashAggregate" in users._jdf.queryExecution().executedPlan().toString()
+
+
+def _catalog(spark):
+    products = spark.createDataFrame([("g", "layergroup", "group", "public"), ("a", "datasetview", "forest", "public"), ("b", "datasetview", "lake", "public")],
+                                     "dp_id string, dtype string, identifier string, pub_scope string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["products"] if f.name not in products.columns]
+    edges = spark.createDataFrame([("g", "b", "list", 1, True), ("g", "a", "list", 2, True)], SCHEMAS["product_edges"])
+    return products.select("*", *missing), edges
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requests_are_ordered_by_number_and_not_by_path(spark):
+    products, edges = _catalog(spark)
+    log = spark.createDataFrame([(1, "getmap", ["forest", "group"], [50])], "req_id long, action string, layers array<string>, opacities array<int>")
+    drawn = U.expand_layer_requests(log, products, edges)
+    assert [tuple(r) for r in drawn.orderBy("pos").collect()] == [(1, 1, "forest", 50), (1, 2, "lake", 100), (1, 3, "forest", 100)]
+    sorts = re.findall(r"Sort \[req_id#\d+L? ASC[^\n]*", _plan(drawn))
+    assert sorts and not any("path#" in s for s in sorts)
