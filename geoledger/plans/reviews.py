@@ -23,25 +23,26 @@ def layer_usage_review(request_log: DataFrame, products: DataFrame, edges: DataF
     A request uses the products that it names and everything below them.  Requests are
     first counted per user and set of named layers.  Each set is then followed down the product graph once, so a request that
     reaches a product on several ways still counts once, and the log is never joined to the graph.
-    Products that nobody requested stay, with zeros.
+    Products that nobody requested stay, with zeros.  Sets and products have short keys here, since their pairs outnumber the requests.
     """
     named = F.array_sort(F.array_distinct(F.array_compact("layers")))
     counts = stored(served_requests(request_log).select(named.alias("layers"), "user_name", "ts")
                     .groupBy("layers", "user_name").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("ts"))
-                    .withColumn("layer_set", F.unhex(F.sha2(F.to_json("layers"), 256))), "layer-sets")
-    live = K.live_products(products).select("dp_id", "identifier")
+                    .withColumn("layer_set", F.unhex(F.md5(F.to_json("layers")))), "layer-sets")
+    live = stored(K.live_products(products).select("dp_id", "identifier", F.monotonically_increasing_id().alias("product")), "live-products")
     links = edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("next_node")).dropna().distinct()
     tops = products.select(F.col("dp_id").alias("node"), F.col("dp_id").alias("top"))
-    below = (reachable(tops, links).join(live.select(F.col("dp_id").alias("node")), "node", "left_semi")
+    below = (reachable(tops, links).join(live.select(F.col("dp_id").alias("node"), "product"), "node")
              .join(products.select(F.col("dp_id").alias("top"), F.col("identifier").alias("layer")), "top")
-             .groupBy("layer", F.col("node").alias("dp_id")).agg(F.max(F.col("node") == F.col("top")).alias("direct")))
+             .groupBy("layer", "product").agg(F.max(F.col("node") == F.col("top")).alias("direct")))
     used = (counts.select("layer_set", "layers").dropDuplicates(["layer_set"]).select("layer_set", F.explode("layers").alias("layer"))
-            .join(below, "layer").groupBy("layer_set", "dp_id").agg(F.max("direct").alias("direct")))
-    usage = (used.join(counts.drop("layers"), "layer_set").groupBy("dp_id", "user_name")
+            .join(below, "layer").select("layer_set", "product", "direct")
+            .repartition("layer_set").groupBy("layer_set", "product").agg(F.max("direct").alias("direct")))  # dealt as the next join needs it
+    usage = (used.join(counts.drop("layers"), "layer_set").groupBy("product", "user_name")
              .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("direct"), F.col("n")).otherwise(0)).alias("own"), F.max("ts").alias("ts"))
-             .groupBy("dp_id").agg(F.sum("own").alias("direct_requests"), F.sum("n").alias("all_requests"),
+             .groupBy("product").agg(F.sum("own").alias("direct_requests"), F.sum("n").alias("all_requests"),
                                    F.count("user_name").alias("users"), F.max("ts").alias("last_used")))
-    return (live.join(usage, "dp_id", "left").fillna(0, ["direct_requests", "all_requests", "users"])
+    return (live.join(usage, "product", "left").fillna(0, ["direct_requests", "all_requests", "users"])
             .select("dp_id", "identifier", "direct_requests", "all_requests", "users", "last_used"))
 
 

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from geoledger.plans import reviews as R
 from geoledger.plans import usage as U
 from geoledger.sources.tables import SCHEMAS
 
@@ -43,3 +44,13 @@ def test_requests_are_ordered_by_number_and_not_by_path(spark):
     assert [tuple(r) for r in drawn.orderBy("pos").collect()] == [(1, 1, "forest", 50), (1, 2, "lake", 100), (1, 3, "forest", 100)]
     sorts = re.findall(r"Sort \[req_id#\d+L? ASC[^\n]*", _plan(drawn))
     assert sorts and not any("path#" in s for s in sorts)
+
+
+def test_usage_is_gathered_by_short_keys(spark):
+    products, edges = _catalog(spark)
+    log = spark.createDataFrame([(1, "mara", ["group", "forest"]), (2, "mara", ["lake"]), (3, None, ["forest"])], "req_id long, user_name string, layers array<string>").select(
+        "*", F.timestamp_seconds("req_id").alias("ts"), F.lit("getmap").alias("action"), F.lit(200).alias("status"))
+    review = R.layer_usage_review(log, products, edges)
+    got = {r["identifier"]: (r["direct_requests"], r["all_requests"], r["users"]) for r in review.collect()}
+    assert got == {"group": (1, 1, 1), "forest": (2, 2, 1), "lake": (1, 2, 1)}
+    assert not re.search(r"Aggregate\(keys=\[dp_id#\d+, user_name#\d+", _plan(review))
