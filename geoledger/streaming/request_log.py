@@ -15,6 +15,7 @@ restart.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,15 +75,18 @@ def _store_new_requests(batch: DataFrame, batch_id: int, table_dir: str) -> None
     _write_batch(fresh.hint("rebalance", "day"), batch_id, table_dir, ["day"])
 
 
-def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, write) -> None:
-    q = (log_stream(spark, source_dir).writeStream.foreachBatch(write)
+def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, write, columns: Sequence[str] = ("*",)) -> None:
+    q = (log_stream(spark, source_dir).select(*columns).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    """Stream the log into a clean request table partitioned by UTC day; resumes from the checkpoint."""
-    _run(spark, source_dir, checkpoint_dir, lambda batch, batch_id: _store_new_requests(batch, batch_id, table_dir))
+def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, columns: Sequence[str] = ("*",)) -> None:
+    """Stream the log into a clean request table partitioned by UTC day; resumes from the checkpoint.
+
+    A table for one purpose can do with some ``columns``, which must include ``req_id`` and ``ts``.
+    """
+    _run(spark, source_dir, checkpoint_dir, lambda batch, batch_id: _store_new_requests(batch, batch_id, table_dir), columns)
 
 
 def read_clean_requests(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -114,35 +118,24 @@ def read_layer_usage(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/usage").groupBy("window_start", "layer").agg(F.sum("requests").alias("requests"))
 
 
-def sessionize(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket: str = "hour") -> DataFrame:
+def sessionize(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each named user: a new session starts after more than ``gap_seconds`` of silence.
 
-    The per-user ordering is split into time buckets (``bucket`` is a
-    ``date_trunc`` unit, by default the hour), so that a user with a large
-    share of all requests is still spread over many tasks.  Sessions that
-    cross a bucket border are stitched with a small per-(user, bucket)
-    summary: the previous bucket's last request decides whether the first
-    request of a bucket starts a session, and the latest session start of
-    earlier buckets carries into a bucket that starts none.
+    Requests of a user within one time slot of that length always belong together.  So the
+    requests are first summed up by user, slot and action, which spreads a user with a large share of all
+    requests over many tasks.  Only these sums are put in order by user to find the silences between them.
     """
-    r = (requests.filter(F.col("user_name").isNotNull())
-         .select("req_id", "user_name", "ts", "action").withColumn("bucket", F.date_trunc(bucket, "ts")))
-    wd = Window.partitionBy("user_name", "bucket").orderBy("ts", "req_id")
-    r = r.withColumn("prev_ts", F.lag("ts").over(wd))
-    buckets = r.groupBy("user_name", "bucket").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    wu = Window.partitionBy("user_name").orderBy("bucket")
-    buckets = buckets.withColumn("prev_last", F.lag("last_ts").over(wu))
-    r = r.join(buckets.select("user_name", "bucket", "prev_last"), ["user_name", "bucket"])
-    prev = F.coalesce("prev_ts", "prev_last")
-    gap = F.unix_micros("ts") - F.unix_micros(prev)
-    r = r.withColumn("is_start", prev.isNull() | (gap > gap_seconds * 1_000_000))
-    r = r.withColumn("start_in_bucket", F.max(F.when(F.col("is_start"), F.col("ts"))).over(
-        wd.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    bucket_start = r.groupBy("user_name", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("ts"))).alias("ds"))
-    carry = bucket_start.withColumn("carry", F.max("ds").over(
-        wu.rowsBetween(Window.unboundedPreceding, -1))).select("user_name", "bucket", "carry")
-    r = r.join(carry, ["user_name", "bucket"]).withColumn(
-        "session_start", F.coalesce("start_in_bucket", "carry"))
-    return r.groupBy("user_name", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count("*").alias("n_requests"),
-        F.countDistinct("action").alias("n_actions"))
+    gap = gap_seconds * 1_000_000
+    at = F.unix_micros("ts")
+    sums = (requests.filter(F.col("user_name").isNotNull() & F.col("ts").isNotNull())
+            .groupBy("user_name", F.floor(at / F.lit(gap)).alias("slot"), "action")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n")))
+    by_user = Window.partitionBy("user_name").orderBy("first_ts")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    silence = F.unix_micros("first_ts") - F.unix_micros(F.max("last_ts").over(before))
+    started = sums.withColumn("started", F.when(silence.isNull() | (silence > gap), F.col("first_ts")))
+    return (started.withColumn("session_start", F.max("started").over(so_far))
+            .groupBy("user_name", "session_start", "action").agg(F.max("last_ts").alias("last_ts"), F.sum("n").alias("n"))
+            .groupBy("user_name", "session_start").agg(
+                F.max("last_ts").alias("session_end"), F.sum("n").alias("n_requests"), F.count("action").alias("n_actions")))

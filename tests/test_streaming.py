@@ -113,3 +113,16 @@ def test_sessions_span_the_files_of_a_log(spark):
     assert len({p.rsplit("=", 1)[1] for p in glob.glob(f"{table}/day=*/batch_id=*")}) == 1
     got = ST.sessionize(ST.read_clean_requests(spark, table)).orderBy("session_start").collect()
     assert [(r["user_name"], r["n_requests"], r["n_actions"]) for r in got] == [("mara", 450, 1)] * 2
+
+
+def test_sessions_sort_sums_of_requests_and_not_the_requests(spark):
+    start = 1_767_225_600
+    at = [0, 1799, 1800, 3600, 5401, 5401, 7201, 9002]  # seconds; silences of exactly 30 minutes do not end a session
+    rows = [(i, "mara", start + s, ("getmap", "identify", None)[i % 3]) for i, s in enumerate(at)] + [(99, None, start, "getmap")]
+    requests = (spark.createDataFrame(rows, "req_id long, user_name string, at long, action string")
+                .withColumn("ts", F.timestamp_seconds("at")).drop("at"))
+    found = ST.sessionize(requests)
+    got = found.select(F.unix_seconds("session_start") - start, F.unix_seconds("session_end") - start, "n_requests", "n_actions")
+    assert sorted(map(tuple, got.collect())) == [(0, 3600, 4, 2), (5401, 7201, 3, 2), (9002, 9002, 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.rindex("Window") < plan.rindex("Aggregate")
