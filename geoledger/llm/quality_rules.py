@@ -91,7 +91,19 @@ def _whitened(covariances: DataFrame, measures: list[str], floors: list[float])
     return df.withColumn("whiten", F.array(*(f"w_{i}_{j}" for i in range(n) for j in range(i + 1))))
 
 
-def robust_estimates(vectors: DataFrame, measures: dict[str, float], keys: list[str], steps: int = 3) -> DataFrame:
+def _of_group(rows: DataFrame, groups: DataFrame, keys: list[str], few: bool) -> DataFrame:
+    """Add to each row what ``groups`` says of its group.
+
+    Rows of a large group stay where they are, as the few groups go to them.  If there are too many groups
+    for that, it still holds for the wide ones (``level`` over 0), which have most rows and are few in any corpus.
+    """
+    if few:
+        return rows.join(F.broadcast(groups), keys)
+    wide = F.col("level") > 0
+    return rows.filter(wide).join(F.broadcast(groups.filter(wide)), keys).unionByName(rows.filter(~wide).join(groups.filter(~wide), keys))
+
+
+def robust_estimates(vectors: DataFrame, measures: dict[str, float], keys: list[str], few: bool = True, steps: int = 3) -> DataFrame:
     """Centre and covariance of the bulk of every group of ``keys``, as minimum-covariance-determinant estimates.
 
     The first ones come from medians and absolute deviations.  Then, ``steps`` times,
@@ -100,25 +112,28 @@ def robust_estimates(vectors: DataFrame, measures: dict[str, float], keys: list[
     their size does not matter.  Covariances are scaled so that a group's median distance is
     that of normally distributed data.
 
-    ``measures`` maps column names to the least spread assumed for each.  Returns the keys, ``n``, ``centre`` and ``c_i_j`` for each pair of measures.
+    ``measures`` maps column names to the least spread assumed for each.  For ``few`` see :func:`_of_group`.
+    Returns the keys, ``n``, ``centre`` and ``c_i_j`` for each pair of measures.
     """
     names, floors = list(measures), list(measures.values())
     n, median = len(names), lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(1000))
     centres = vectors.groupBy(*keys).agg(F.array(*(median(m) for m in names)).alias("centre"))
-    spread = vectors.join(centres, keys).groupBy(*keys, "centre").agg(
-        *((1.4826 * median(F.abs(F.col(m) - F.col("centre")[i]))).alias(f"mad_{i}") for i, m in enumerate(names)))
+    spread = _of_group(vectors, centres, keys, few).groupBy(*keys).agg(
+        F.first("centre").alias("centre"), *((1.4826 * median(F.abs(F.col(m) - F.col("centre")[i]))).alias(f"mad_{i}") for i, m in enumerate(names)))
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
     moments = spread.select(*keys, "centre", *((F.col(f"mad_{i}") ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs))
     columns = [*keys, "centre", *(f"c_{i}_{j}" for i, j in pairs), "whiten"]
     estimate = stored(_whitened(moments, names, floors).select(*columns), "outlier-estimate")
+
+    def placed() -> DataFrame:
+        return _of_group(vectors, estimate.select(*keys, "centre", "whiten"), keys, few).select(*keys, *names, _distance(names).alias("distance"))
+
     for _ in range(steps):
-        placed = vectors.join(estimate.select(*keys, "centre", "whiten"), keys).select(*keys, *names, _distance(names).alias("distance"))
-        near = placed.groupBy(*keys).agg(median("distance").alias("half"))
-        moments = placed.join(near, keys).filter("distance <= half").groupBy(*keys).agg(
+        near = placed().groupBy(*keys).agg(median("distance").alias("half"))
+        moments = _of_group(placed(), near, keys, few).filter("distance <= half").groupBy(*keys).agg(
             F.array(*(F.avg(m) for m in names)).alias("centre"), *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs))
         estimate = stored(_whitened(moments, names, floors).select(*columns), "outlier-estimate")
-    placed = vectors.join(estimate.select(*keys, "centre", "whiten"), keys).select(*keys, _distance(names).alias("distance"))
-    scale = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.greatest(median("distance") / MEDIAN_SQUARE, F.lit(1.0)).alias("scale"))
+    scale = placed().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.greatest(median("distance") / MEDIAN_SQUARE, F.lit(1.0)).alias("scale"))
     return estimate.join(scale, keys).select(*keys, "n", "centre", *(((F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)) * F.col("scale")).alias(f"c_{i}_{j}") for i, j in pairs))
 
 
@@ -126,7 +141,7 @@ def shrunk(own: DataFrame, wider: DataFrame, keys: list[str], weight: float) ->
     """Draw each group's estimate towards that of the wider group of ``keys``, which counts as ``weight`` documents."""
     values = [c for c in own.columns if c.startswith("c_")]
     share = F.col("n") / (F.col("n") + weight)
-    both = own.join(wider.select(*keys, F.col("centre").alias("wider_centre"), *(F.col(c).alias(f"wider_{c}") for c in values)), keys)
+    both = own.join(F.broadcast(wider.select(*keys, F.col("centre").alias("wider_centre"), *(F.col(c).alias(f"wider_{c}") for c in values))), keys or F.lit(True))
     return both.select(*(c for c in own.columns if c not in ("centre", *values)),
                        F.zip_with("centre", "wider_centre", lambda a, b: share * a + (1 - share) * b).alias("centre"),
                        *((share * F.col(c) + (1 - share) * F.col(f"wider_{c}")).alias(c) for c in values))
@@ -138,21 +153,27 @@ def doubted(own: DataFrame, weight: float = 2.0) -> DataFrame:
     return own.withColumns({c: share * F.col(c) + (1 - share if c.split("_")[1] == c.split("_")[2] else 0.0) for c in own.columns if c.startswith("c_")})
 
 
-def robust_distances(vectors: DataFrame, measures: dict[str, float], levels: list[list[str]], weight: float = 100.0) -> DataFrame:
+def robust_distances(vectors: DataFrame, measures: dict[str, float], levels: list[list[str]], weight: float = 100.0, most_groups: int = 100_000) -> DataFrame:
     """Add ``distance``: how far a row lies from the bulk of its group, as a squared Mahalanobis distance.
 
-    ``levels`` lists the keys of ever wider groups, each without some of those before.  Every group of the first level has an estimate of its own (see
+    ``levels`` lists the keys of ever wider groups, each without some of those before; the last may have none, for all rows.
+    Their values are texts and not null.  Every group of the first level has an estimate of its own (see
     :func:`robust_estimates`), shrunk towards the next level's by :func:`shrunk`.  So a small group is judged mostly by its wider one, and a large one by itself.
     In a corpus of a handful of documents hardly any is far from the others (see :func:`doubted`).
+    Estimates of up to ``most_groups`` groups are sent to all rows.
     """
+    keys = levels[0]
+    few = vectors.select(*keys).distinct().count() <= most_groups
+    groups = [F.struct(F.lit(i).alias("level"), *((F.col(c) if c in level else F.lit("")).alias(c) for c in keys)) for i, level in enumerate(levels)]
+    members = vectors.select(*measures, F.explode(F.array(*groups)).alias("of")).select("of.*", *measures)
+    own = stored(robust_estimates(members, measures, ["level", *keys], few), "outlier-estimate")
     estimate = None
-    for keys in reversed(levels):
-        own = robust_estimates(vectors, measures, keys)
-        estimate = stored(doubted(own) if estimate is None else shrunk(own, estimate, wider, weight), "outlier-estimate")
-        wider = keys
+    for i, level in reversed([*enumerate(levels)]):
+        at = own.filter(F.col("level") == i).drop("level", *(c for c in keys if c not in level))
+        estimate = doubted(at) if estimate is None else shrunk(at, estimate, levels[i + 1], weight)
     # The least spreads are part of the estimates already.
-    whiten = stored(_whitened(estimate, list(measures), [0.0] * len(measures)).select(*levels[0], "centre", "whiten"), "outlier-estimate")
-    return vectors.join(whiten, levels[0]).withColumn("distance", _distance(list(measures))).drop("centre", "whiten")
+    whiten = stored(_whitened(estimate, list(measures), [0.0] * len(measures)).select(*keys, "centre", "whiten"), "outlier-estimate")
+    return vectors.join(F.broadcast(whiten) if few else whiten, keys).withColumn("distance", _distance(list(measures))).drop("centre", "whiten")
 
 
 def quality_verdicts(documents: DataFrame, cutoff: float = 31.0) -> DataFrame:
@@ -171,8 +192,8 @@ def quality_verdicts(documents: DataFrame, cutoff: float = 31.0) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = stored(text_statistics(documents).select(
         "*", failed.alias("base_failed"), F.coalesce("lang", F.lit("")).alias("group_lang"), F.coalesce("source", F.lit("")).alias("group_source")), "text-statistics")
-    vectors = judged.filter(~F.col("base_failed")).select("*", F.lit(0).alias("corpus"), *(F.expr(sql).alias(name) for name, (sql, _) in MEASURES.items()))
-    far = robust_distances(vectors, {name: floor for name, (_, floor) in MEASURES.items()}, [["corpus", "group_lang", "group_source"], ["corpus", "group_lang"], ["corpus"]])
+    vectors = judged.filter(~F.col("base_failed")).select("*", *(F.expr(sql).alias(name) for name, (sql, _) in MEASURES.items()))
+    far = robust_distances(vectors, {name: floor for name, (_, floor) in MEASURES.items()}, [["group_lang", "group_source"], ["group_lang"], []])
     return (far.unionByName(judged.filter("base_failed"), allowMissingColumns=True)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(False))).alias("kept"), "distance", "n_capitals", "n_lines"))

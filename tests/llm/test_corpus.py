@@ -306,3 +306,22 @@ def test_documents_of_the_smallest_groups_are_judged_each_by_itself(spark):
     found = quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert all((r["distance"] is None) == r["base_failed"] for r in found)
     assert sorted((-1 if r["doc_id"] is None else r["doc_id"], r["kept"]) for r in found) == sorted([*((i, True) for i in range(200)), (-1, True), (-1, False), (7, False), (7, False)])
+
+
+def test_outlier_estimates_go_to_the_rows_of_large_groups(spark, monkeypatch):
+    """Made-up measures of one dominant group and a small one; no join may repeat rows or gather a group in one task."""
+    rng = random.Random(4)
+    rows = [(i, "en" if i % 10 else "fr", "web", rng.gauss(0, 1) + 50 * (i % 97 == 0), rng.gauss(0, 1)) for i in range(2000)]
+    vectors = quality_rules.stored(spark.createDataFrame(rows, "doc_id long, lang string, source string, a double, b double"), "vectors")
+    plans, store = [], quality_rules.stored
+    monkeypatch.setattr(quality_rules, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, name))
+    levels, threshold = [["lang", "source"], ["lang"], []], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = {r["doc_id"]: r["distance"] for r in quality_rules.robust_distances(vectors, {"a": 0.1, "b": 0.1}, levels).collect()}
+        assert plans and not any("CartesianProduct" in p for p in plans)
+        many = {r["doc_id"]: r["distance"] for r in quality_rules.robust_distances(vectors, {"a": 0.1, "b": 0.1}, levels, most_groups=0).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {i for i, d in few.items() if d > 100} == set(range(0, 2000, 97))
+    assert few.keys() == many.keys() and all(abs(few[i] - many[i]) < 1e-6 * (1 + few[i]) for i in few)
