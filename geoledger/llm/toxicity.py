@@ -20,6 +20,7 @@ from geoledger.session import ship_with_tasks
 #: each place that they span multiplies their weight by DECAY.
 REACH, DECAY = 5, 0.6
 LETTERS = 64  # the alphabet: 0 for characters that the training words lack, then the most frequent ones
+BLOCK = 2048  # words that the training handles at a time
 SPELT = 4  # so many single characters in a row, with blanks between, are also read as one word
 
 
@@ -60,14 +61,26 @@ def kernel_sums(words: list[str], alphabet: str, weights: np.ndarray, row_of: np
     return total / np.sqrt(np.maximum(norm, 1e-12))[:, None]
 
 
-def support_vector_machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Weights, the bias last, of a linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
-    x = np.c_[features, np.ones(len(features))]
+def machine_rows(words: list[str], alphabet: str, triples: np.ndarray, row_of: np.ndarray, project: np.ndarray) -> np.ndarray:
+    """For each word its kernel with the landmarks, seen through ``project``, and a 1 for the bias; a block of words at a time to save memory."""
+    x = np.ones((len(words), project.shape[1] + 1))
+    for at in range(0, len(words), BLOCK):
+        x[at:at + BLOCK, :-1] = kernel_sums(words[at:at + BLOCK], alphabet, triples, row_of) @ project
+    return x
+
+
+def support_vector_machine(x: np.ndarray, labels: np.ndarray, costs: np.ndarray, steps: int = 30) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
     w = np.zeros(x.shape[1])
     inside = np.ones(len(x), bool)
     for _ in range(steps):
-        own = x[inside] * costs[inside, None]
-        w = np.linalg.solve(own.T @ x[inside] + np.eye(x.shape[1]), own.T @ labels[inside])
+        square, side, rows = np.eye(x.shape[1]), np.zeros(x.shape[1]), np.flatnonzero(inside)
+        for at in range(0, len(rows), BLOCK):
+            part = rows[at:at + BLOCK]
+            own = x[part] * costs[part, None]
+            square += own.T @ x[part]
+            side += own.T @ labels[part]
+        w = np.linalg.solve(square, side)
         now = labels * (x @ w) < 1
         if (now == inside).all():
             break
@@ -87,7 +100,8 @@ class ToxicityModel:
     shift: float = 0.0
 
     def decisions(self, words: list[str]) -> np.ndarray:
-        return kernel_sums(words, self.alphabet, self.weights, self.row_of)[:, 0] + self.bias
+        parts = [kernel_sums(words[at:at + BLOCK], self.alphabet, self.weights, self.row_of)[:, 0] for at in range(0, len(words), BLOCK)]
+        return np.concatenate([np.zeros(0), *parts]) + self.bias
 
     def score(self, decision: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * decision + self.shift, -50, 50)))
@@ -121,7 +135,7 @@ def fit_words(toxic: list[tuple[str, int]], clean: list[tuple[str, int]], landma
         values, vectors = np.linalg.eigh(kernel_sums(chosen, alphabet, triples, row_of))
         strong = values > 1e-6 * values.max()
         project = vectors[:, strong] / np.sqrt(values[strong])
-        machine = support_vector_machine(kernel_sums(words, alphabet, triples, row_of) @ project, labels, costs)
+        machine = support_vector_machine(machine_rows(words, alphabet, triples, row_of, project), labels, costs)
         model = ToxicityModel(alphabet, (triples @ (project @ machine[:-1]))[:, None], row_of, float(machine[-1]))
         doubtful = np.argsort(-model.decisions([w for w, _ in clean]), kind="stable")[:landmarks // 4].tolist()
         chosen = list(dict.fromkeys([*chosen, *(clean[i][0] for i in doubtful)]))
@@ -179,11 +193,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 20_00
                  F.array_distinct(words).alias("words"))).alias("found"))
              .select("toxic", "found.sketch", F.explode("found.words").alias("word")).filter(F.char_length("word").between(3, 40)).distinct())
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).persist()
-    total = counts.agg(F.count(F.lit(1)), F.sum("toxic"), F.sum("n")).first()
+    is_clean = F.col("toxic") <= 0.5 * F.col("n")
+    total = counts.agg(F.count(F.lit(1)), F.sum("toxic"), F.sum("n"), F.count_if(is_clean)).first()
     base = min(max((total[1] or 0) / max(total[2] or 0, 1), 0.01), 0.5)
     least = math.ceil(math.log(10 * max(total[0], 1)) / -math.log(base))
     toxic = counts.filter((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("n"))).orderBy(F.desc("toxic"), "word").limit(most_words).collect()
-    clean = counts.filter(F.col("toxic") <= 0.5 * F.col("n")).orderBy(F.xxhash64("word"), "word").limit(most_words).collect()
+    # Each partition sends its first words to the driver, so most of those that come too late are left out before.
+    share = min(1.25 * (most_words + 1000) / max(total[3], 1), 1.0)
+    early = F.xxhash64("word") <= F.lit(min(int(share * 2 ** 64), 2 ** 64 - 1) - 2 ** 63)
+    clean = counts.filter(is_clean & early).orderBy(F.xxhash64("word"), "word").limit(most_words).collect()
     counts.unpersist()
     model = fit_words([(r["word"], r["toxic"]) for r in toxic], [(r["word"], r["n"]) for r in clean])
     if toxic:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -325,3 +326,16 @@ def test_outlier_estimates_go_to_the_rows_of_large_groups(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert {i for i, d in few.items() if d > 100} == set(range(0, 2000, 97))
     assert few.keys() == many.keys() and all(abs(few[i] - many[i]) < 1e-6 * (1 + few[i]) for i in few)
+
+
+def test_training_on_many_words_needs_little_memory():
+    """Made-up words: the training may hold its features once, not several copies of them."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(20_000)]
+    tracemalloc.start()
+    try:
+        toxicity.fit_words([(w, 50) for w in words[:200]], [(w, 3) for w in words[200:]])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80e6
