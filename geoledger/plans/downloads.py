@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoledger.functions import geometry as G
 from geoledger.plans import datasets as DS
 from geoledger.plans import services as S
+from geoledger.session import stored
 from geoledger.sources.sinks import write_partitioned
 
 ENVELOPE = ("xmin", "ymin", "xmax", "ymax")
@@ -33,13 +34,16 @@ def reviewed_features(products: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def write_packages(reviewed: DataFrame, path: str) -> DataFrame:
-    """Write packages and quarantine in one go, and return them as written.
+    """Write packages and quarantine, and return the rows of both.
 
-    ``status=exported/dp_id=<dataset>`` is a dataset's package, ``status=rejected`` holds the faulty features of all
-    datasets with their reasons.  A large dataset spans several files.
+    ``status=exported/dp_id=<dataset>`` is a dataset's package.  A large dataset spans several files.
+    ``status=rejected`` is one table with the faulty features of all datasets and their reasons.  The returned rows come from the
+    table that both were written from, as reading them from thousands of packages would take longer.
     """
-    write_partitioned(reviewed, path, ["status", "dp_id"], "feature_id")
-    return reviewed.sparkSession.read.schema(reviewed.schema).parquet(path)
+    rows = stored(reviewed, "reviewed-features")
+    write_partitioned(rows.filter(F.col("status") == "exported").drop("status"), f"{path}/status=exported", "dp_id", "feature_id")
+    rows.filter(F.col("status") == "rejected").drop("status").write.mode("overwrite").parquet(f"{path}/status=rejected")
+    return rows
 
 
 def package_list(products: DataFrame, written: DataFrame) -> DataFrame:

@@ -62,6 +62,10 @@ def test_packages_hold_sound_features_only(spark, odd, tmp_path):
     t = Tables(spark, odd)
     written = DL.write_packages(DL.reviewed_features(t.products, t.dataset_features), str(tmp_path / "out"))
     rows = written.collect()
+    for status in ("exported", "rejected"):
+        files = spark.read.schema(written.schema).parquet(str(tmp_path / "out" / f"status={status}"))
+        assert Counter((r["dp_id"], r["feature_id"]) for r in files.collect()) == Counter((r["dp_id"], r["feature_id"]) for r in rows if r["status"] == status)
+    assert not [d for d in os.listdir(tmp_path / "out" / "status=rejected") if d.startswith("dp_id=")]
     broken = {(r["dp_id"], r["feature_id"]) for r in jobs.validate_features(spark, odd).collect()}
     assert rows and any(r["reasons"] == ["geometry"] for r in rows)
     for r in rows:
