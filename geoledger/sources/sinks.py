@@ -14,6 +14,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, spread_key: str
     holding a third of all rows spans several tasks, split along
     ``spread_key``, instead of being written by a single one.  Each file is
     sorted by the same keys, so readers can skip files by their statistics.
+
+    Range partitioning reads its input twice, first to find the ranges.  If ``df`` is costly, pass it
+    through :func:`geoledger.session.stored` before.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     key = F.col(spread_key) if isinstance(spread_key, str) else spread_key

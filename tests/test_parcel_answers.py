@@ -9,6 +9,7 @@ import pytest
 
 from geoledger import jobs
 from geoledger.plans import parcel_answers as PA
+from geoledger.plans import spatial as SPA
 
 
 def square(x0, y0, x1, y1):
@@ -70,3 +71,17 @@ def test_neighbours_and_their_common_border(spark):
     found = {(r["egrid"], r["neighbour"]): r["border"] for r in PA.parcel_neighbours(parcels, cell_size=16.0).collect()}
     want = {("a", "b"): 10, ("b", "c"): 10, ("b", "d"): 5, ("c", "d"): 10, ("h", "i"): 40, ("y", "z"): 200 ** 0.5}
     assert found == {pair: pytest.approx(length, abs=0.05) for (a, b), length in want.items() for pair in ((a, b), (b, a))}
+
+
+@pytest.mark.parametrize("write", [SPA.write_parcel_summary])
+def test_rows_are_computed_once_to_be_written(spark, tmp_path, write):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(300, numPartitions=3).selectExpr("cast(id as string) egrid", "id % 2 bfs_nr").mapInArrow(count, "egrid string, bfs_nr long")
+    write(rows, str(tmp_path / "out"))
+    assert computed.value == 300 and spark.read.parquet(str(tmp_path / "out")).count() == 300
