@@ -9,6 +9,7 @@ from geoledger.functions import geometry as G
 from geoledger.operators import spatial_join as SJ
 from geoledger.plans import cadastre as C
 from geoledger.plans import spatial as SPA
+from geoledger.session import stored
 
 COVER = "array<struct<art_txt:string,area:double,area_percent:double>>"
 ADDRESSES = "array<struct<strassenname:string,hausnummer:string,plz:int,ortschaft:string>>"
@@ -28,19 +29,21 @@ def parcel_answers(parcels: DataFrame, municipalities: DataFrame, registry_distr
     ``related`` lists the rights on a land parcel, or the land parcels under a right.  Parcels of an unknown
     municipality or registry district are left out, as the service does not find them (see :func:`cadastre_audit`).
     """
+    current = stored(C.current_parcels(parcels, columns=("nummer", "art_txt", "flaechenmass", "bfs_nr")), "current-parcels")
+    cover = stored(C.layer_geometry(land_cover.select("lc_id", "art_txt", "geometrie_wkt")), "land-cover")
     names = municipalities.select("bfs_nr", F.concat("gemeindename", F.lit(" ("), F.col("bfs_nr").cast("string"), F.lit(")")).alias("gemeinde"))
-    base = (C.current_parcels(parcels, columns=("nummer", "art_txt", "flaechenmass", "bfs_nr")).join(names, "bfs_nr")
+    base = (current.join(names, "bfs_nr")
             .join(C.parcel_details(parcels, municipalities, registry_districts).select("egrid", "grundbuch", "grundbuchamt", "nfgeometer"), "egrid")
             .select("egrid", "nummer", "art_txt", "flaechenmass", "gemeinde", "grundbuch", "grundbuchamt", "nfgeometer",
                     *(F.col(f"geom.{c}").alias(c) for c in ("xmin", "ymin", "xmax", "ymax"))))
     other = [F.struct(F.col(e).alias("egrid"), "nummer", "art_txt", "area") for e in ("right_egrid", "egrid")]
     parts = [
         (SPA.simplified_export(parcels), None),
-        (_listed(C.land_cover_fractions(land_cover, parcels), "egrid", "land_cover", F.struct("art_txt", "area", "area_percent")), COVER),
-        (_listed(C.parcel_addresses(addresses, parcels), "egrid", "addresses", F.struct("strassenname", "hausnummer", "plz", "ortschaft")), ADDRESSES),
-        (_listed(C.rights_on_parcels(parcels), "egrid", "related", other[0])
-         .union(_listed(C.parcels_under_rights(parcels), "right_egrid", "related", other[1])), RELATED),
-        (_listed(C.parcel_place_names(parcels, place_names), "egrid", "place_names", F.col("flurname")), "array<string>"),
+        (_listed(C.land_cover_fractions(cover, current), "egrid", "land_cover", F.struct("art_txt", "area", "area_percent")), COVER),
+        (_listed(C.parcel_addresses(addresses, current), "egrid", "addresses", F.struct("strassenname", "hausnummer", "plz", "ortschaft")), ADDRESSES),
+        (_listed(C.rights_on_parcels(current), "egrid", "related", other[0])
+         .union(_listed(C.parcels_under_rights(current), "right_egrid", "related", other[1])), RELATED),
+        (_listed(C.parcel_place_names(current, place_names), "egrid", "place_names", F.col("flurname")), "array<string>"),
     ]
     for part, kind in parts:
         base = base.join(part, "egrid", "left")
@@ -51,7 +54,8 @@ def parcel_answers(parcels: DataFrame, municipalities: DataFrame, registry_distr
 
 def write_parcel_answers(answers: DataFrame, path: str) -> None:
     """Write the answers sorted by ``egrid``: a reader of one parcel skips all other files and row groups by their statistics."""
-    (answers.repartitionByRange("egrid").sortWithinPartitions("egrid")
+    # Range partitioning reads its input twice, first to find the ranges.
+    (stored(answers, "parcel-answers").repartitionByRange("egrid").sortWithinPartitions("egrid")
      .write.mode("overwrite").option("parquet.block.size", 8 << 20).parquet(path))
 
 

@@ -73,7 +73,7 @@ def test_neighbours_and_their_common_border(spark):
     assert found == {pair: pytest.approx(length, abs=0.05) for (a, b), length in want.items() for pair in ((a, b), (b, a))}
 
 
-@pytest.mark.parametrize("write", [SPA.write_parcel_summary])
+@pytest.mark.parametrize("write", [PA.write_parcel_answers, SPA.write_parcel_summary])
 def test_rows_are_computed_once_to_be_written(spark, tmp_path, write):
     computed = spark.sparkContext.accumulator(0)
 
