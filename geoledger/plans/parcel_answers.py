@@ -77,7 +77,8 @@ def cadastre_audit(parcels: DataFrame, municipalities: DataFrame, registry_distr
     overlap = (overlaps.select(F.explode(F.array("egrid", "other")).alias("egrid"), "area").groupBy("egrid").agg(F.sum("area").alias("amount")))
     grounded = SJ.overlay_pairs(rights, other, "egrid", "other", min_area=least).select("egrid")
     bounds = C.layer_geometry(municipalities.select("bfs_nr", "geometrie_wkt")).withColumnRenamed("geom", "bounds")
-    outside = (current.join(bounds, "bfs_nr").select("egrid", (F.col("geom.area") - G.overlay_area(F.col("geom"), F.col("bounds"))).alias("amount"))
+    # There are few municipalities and districts, each with very many parcels: they go to the parcels, which stay where they are.
+    outside = (current.join(F.broadcast(bounds), "bfs_nr").select("egrid", (F.col("geom.area") - G.overlay_area(F.col("geom"), F.col("bounds"))).alias("amount"))
                .filter(F.col("amount") > least))
     registered = F.col("flaechenmass") - F.col("geom.area")
     none = F.lit(None).cast("double")
@@ -87,8 +88,8 @@ def cadastre_audit(parcels: DataFrame, municipalities: DataFrame, registry_distr
         "outside_municipality": outside,
         "area_differs": current.filter(F.abs(registered) > rounding).select("egrid", registered),
         "missing_area": current.filter(F.col("flaechenmass").isNull()).select("egrid", none),
-        "unknown_municipality": current.join(municipalities.select("bfs_nr"), "bfs_nr", "left_anti").select("egrid", none),
-        "unknown_district": current.join(registry_districts.select("nbident"), "nbident", "left_anti").select("egrid", none),
+        "unknown_municipality": current.join(F.broadcast(municipalities.select("bfs_nr")), "bfs_nr", "left_anti").select("egrid", none),
+        "unknown_district": current.join(F.broadcast(registry_districts.select("nbident")), "nbident", "left_anti").select("egrid", none),
     }
     rows = [found.toDF("egrid", "amount").select(F.lit(rule).alias("rule"), "egrid", "amount") for rule, found in findings.items()]
     result = rows[0]

@@ -85,3 +85,14 @@ def test_rows_are_computed_once_to_be_written(spark, tmp_path, write):
     rows = spark.range(300, numPartitions=3).selectExpr("cast(id as string) egrid", "id % 2 bfs_nr").mapInArrow(count, "egrid string, bfs_nr long")
     write(rows, str(tmp_path / "out"))
     assert computed.value == 300 and spark.read.parquet(str(tmp_path / "out")).count() == 300
+
+
+def test_audit_does_not_gather_the_parcels_of_a_municipality(spark, sf_small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.cadastre_audit(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(egrid" in plan
+    assert "hashpartitioning(bfs_nr" not in plan and "hashpartitioning(nbident" not in plan
